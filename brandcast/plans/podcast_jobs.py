@@ -176,3 +176,19 @@ def brand_mentions_vs_sales(spark: SparkSession, folder: str) -> DataFrame:
     return mentions.brand_mentions_vs_sales(
         mentions.mentions_by_brand_month(episode_table(spark, folder), patterns),
         monthly, brands)
+
+
+def api_fetch(spark: SparkSession, folder: str, token: str | None = None) -> DataFrame:
+    """Send one show search per search term and return the saved responses.
+
+    Requests already answered in the response log of this folder are not
+    sent again. The token, when given, goes only into the request headers.
+    """
+    from brandcast.sources import fetch
+    from brandcast.streaming.snapshots import stream_root
+
+    requests = fetch.with_request_ids(search_request_urls(spark, folder), ["term_id"])
+    log = stream_root(spark, "api_fetch", folder) + "/responses"
+    saved = fetch.fetch(requests, log, headers=fetch.json_headers(token),
+                        partitions=spark.sparkContext.defaultParallelism)
+    return saved.join(requests.select("request_id", "term_id"), "request_id")
