@@ -22,9 +22,13 @@ def is_missing(cell: Column) -> Column:
 
 
 def parse_integer(cell: Column) -> Column:
-    """The 64-bit value of an integer cell, NULL when it is not one."""
-    whole = F.regexp_extract(cell, r"^(-?[0-9]+)(\.0+)?$", 1)
-    return F.when(cell.rlike(INTEGER_TEXT), whole.try_cast("bigint"))
+    """The 64-bit value of an integer cell, NULL when it is not one.
+
+    The extract yields the whole part of a matching cell and the empty
+    string otherwise, which casts to NULL: one regex pass per cell.
+    """
+    whole = F.regexp_extract(cell, r"^(-?[0-9]+)(?:\.0+)?$", 1)
+    return whole.try_cast("bigint")
 
 
 def parse_date(cell: Column) -> Column:
