@@ -75,12 +75,17 @@ def read_log(spark: SparkSession, root: str, schema: str,
 
 def table_stream(spark: SparkSession, folder: str, name: str,
                  files_per_batch: int = 1) -> DataFrame:
-    """An input table of ``folder`` read as a stream of its files."""
-    schema = tables.read_table(spark, folder, name).schema
-    return (spark.readStream.schema(schema)
-            .option("pathGlobFilter", f"{name}.parquet")
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(folder))
+    """An input table of ``folder`` read as a stream of its files.
+
+    The table is either one file ``<name>.parquet`` or a folder of that name
+    whose part files keep arriving.
+    """
+    path = tables.table_path(folder, name)
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    if storage.is_dir(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
 def run_to_end(writer, checkpoint: str) -> None:
