@@ -78,45 +78,65 @@ def _type_ok(value: Column, kind: str) -> Column:
     return value.isNull() | _json_null(value) | good
 
 
-def _element_bad(endpoint: Endpoint):
-    def bad(element: Column) -> Column:
-        record = F.try_variant_get(element, "$", _struct_of(endpoint.field_names))
+def _elements_bad(endpoint: Endpoint, items: Column) -> Column:
+    """Whether some element is neither null nor a well-typed object.
+
+    Each element is cast to a struct of its listed fields once (``transform``),
+    and the type tests then read that struct.
+    """
+    records = F.transform(items, lambda e: F.struct(
+        _json_null(e).alias("is_null"),
+        F.try_variant_get(e, "$", _struct_of(endpoint.field_names)).alias("record")))
+
+    def bad(entry: Column) -> Column:
+        record = entry.getField("record")
         wrong = F.lit(False)
         for field, kind in endpoint.fields:
             wrong = wrong | ~_type_ok(record.getField(field), kind)
-        return ~_json_null(element) & (record.isNull() | wrong)
-    return bad
+        return ~entry.getField("is_null") & (record.isNull() | wrong)
+    return F.coalesce(F.exists(records, bad), F.lit(False))
 
 
-def parsed_columns(endpoint: Endpoint, body: Column, transport_error: Column) -> dict[str, Column]:
-    """``status``, ``message`` and ``items`` (array of variants, for ok rows)."""
-    doc = F.try_parse_json(body)
-    top_keys = ["error", endpoint.container or "items"]
-    top = F.try_variant_get(doc, "$", _struct_of(top_keys))
-    error = top.getField("error")
+def parse_body(body: Column) -> Column:
+    """The body as a VARIANT; NULL when it is not valid JSON."""
+    return F.try_parse_json(body)
+
+
+def _items_value(endpoint: Endpoint, doc: Column) -> tuple[Column, Column]:
+    """(raw items value, whether its container is not an object)."""
+    top = F.try_variant_get(doc, "$", _struct_of(["error", endpoint.container or "items"]))
     if endpoint.container:
         holder = top.getField(endpoint.container)
         holder_obj = F.try_variant_get(holder, "$", _struct_of(["items"]))
-        container_bad = _present(holder) & holder_obj.isNull()
-        raw_items = holder_obj.getField("items")
-    else:
-        container_bad = F.lit(False)
-        raw_items = top.getField("items")
+        return holder_obj.getField("items"), _present(holder) & holder_obj.isNull()
+    return top.getField("items"), F.lit(False)
+
+
+def status_of(endpoint: Endpoint, doc: Column, body: Column, transport_error: Column) -> Column:
+    """The status of a response whose parsed body is ``doc``."""
+    top = F.try_variant_get(doc, "$", _struct_of(["error", endpoint.container or "items"]))
+    raw_items, container_bad = _items_value(endpoint, doc)
     items = F.try_variant_get(raw_items, "$", "array<variant>")
     items_bad = _present(raw_items) & ~_json_null(raw_items) & items.isNull()
-    elements_bad = F.coalesce(F.exists(items, _element_bad(endpoint)), F.lit(False))
-
-    status = (F.when(transport_error.isNotNull() | body.isNull(), F.lit("transport_error"))
-              .when(top.isNull(), F.lit("malformed"))
-              .when(_present(error), F.lit("api_error"))
-              .when(container_bad | items_bad | elements_bad, F.lit("malformed"))
-              .when(items.isNull() | (F.size(items) == 0), F.lit("empty"))
-              .otherwise(F.lit("ok")))
-    message = (F.when(status == "api_error",
-                      F.try_variant_get(error, "$.message", "string"))
-               .when(status == "transport_error", transport_error))
-    return {"status": status, "message": message,
-            "items": F.when(status == "ok", items)}
+    elements_bad = _elements_bad(endpoint, items)
+    return (F.when(transport_error.isNotNull() | body.isNull(), F.lit("transport_error"))
+            .when(top.isNull(), F.lit("malformed"))
+            .when(_present(top.getField("error")), F.lit("api_error"))
+            .when(container_bad | items_bad | elements_bad, F.lit("malformed"))
+            .when(items.isNull() | (F.size(items) == 0), F.lit("empty"))
+            .otherwise(F.lit("ok")))
+
+
+def message_of(doc: Column, status: Column, transport_error: Column) -> Column:
+    """error.message of an API error, the transport failure text, else NULL."""
+    return (F.when(status == "api_error", F.try_variant_get(doc, "$.error.message", "string"))
+            .when(status == "transport_error", transport_error))
+
+
+def items_of(endpoint: Endpoint, doc: Column, status: Column) -> Column:
+    """The items of an ok response as an array of variants, else NULL."""
+    raw_items, _ = _items_value(endpoint, doc)
+    return F.when(status == "ok", F.try_variant_get(raw_items, "$", "array<variant>"))
 
 
 def item_fields(endpoint: Endpoint, element: Column) -> list[Column]:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from brandcast.functions.responses import EPISODES, SEARCH
 from brandcast.functions.text import url_encode_strict
-from brandcast.operators.responses import classify, distinct_responses, flatten_items
+from brandcast.operators.responses import classify, flatten_items, narrow_status
 
 # Base address of the podcast API and the request defaults of the project.
 DEFAULT_BASE_URL = "https://api.example-audio.test/v1"
@@ -62,7 +62,8 @@ def missing_episode_pages(search_responses: DataFrame,
     """Expected pages with no ok or empty response, with their attempts and
     the status of the latest one."""
     expected = episode_request_urls(search_responses).select("show_id", "page_offset")
-    tried = (classify(EPISODES, distinct_responses(episode_responses))
+    tried = (narrow_status(EPISODES, episode_responses,
+                           ("show_id", "page_offset", "requested_at"))
              .groupBy("show_id", "page_offset")
              .agg(F.count("*").alias("attempts"),
                   F.max(F.col("status").isin("ok", "empty")).alias("fetched"),

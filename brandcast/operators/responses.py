@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brandcast.functions.responses import EPISODES, SEARCH, Endpoint, item_fields, parsed_columns
+from brandcast.functions.responses import (EPISODES, SEARCH, Endpoint, item_fields, items_of,
+                                           message_of, parse_body, status_of)
 
 RESPONSE_KEY = ["request_id", "attempt"]
 SOURCES = {"search": SEARCH, "episodes": EPISODES}
@@ -23,34 +24,76 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
 
 def classify(endpoint: Endpoint, responses: DataFrame) -> DataFrame:
     """All response columns except the body, plus ``status``, ``message`` and
-    ``items`` (array of variants, only for ok rows)."""
-    parsed = parsed_columns(endpoint, F.col("body"), F.col("transport_error"))
+    ``items`` (array of variants, only for ok rows).
+
+    Three projections: parse once, classify once, then derive message and
+    items from the parsed value and the status. The optimizer keeps them
+    apart because merging would repeat the expensive expressions.
+    """
     keep = [c for c in responses.columns if c != "body"]
-    return responses.select(*keep, *[v.alias(k) for k, v in parsed.items()])
+    parsed = responses.select(*keep, F.col("body").isNull().alias("_no_body"),
+                              parse_body(F.col("body")).alias("_doc"))
+    status = status_of(endpoint, F.col("_doc"), F.when(~F.col("_no_body"), F.lit("")),
+                       F.col("transport_error"))
+    classified = parsed.select(*keep, "_doc", status.alias("status"))
+    return classified.select(
+        *keep, "status",
+        message_of(F.col("_doc"), F.col("status"), F.col("transport_error")).alias("message"),
+        items_of(endpoint, F.col("_doc"), F.col("status")).alias("items"))
+
+
+def narrow_status(endpoint: Endpoint, responses: DataFrame,
+                  columns: tuple[str, ...] = ()) -> DataFrame:
+    """Status and message of each distinct response, plus ``columns``.
+
+    Copies classify identically, so responses are classified first and the
+    narrow result is deduplicated: bodies never cross the shuffle.
+    """
+    keep = list(dict.fromkeys(["request_id", "attempt", *columns, "status", "message"]))
+    return classify(endpoint, responses).select(*keep).dropDuplicates(RESPONSE_KEY)
 
 
 def response_status(endpoint: Endpoint, responses: DataFrame) -> DataFrame:
     """request_id, attempt, status and message of each distinct response."""
-    return (classify(endpoint, distinct_responses(responses))
-            .select("request_id", "attempt", "status", "message"))
+    return narrow_status(endpoint, responses)
 
 
 def flatten_items(endpoint: Endpoint, classified: DataFrame,
                   keep: tuple[str, ...] = ("request_id", "attempt")) -> DataFrame:
-    """One row per element of the items of ok responses, with its 0-based index."""
-    exploded = (classified.where(F.col("status") == "ok")
-                .select(*keep, F.posexplode("items").alias("item_index", "element")))
+    """One row per element of the items of ok responses, with its 0-based index.
+
+    ``items`` is NULL unless the response is ok, so no status filter is
+    needed. The outer explode plus a filter on its own output keeps the
+    optimizer from pushing a copy of the classification into the scan.
+    """
+    exploded = (classified
+                .select(*keep, F.posexplode_outer("items").alias("item_index", "element"))
+                .where(F.col("item_index").isNotNull()))
     return exploded.select(*keep, F.col("item_index").cast("bigint").alias("item_index"),
                            *item_fields(endpoint, F.col("element")))
 
 
+ITEM_KEY = ["request_id", "attempt", "item_index"]
+
+
+def distinct_items(endpoint: Endpoint, responses: DataFrame,
+                   keep: tuple[str, ...] = ("request_id", "attempt")) -> DataFrame:
+    """Items of the distinct ok responses.
+
+    Repeated log rows repeat their items exactly, so items are deduplicated
+    on (request_id, attempt, item_index) after flattening: only the stored
+    fields cross the shuffle, never the whole body with its extra fields.
+    """
+    keep = tuple(dict.fromkeys(("request_id", "attempt", *keep)))
+    return flatten_items(endpoint, classify(endpoint, responses), keep).dropDuplicates(ITEM_KEY)
+
+
 def flatten_show_items(search_responses: DataFrame) -> DataFrame:
-    return flatten_items(SEARCH, classify(SEARCH, distinct_responses(search_responses)))
+    return distinct_items(SEARCH, search_responses)
 
 
 def flatten_episode_items(episode_responses: DataFrame) -> DataFrame:
-    return flatten_items(EPISODES, classify(EPISODES, distinct_responses(episode_responses)),
-                         keep=("request_id", "attempt", "show_id"))
+    return distinct_items(EPISODES, episode_responses, keep=("request_id", "attempt", "show_id"))
 
 
 def missing_field_counts(items: DataFrame, fields: list[str],
@@ -73,9 +116,9 @@ def missing_field_counts(items: DataFrame, fields: list[str],
 def tagged_status(search_responses: DataFrame, episode_responses: DataFrame) -> DataFrame:
     """Distinct responses of both endpoints with ``source`` and status."""
     columns = ["source", "request_id", "attempt", "requested_at", "status", "message"]
-    search = classify(SEARCH, distinct_responses(search_responses)).withColumn(
+    search = narrow_status(SEARCH, search_responses, ("requested_at",)).withColumn(
         "source", F.lit("search"))
-    episodes = classify(EPISODES, distinct_responses(episode_responses)).withColumn(
+    episodes = narrow_status(EPISODES, episode_responses, ("requested_at",)).withColumn(
         "source", F.lit("episodes"))
     return search.select(*columns).unionByName(episodes.select(*columns))
 
@@ -123,12 +166,13 @@ def response_log_duplicates(search_responses: DataFrame,
 
 def search_term_hits(terms: DataFrame, search_responses: DataFrame) -> DataFrame:
     """Per search term: requests, ok responses, distinct shows found, last success."""
-    classified = classify(SEARCH, distinct_responses(search_responses))
-    per_term = classified.groupBy("term_id").agg(
+    statuses = narrow_status(SEARCH, search_responses, ("term_id", "requested_at"))
+    per_term = statuses.groupBy("term_id").agg(
         F.count_distinct("request_id").alias("requests"),
         F.count_if(F.col("status") == "ok").alias("ok_responses"),
         F.max(F.when(F.col("status") == "ok", F.col("requested_at"))).alias("last_ok_at"))
-    shows = (flatten_items(SEARCH, classified, keep=("term_id",))
+    # Distinct show ids are unaffected by repeated log rows: no deduplication.
+    shows = (flatten_items(SEARCH, classify(SEARCH, search_responses), keep=("term_id",))
              .where(F.col("id").isNotNull())
              .groupBy("term_id").agg(F.count_distinct("id").alias("shows_found")))
     return (terms.select("term_id")
@@ -142,8 +186,7 @@ def search_term_hits(terms: DataFrame, search_responses: DataFrame) -> DataFrame
 
 def show_search_rank(search_responses: DataFrame) -> DataFrame:
     """Per term and show: appearances, best and mean 1-based position."""
-    items = flatten_items(SEARCH, classify(SEARCH, distinct_responses(search_responses)),
-                          keep=("term_id",))
+    items = distinct_items(SEARCH, search_responses, keep=("term_id",))
     rank = F.col("item_index") + 1
     return (items.where(F.col("id").isNotNull())
             .groupBy("term_id", F.col("id").alias("show_id"))

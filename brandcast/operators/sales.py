@@ -103,9 +103,21 @@ def typed_cells() -> list[Column]:
 
 
 def valid_typed_rows(read_rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Read rows passing every cell rule, typed; repeats are kept."""
-    flagged = with_contract_flags(read_rows)
-    return flagged.where(row_is_valid(flagged)).select(*keep, *typed_cells())
+    """Read rows passing every cell rule, typed; repeats are kept.
+
+    Each cell is typed once: a row is valid exactly when its text cells are
+    present and its typed cells are not NULL. The typed row is produced by an
+    outer generator and filtered on its own output, which the optimizer
+    cannot push back below the typing (that would type every cell twice).
+    """
+    typed = F.struct(*typed_cells())
+    ok = ~cells.is_missing(F.col("brand")) & ~cells.is_missing(F.col("line"))
+    wrapped = F.filter(F.array(typed), lambda r: ok & r.getField("brand_id").isNotNull()
+                       & r.getField("line_id").isNotNull() & r.getField("sale_date").isNotNull()
+                       & r.getField("quantity").isNotNull())
+    return (read_rows.select(*keep, F.explode_outer(wrapped).alias("_row"))
+            .where(F.col("_row").isNotNull())
+            .select(*keep, *[F.col(f"_row.{c}").alias(c) for c in SALES_COLUMNS]))
 
 
 def sales_table(read_rows: DataFrame) -> DataFrame:
