@@ -33,7 +33,7 @@ def parse_integer(cell: Column) -> Column:
 
 def parse_date(cell: Column) -> Column:
     """The date of an exact ``yyyy-MM-dd`` cell naming a real day, else NULL."""
-    return F.when(cell.rlike(DATE_TEXT), F.try_to_date(cell, "yyyy-MM-dd"))
+    return F.when(cell.rlike(DATE_TEXT), cell.try_cast("date"))
 
 
 def integer_invalid(cell: Column) -> Column:

@@ -20,9 +20,7 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    conf = {}
-    session = build_session("local[4]", app_name="brandcast-tests", shuffle_partitions=8,
-                            conf=conf)
+    session = build_session("local[4]", app_name="brandcast-tests", shuffle_partitions=8)
     if not session.sparkContext.getConf().get("spark.checkpoint.dir", None):
         session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="brandcast-test-"))
     session.sparkContext.setLogLevel("ERROR")
@@ -41,5 +39,8 @@ def sf0001() -> str:
 
 @pytest.fixture(scope="session")
 def odd() -> str:
-    return os.path.join(os.path.dirname(data_root().rstrip("/")), "odd") \
-        if not os.path.isdir(os.path.join(data_root(), "odd")) else os.path.join(data_root(), "odd")
+    """Small copies of the tables with NULLs, repeated rows and repeated keys."""
+    folder = os.path.join(data_root(), "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd tables under TEST_DATA_DIR")
+    return folder
