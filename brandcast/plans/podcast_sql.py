@@ -288,3 +288,78 @@ SELECT x.show_id, x.page_offset, COALESCE(t.attempts, 0) AS attempts, t.last_sta
 FROM expected x LEFT JOIN tried t USING (show_id, page_offset)
 WHERE NOT COALESCE(t.fetched, FALSE)
 """
+
+_FINAL_BY_REQUEST = "QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY attempt DESC) = 1"
+
+
+def _items_of(classified: str, path: str, fields: dict[str, str]) -> str:
+    """Items of the ok rows of a classified response query."""
+    cols = ", ".join(
+        (f"CAST(json_extract_string(e, '$.{f}') AS {t}) AS {f}" if t != "VARCHAR"
+         else f"json_extract_string(e, '$.{f}') AS {f}") for f, t in fields.items())
+    return f"""
+    SELECT c.*, CAST(i - 1 AS BIGINT) AS item_index, {cols}
+    FROM ({classified}) c,
+         LATERAL (SELECT unnest(range(1, CAST(json_array_length(c.body, '{path}') AS BIGINT) + 1)) AS i) ix,
+         LATERAL (SELECT json_extract(c.body, '{path}[' || (i - 1) || ']') AS e) el
+    WHERE c.status = 'ok'"""
+
+
+_EPISODE_FIELDS = {"id": "VARCHAR", "name": "VARCHAR", "description": "VARCHAR",
+                   "release_date": "VARCHAR", "duration_ms": "BIGINT", "language": "VARCHAR",
+                   "explicit": "BOOLEAN", "type": "VARCHAR"}
+_SHOW_FIELDS = {"id": "VARCHAR", "name": "VARCHAR", "description": "VARCHAR",
+                "total_episodes": "BIGINT"}
+
+
+def _strict_checks(classified: str, path: str, fields: dict[str, str], dates: bool) -> str:
+    final = f"SELECT * FROM ({classified}) {_FINAL_BY_REQUEST}"
+    items = _items_of(final, path, fields)
+    parts = [f"SELECT '{s}' AS \"check\", COUNT_IF(status = '{s}') AS count FROM ({final})"
+             for s in ("transport_error", "api_error", "malformed", "empty")]
+    parts += [f"SELECT 'missing:{f}', COUNT_IF({f} IS NULL) FROM ({items})" for f in fields]
+    if dates:
+        parts.append(f"SELECT 'invalid:release_date', COUNT_IF(release_date IS NOT NULL AND "
+                     f"({_REAL_DATE}) IS NULL) FROM ({items})")
+    return "\nUNION ALL ".join(parts)
+
+
+EPISODES_REFRESH = _strict_checks(EPISODE_CLASSIFIED, "$.items", _EPISODE_FIELDS, True)
+SHOWS_REFRESH = _strict_checks(SEARCH_CLASSIFIED, "$.shows.items", _SHOW_FIELDS, False)
+
+EPISODES_REFRESH_LENIENT = f"""
+WITH final AS (
+    SELECT * FROM ({EPISODE_CLASSIFIED})
+    QUALIFY row_number() OVER (PARTITION BY show_id, page_offset
+                               ORDER BY requested_at DESC, attempt DESC, request_id DESC) = 1
+), items AS ({_items_of("SELECT * FROM final", "$.items", _EPISODE_FIELDS)})
+SELECT id, name, description, {_REAL_DATE} AS release_date, duration_ms, language, explicit, type
+FROM items WHERE id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY requested_at DESC, attempt DESC,
+                           request_id DESC, item_index DESC) = 1
+"""
+
+_VERSION_FIELDS = ["name", "description", "release_date", "duration_ms", "language", "explicit",
+                   "type"]
+
+EPISODE_CHANGE_HISTORY = f"""
+WITH items AS (SELECT * FROM ({EPISODE_ITEMS}) WHERE id IS NOT NULL),
+marked AS (
+    SELECT *, row_number() OVER w AS pos,
+           {", ".join(f"lag({f}) OVER w AS prev_{f}" for f in _VERSION_FIELDS)}
+    FROM items
+    WINDOW w AS (PARTITION BY id ORDER BY requested_at, attempt, request_id, item_index)
+), starts AS (
+    SELECT * FROM marked
+    WHERE pos = 1 OR NOT ({" AND ".join(f"{f} IS NOT DISTINCT FROM prev_{f}" for f in _VERSION_FIELDS)})
+)
+SELECT id, row_number() OVER w AS version, requested_at AS valid_from,
+       lead(requested_at) OVER w AS valid_to, name, description
+FROM starts
+WINDOW w AS (PARTITION BY id ORDER BY requested_at, attempt, request_id, item_index)
+"""
+
+EPISODES_CSV_ROUND_TRIP = f"""
+SELECT id, name, description, release_date, duration_ms, language, explicit, type
+FROM ({EPISODE_TABLE})
+"""

@@ -263,3 +263,25 @@ UNION ALL
 SELECT 'name', line, list_sort(list(DISTINCT CAST(line_id AS VARCHAR)))
 FROM sales GROUP BY line HAVING COUNT(DISTINCT line_id) >= 2
 """
+
+BRAND_NAME_VARIANTS = SALES_TABLE_CTE + r"""
+SELECT lower(regexp_replace(brand, '^\s+|\s+$', '', 'g')) AS folded,
+       list_sort(list(DISTINCT brand)) AS names, CAST(SUM(quantity) AS BIGINT) AS units
+FROM sales GROUP BY 1 HAVING COUNT(DISTINCT brand) >= 2
+"""
+
+
+def brand_mentions_vs_sales(mentions_by_brand_month: str) -> str:
+    """Monthly mentions beside monthly units for every active pattern brand;
+    ``mentions_by_brand_month`` is the reference query of that job."""
+    return SALES_TABLE_CTE + f""",
+brands AS (SELECT DISTINCT brand FROM mention_patterns WHERE active),
+m AS (SELECT * FROM ({mentions_by_brand_month})),
+s AS (SELECT brand, CAST(year(sale_date) AS BIGINT) AS y, CAST(month(sale_date) AS BIGINT) AS mo,
+             CAST(SUM(quantity) AS BIGINT) AS units
+      FROM sales WHERE brand IN (SELECT brand FROM brands) GROUP BY ALL)
+SELECT COALESCE(m.brand, s.brand) AS brand, COALESCE(m.release_year, s.y) AS year,
+       COALESCE(m.release_month, s.mo) AS month, COALESCE(m.episodes, 0) AS mentions,
+       COALESCE(s.units, 0) AS units
+FROM m FULL JOIN s ON m.brand = s.brand AND m.release_year = s.y AND m.release_month = s.mo
+"""

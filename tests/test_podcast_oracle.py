@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from brandcast.plans import podcast_jobs, podcast_sql
+from brandcast.plans import podcast_jobs, podcast_sql, refresh_jobs, sales_sql
 from oracle import assert_same_rows
 
 CASES = [
@@ -35,6 +35,15 @@ CASES = [
     ("top_description_words", podcast_sql.TOP_DESCRIPTION_WORDS),
     ("episode_request_urls", podcast_sql.EPISODE_REQUEST_URLS),
     ("missing_episode_pages", podcast_sql.MISSING_EPISODE_PAGES),
+    ("episode_change_history", podcast_sql.EPISODE_CHANGE_HISTORY),
+    ("brand_mentions_vs_sales",
+     sales_sql.brand_mentions_vs_sales(podcast_sql.MENTIONS_BY_BRAND_MONTH)),
+]
+
+REFRESH_CASES = [
+    ("episodes_refresh", podcast_sql.EPISODES_REFRESH),
+    ("shows_refresh", podcast_sql.SHOWS_REFRESH),
+    ("episodes_refresh_lenient", podcast_sql.EPISODES_REFRESH_LENIENT),
 ]
 
 
@@ -44,3 +53,11 @@ def test_podcast_job_matches_sql(spark, request, which, name, sql):
     folder = request.getfixturevalue(which)
     df = getattr(podcast_jobs, name)(spark, folder)
     assert_same_rows(df, folder, sql)
+
+
+@pytest.mark.parametrize("name,sql", REFRESH_CASES, ids=[c[0] for c in REFRESH_CASES])
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_refresh_job_matches_sql(spark, request, which, name, sql):
+    folder = request.getfixturevalue(which)
+    df = getattr(refresh_jobs, name)(spark, folder)
+    assert_same_rows(df, folder, sql)

@@ -38,6 +38,7 @@ CASES = [
     ("units_trend_by_brand", sales_sql.UNITS_TREND_BY_BRAND),
     ("brand_id_name_conflicts", sales_sql.BRAND_ID_NAME_CONFLICTS),
     ("line_id_name_conflicts", sales_sql.LINE_ID_NAME_CONFLICTS),
+    ("brand_name_variants", sales_sql.BRAND_NAME_VARIANTS),
 ]
 
 ORDERED = {"sales_by_month", "sales_by_brand_line", "sales_by_brand_month",
