@@ -69,9 +69,13 @@ def mention_view(episodes: DataFrame, pattern: str = MAIN_PATTERN,
     return episodes.where(contains_match(F.col("description"), pattern, ignore_case))
 
 
-def exact_mentions(episodes: DataFrame, text: str = "Floricário") -> DataFrame:
-    """Episodes whose description contains ``text`` exactly (code points)."""
-    return (episodes.where(F.coalesce(F.col("description").contains(text), F.lit(False)))
+def exact_mentions(episodes: DataFrame, text: str = "Floricário",
+                   regex: bool = False) -> DataFrame:
+    """Episodes whose description contains ``text`` exactly (code points,
+    case and accents included); with ``regex`` the text is a case-sensitive
+    regular expression instead."""
+    found = F.col("description").rlike(text) if regex else F.col("description").contains(text)
+    return (episodes.where(F.coalesce(found, F.lit(False)))
             .select("id", "name", "description"))
 
 

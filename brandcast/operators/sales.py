@@ -37,6 +37,19 @@ def discovery_rule(path: Column, folder: str = DROP_FOLDER,
     return path.startswith(prefix) & ~name.contains("/") & path.endswith(suffix)
 
 
+def union_by_name(frames: list[DataFrame]) -> DataFrame:
+    """Stack tables, aligning columns by name and filling missing ones with NULL.
+
+    Raises on an empty list: stacking nothing must not load an empty table.
+    """
+    if not frames:
+        raise ValueError("no tables to stack")
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame, allowMissingColumns=True)
+    return out
+
+
 def file_discovery(files: DataFrame, folder: str = DROP_FOLDER,
                    suffix: str = WORKBOOK_SUFFIX) -> DataFrame:
     """Workbooks the sales job reads: one row per discovered listing entry."""

@@ -12,7 +12,8 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from brandcast.session import shared_path
 from brandcast.sources import storage
@@ -63,15 +64,29 @@ def point_table(spark: SparkSession, database: str, table: str, location: str) -
         spark.sql(f"CREATE TABLE {name} USING parquet LOCATION {sql_string(location)}")
 
 
-def replace_table(df: DataFrame, database: str, table: str, root: str | None = None) -> str:
-    """Write ``df`` as a new version and switch the table to it; returns the folder."""
+def replace_table(df: DataFrame, database: str, table: str, root: str | None = None,
+                  counts: dict | None = None) -> str:
+    """Write ``df`` as a new version and switch the table to it; returns the folder.
+
+    The number of rows written is observed during the write itself (no second
+    pass) and stored in ``counts[table]`` when a dict is given.
+    """
     spark = df.sparkSession
     location = _new_version(table_root(spark, database, table, root))
-    df.write.mode("errorifexists").parquet(location)
+    observed = Observation(f"load_{table}")
+    df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists") \
+        .parquet(location)
+    if counts is not None:
+        counts[table] = observed.get["rows"]
     point_table(spark, database, table, location)
     return location
 
 
+def read_table(spark: SparkSession, database: str, table: str) -> DataFrame:
+    """All rows of a catalog table or view, by name."""
+    return spark.table(f"{quote_name(database)}.{quote_name(table)}")
+
+
 def attach_latest(spark: SparkSession, database: str, table: str,
                   root: str | None = None) -> bool:
     """Register the newest complete version of a table in this session."""

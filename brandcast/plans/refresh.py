@@ -55,6 +55,7 @@ class RefreshResult:
     loaded: bool
     location: str | None = None
     rejects: DataFrame | None = None
+    rows_loaded: dict | None = None
 
 
 # Report views over the sales table, as stored in the catalog.
@@ -122,9 +123,10 @@ def refresh_sales(spark: SparkSession, folder: str, database: str = SALES_DATABA
         if raise_on_violation:
             raise RefreshRejected("sales contract violated; table left unchanged", checks)
         return RefreshResult(checks, loaded=False)
-    location = catalog.replace_table(sales.sales_table(read_rows), database, table, root)
+    counts: dict = {}
+    location = catalog.replace_table(sales.sales_table(read_rows), database, table, root, counts)
     publish_sales_views(spark, database, table)
-    return RefreshResult(checks, loaded=True, location=location)
+    return RefreshResult(checks, loaded=True, location=location, rows_loaded=counts)
 
 
 def refresh_sales_quarantine(spark: SparkSession, folder: str,
@@ -146,11 +148,12 @@ def refresh_sales_quarantine(spark: SparkSession, folder: str,
         *[F.lit(None).cast("string").alias(c) for c in sales.SALES_COLUMNS],
         F.array(F.lit("(file)")).alias("reasons"))
     rejects = sales.quarantine(read_rows).unionByName(undecodable)
-    catalog.replace_table(rejects, database, f"{table}_quarantine", root)
-    location = catalog.replace_table(sales.sales_table(read_rows), database, table, root)
+    counts: dict = {}
+    catalog.replace_table(rejects, database, f"{table}_quarantine", root, counts)
+    location = catalog.replace_table(sales.sales_table(read_rows), database, table, root, counts)
     publish_sales_views(spark, database, table)
-    return RefreshResult(None, loaded=True, location=location,
-                         rejects=spark.table(_qualified(database, f"{table}_quarantine")))
+    return RefreshResult(None, loaded=True, location=location, rows_loaded=counts,
+                         rejects=catalog.read_table(spark, database, f"{table}_quarantine"))
 
 
 def final_responses(responses: DataFrame, keys: list[str], order: list[str]) -> DataFrame:

@@ -169,3 +169,32 @@ def test_brand_name_variants(spark):
                                "sale_date date, quantity long")
     got = [tuple(r) for r in identity.brand_name_variants(df).collect()]
     assert got == [("floricário", ["FLORICÁRIO", "Floricário", "Floricário "], 10)]
+
+
+def test_quarantine_refresh_counts_and_reruns(spark, tmp_path):
+    from brandcast.plans import catalog
+
+    folder = str(tmp_path / "in")
+    spark.createDataFrame(FILES, FILE_SCHEMA).write.parquet(f"{folder}/sheet_files.parquet")
+    bad_row = ("drop/b.xlsx", "Plan1", 0, 50, "2", "Beta", "2", "PELE", "31/12/2018", "1")
+    spark.createDataFrame(_rows() + [bad_row], ROW_SCHEMA).write.parquet(
+        f"{folder}/sheet_rows.parquet")
+    root = str(tmp_path / "wh")
+    first = refresh.refresh_sales_quarantine(spark, folder, database="golden_q", root=root)
+    assert first.rows_loaded == {"sales_quarantine": 2, "sales": 5}
+    reasons = sorted(tuple(r.reasons) for r in first.rejects.collect())
+    assert reasons == [("(file)",), ("sale_date",)]
+    before = sorted(map(tuple, catalog.read_table(spark, "golden_q", "sales").collect()))
+    refresh.refresh_sales_quarantine(spark, folder, database="golden_q", root=root)
+    after = sorted(map(tuple, catalog.read_table(spark, "golden_q", "sales").collect()))
+    assert before == after
+
+
+def test_union_by_name_fills_missing_columns(spark):
+    a = spark.createDataFrame([("1", "x")], "brand_id string, brand string")
+    b = spark.createDataFrame([("y", "2")], "brand string, line_id string")
+    out = sales.union_by_name([a, b])
+    assert sorted(map(tuple, out.collect()), key=str) == sorted(
+        [("1", "x", None), (None, "y", "2")], key=str)
+    with pytest.raises(ValueError):
+        sales.union_by_name([])
