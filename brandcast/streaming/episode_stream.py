@@ -3,8 +3,9 @@
 Every micro-batch classifies its responses, sets aside rejected ones, and
 merges its items into the episode table by id: the kept version is the one
 with the greatest (requested_at, attempt, request_id, item_index), so late or
-repeated rows never overwrite a newer version. The result after all rows
-have arrived equals the batch episode table.
+repeated rows never overwrite a newer version. The table is kept in hash
+buckets of the id, and a batch rewrites only the buckets it touches. The
+result after all rows have arrived equals the batch episode table.
 """
 
 from __future__ import annotations
@@ -45,16 +46,23 @@ def merge_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     items = (flatten_items(EPISODES, classified,
                            keep=("request_id", "attempt", "requested_at", "show_id"))
              .where(F.col("id").isNotNull())
-             .select("id", *VERSION_ORDER, *FIELDS))
-    previous = snapshots.read_latest(spark, f"{root}/table", STATE_SCHEMA, batch_id)
-    merged = _latest(previous.unionByName(items))
-    snapshots.write_version(merged, f"{root}/table", batch_id)
+             .select("id", *VERSION_ORDER, *FIELDS)).cache()
+    state = _state(spark, root)
+    touched = state.touched(items)
+    if touched:
+        previous = state.read(before=batch_id, buckets=touched)
+        state.write(_latest(previous.unionByName(items)), batch_id)
+    items.unpersist()
     classified.unpersist()
 
 
+def _state(spark: SparkSession, root: str) -> snapshots.BucketedState:
+    return snapshots.BucketedState(spark, f"{root}/table", STATE_SCHEMA, ["id"])
+
+
 def current_table(spark: SparkSession, root: str) -> DataFrame:
     """The episode table as of the newest complete micro-batch."""
-    state = snapshots.read_latest(spark, f"{root}/table", STATE_SCHEMA)
+    state = _state(spark, root).read()
     return state.select(
         "id", "name", "description",
         cells.parse_date(F.col("release_date")).alias("release_date"),

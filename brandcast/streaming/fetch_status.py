@@ -29,11 +29,22 @@ def _statuses(stream: DataFrame, endpoint, source: str) -> DataFrame:
                     F.date_trunc("hour", "requested_at").alias("window_start"), "status"))
 
 
+def _state(spark: SparkSession, root: str) -> snapshots.BucketedState:
+    return snapshots.BucketedState(spark, f"{root}/table", STATE_SCHEMA, KEY, buckets=16)
+
+
 def merge_batch(updates: DataFrame, batch_id: int, root: str) -> None:
+    """Replace the counts of the keys this batch updated (update mode emits
+    each changed key with its full count)."""
     spark = updates.sparkSession
-    previous = snapshots.read_latest(spark, f"{root}/table", STATE_SCHEMA, batch_id)
-    merged = previous.join(updates.select(*KEY), KEY, "left_anti").unionByName(updates)
-    snapshots.write_version(merged, f"{root}/table", batch_id)
+    updates = updates.cache()
+    state = _state(spark, root)
+    touched = state.touched(updates)
+    if touched:
+        previous = state.read(before=batch_id, buckets=touched)
+        merged = previous.join(updates.select(*KEY), KEY, "left_anti").unionByName(updates)
+        state.write(merged, batch_id)
+    updates.unpersist()
 
 
 def run(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -48,4 +59,4 @@ def run(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     writer = (counts.writeStream.outputMode("update")
               .foreachBatch(lambda df, bid: merge_batch(df, bid, root)))
     snapshots.run_to_end(writer, f"{root}/_progress")
-    return snapshots.read_latest(spark, f"{root}/table", STATE_SCHEMA)
+    return _state(spark, root).read()

@@ -31,17 +31,26 @@ def merge_batch(batch: DataFrame, batch_id: int, root: str, patterns: list) -> N
     hits = (match_patterns(items, patterns, keep=("id", "requested_at"))
             .groupBy("id", "pattern_id", "brand")
             .agg(F.min("requested_at").alias("first_seen")))
-    previous = snapshots.read_latest(spark, f"{root}/table", STATE_SCHEMA, batch_id).cache()
+    hits = hits.cache()
+    state = _state(spark, root)
+    touched = state.touched(hits)
+    previous = state.read(before=batch_id, buckets=touched).cache()
     merged = (previous.unionByName(hits).groupBy("id", "pattern_id", "brand")
               .agg(F.min("first_seen").alias("first_seen")))
     fresh = hits.join(previous.select("id", "pattern_id"), ["id", "pattern_id"], "left_anti")
     snapshots.write_batch_log(fresh, f"{root}/alerts", batch_id)
-    snapshots.write_version(merged, f"{root}/table", batch_id)
+    if touched:
+        state.write(merged, batch_id)
     previous.unpersist()
+    hits.unpersist()
+
+
+def _state(spark: SparkSession, root: str) -> snapshots.BucketedState:
+    return snapshots.BucketedState(spark, f"{root}/table", STATE_SCHEMA, ["id", "pattern_id"])
 
 
 def current_alerts(spark: SparkSession, root: str) -> DataFrame:
-    return snapshots.read_latest(spark, f"{root}/table", STATE_SCHEMA)
+    return _state(spark, root).read()
 
 
 def sent_alerts(spark: SparkSession, root: str) -> DataFrame:

@@ -25,17 +25,35 @@ QUARANTINE_SCHEMA = ("source_file string, row_num bigint, brand_id string, brand
                      "reasons array<string>")
 
 
+BUCKETS = 64
+
+
+def _bucket():
+    return F.pmod(F.xxhash64(*[F.col(c) for c in sales.SALES_COLUMNS]), F.lit(BUCKETS))
+
+
 def merge_batch(files: DataFrame, batch_id: int, root: str, folder: str) -> None:
+    """Quarantine the batch's invalid rows and append its new distinct rows.
+
+    Table folders are split by a hash of the whole row, so the check against
+    rows already held reads only the buckets this batch's rows fall in.
+    """
     spark = files.sparkSession
     read_rows = sales.first_sheet_rows(files, tables.sheet_rows(spark, folder)).cache()
     snapshots.write_batch_log(sales.quarantine(read_rows), f"{root}/quarantine", batch_id)
-    held = snapshots.read_log(spark, f"{root}/table", TABLE_SCHEMA, before=batch_id)
-    fresh = sales.sales_table(read_rows).join(held, sales.SALES_COLUMNS, "left_anti")
-    snapshots.write_batch_log(fresh, f"{root}/table", batch_id)
+    candidates = sales.sales_table(read_rows).withColumn("_bucket", _bucket()).cache()
+    touched = [r[0] for r in candidates.select("_bucket").distinct().collect()]
+    held = snapshots.read_log(spark, f"{root}/table", TABLE_SCHEMA, before=batch_id,
+                              buckets=touched)
+    fresh = candidates.join(held, sales.SALES_COLUMNS, "left_anti")
+    (fresh.write.mode("overwrite").partitionBy("_bucket")
+     .parquet(f"{root}/table/batch={batch_id:012d}"))
+    candidates.unpersist()
     read_rows.unpersist()
 
 
 def current_table(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of every complete batch folder; partial folders are never read."""
     return snapshots.read_log(spark, f"{root}/table", TABLE_SCHEMA)
 
 
