@@ -67,12 +67,17 @@ def shows_upsert(search_responses: DataFrame) -> DataFrame:
                     F.col("requested_at").alias("fetched_at")))
 
 
-def episode_change_history(episode_responses: DataFrame) -> DataFrame:
+def episode_change_history(episode_responses: DataFrame,
+                           chunk_seconds: int = 3600) -> DataFrame:
     """One row per consecutive run of equal versions of each episode.
 
-    The window runs over narrow rows (ordering keys and a digest of the seven
-    compared fields); names and descriptions are joined back only for the
-    rows that start a version.
+    Windows run over narrow rows (ordering keys and a digest of the seven
+    compared fields), and never over all rows of one episode: each episode's
+    timeline is cut into contiguous chunks of ``chunk_seconds``, windows run
+    per (id, chunk), and chunk boundaries are stitched from one summary row
+    per chunk. An episode fetched in a third of all responses still spreads
+    over many tasks. Names and descriptions are joined back only for rows
+    that start a version.
     """
     # A repeated log row repeats its items with the same ordering keys and
     # digest, so it never starts a version; only the join back can see it twice.
@@ -80,16 +85,44 @@ def episode_change_history(episode_responses: DataFrame) -> DataFrame:
     compared = [f for f in EPISODE_FIELDS if f != "id"]
     digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in compared]),
                               {"ignoreNullFields": "false"}), 256)
-    narrow = items.select("id", *VERSION_ORDER, digest.alias("digest"))
-    w = Window.partitionBy("id").orderBy(*VERSION_ORDER)
-    starts = (narrow.withColumn("prev", F.lag("digest").over(w))
-              .where(F.col("prev").isNull() | (F.col("prev") != F.col("digest"))))
-    w2 = Window.partitionBy("id").orderBy(*VERSION_ORDER)
-    versions = starts.select(
-        "id", "request_id", "attempt", "item_index",
-        F.row_number().over(w2).cast("bigint").alias("version"),
-        F.col("requested_at").alias("valid_from"),
-        F.lead("requested_at").over(w2).alias("valid_to"))
+    chunk = F.floor(F.unix_micros("requested_at") / F.lit(chunk_seconds * 1_000_000))
+    narrow = items.select("id", *VERSION_ORDER, digest.alias("digest"), chunk.alias("chunk"))
+    order = [F.col(c) for c in VERSION_ORDER]
+
+    # Previous digest: inside the chunk from the window, for a chunk's first
+    # row from the last row of the nearest earlier chunk.
+    in_chunk = Window.partitionBy("id", "chunk").orderBy(*order)
+    local = narrow.select("*", F.lag("digest").over(in_chunk).alias("prev"),
+                          (F.row_number().over(in_chunk) == 1).alias("first_in_chunk"))
+    per_chunk = Window.partitionBy("id").orderBy("chunk")
+    last_of_chunk = (narrow.groupBy("id", "chunk")
+                     .agg(F.max(F.struct(*order, F.col("digest"))).alias("last"))
+                     .select("id", "chunk",
+                             F.lag("last.digest").over(per_chunk).alias("prev_chunk_digest")))
+    prev = F.when(F.col("first_in_chunk"), F.col("prev_chunk_digest")).otherwise(F.col("prev"))
+    starts = (local.join(last_of_chunk, ["id", "chunk"])
+              .where(prev.isNull() | (prev != F.col("digest")))
+              .select("id", "chunk", *VERSION_ORDER))
+
+    # Version numbers: starts before this chunk plus the position inside it.
+    # valid_to: the next start inside the chunk, else the first start of the
+    # next chunk that has one.
+    starts_in_chunk = Window.partitionBy("id", "chunk").orderBy(*order)
+    numbered = starts.select(
+        "*", F.row_number().over(starts_in_chunk).alias("pos"),
+        F.lead("requested_at").over(starts_in_chunk).alias("next_in_chunk"))
+    chunk_totals = (starts.groupBy("id", "chunk")
+                    .agg(F.count("*").alias("n"),
+                         F.min(F.struct(*order)).alias("first"))
+                    .select("id", "chunk",
+                            (F.coalesce(F.sum("n").over(per_chunk.rowsBetween(
+                                Window.unboundedPreceding, -1)), F.lit(0))).alias("before"),
+                            F.lead("first.requested_at").over(per_chunk).alias("next_chunk_start")))
+    versions = (numbered.join(chunk_totals, ["id", "chunk"])
+                .select("id", "request_id", "attempt", "item_index",
+                        (F.col("before") + F.col("pos")).cast("bigint").alias("version"),
+                        F.col("requested_at").alias("valid_from"),
+                        F.coalesce("next_in_chunk", "next_chunk_start").alias("valid_to")))
     text = items.select("request_id", "attempt", "item_index", "name", "description")
     return (versions.join(text, ["request_id", "attempt", "item_index"])
             .dropDuplicates(["id", "version"])

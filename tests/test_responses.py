@@ -143,10 +143,22 @@ def test_upsert_and_history_against_brute_force(spark, seed):
     for eid, (key, item) in latest.items():
         assert table[eid].fetched_at == key[0]
         assert (table[eid].name, table[eid].description) == (item["name"], item["description"])
-    got = {}
-    for r in ep.episode_change_history(df).collect():
-        got.setdefault(r.id, []).append((r.version, r.valid_from, r.valid_to, r.name, r.description))
-    for eid, versions in history.items():
-        want = [(i + 1, at, versions[i + 1][0] if i + 1 < len(versions) else None,
-                 fields[0], fields[1]) for i, (at, fields) in enumerate(versions)]
-        assert sorted(got[eid]) == want
+    for chunk_seconds in (3600, 60):
+        got = {}
+        for r in ep.episode_change_history(df, chunk_seconds).collect():
+            got.setdefault(r.id, []).append(
+                (r.version, r.valid_from, r.valid_to, r.name, r.description))
+        for eid, versions in history.items():
+            want = [(i + 1, at, versions[i + 1][0] if i + 1 < len(versions) else None,
+                     fields[0], fields[1]) for i, (at, fields) in enumerate(versions)]
+            assert sorted(got[eid]) == want
+
+
+def test_history_chunks_do_not_change_versions(spark, sf001):
+    from brandcast.sources import tables
+
+    responses_df = tables.episode_responses(spark, sf001)
+    hourly = sorted(map(tuple, ep.episode_change_history(responses_df).collect()))
+    for seconds in (60, 86400 * 3650):
+        assert sorted(map(tuple, ep.episode_change_history(responses_df, seconds).collect())) \
+            == hourly
