@@ -285,3 +285,23 @@ SELECT COALESCE(m.brand, s.brand) AS brand, COALESCE(m.release_year, s.y) AS yea
        COALESCE(s.units, 0) AS units
 FROM m FULL JOIN s ON m.brand = s.brand AND m.release_year = s.y AND m.release_month = s.mo
 """
+
+DUPLICATE_WORKBOOKS = SALES_TABLE_CTE + r"""
+, m AS (SELECT source_file, brand_id, brand, line_id, line, sale_date, quantity, COUNT(*) AS c
+        FROM read_rows GROUP BY ALL),
+files AS (SELECT source_file, COUNT(*) AS n FROM read_rows GROUP BY 1),
+pairs AS (SELECT a.source_file AS file_a, b.source_file AS file_b, a.n
+          FROM files a JOIN files b ON a.n = b.n AND a.source_file < b.source_file),
+matched AS (
+    SELECT p.file_a, p.file_b, SUM(ma.c) AS rows_matched
+    FROM pairs p
+    JOIN m ma ON ma.source_file = p.file_a
+    JOIN m mb ON mb.source_file = p.file_b
+     AND ma.brand_id IS NOT DISTINCT FROM mb.brand_id AND ma.brand IS NOT DISTINCT FROM mb.brand
+     AND ma.line_id IS NOT DISTINCT FROM mb.line_id AND ma.line IS NOT DISTINCT FROM mb.line
+     AND ma.sale_date IS NOT DISTINCT FROM mb.sale_date
+     AND ma.quantity IS NOT DISTINCT FROM mb.quantity AND ma.c = mb.c
+    GROUP BY 1, 2)
+SELECT p.file_a, p.file_b, p.n AS rows
+FROM pairs p JOIN matched x USING (file_a, file_b) WHERE x.rows_matched = p.n
+"""

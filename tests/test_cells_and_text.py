@@ -85,3 +85,15 @@ def test_match_patterns_many_chunks(spark):
                                "id string, description string")
     got = {(r.id, r.pattern_id) for r in mentions.match_patterns(df, patterns).collect()}
     assert got == {("e1", 4), ("e1", 5), ("e1", 149)}
+
+
+def test_search_urls_on_real_terms(spark, sf001):
+    from brandcast.sources import tables
+
+    terms = tables.search_terms(spark, sf001)
+    got = {r.term_id: r.url for r in requests.search_request_urls(terms).collect()}
+    for r in terms.collect():
+        market = r.market if r.market is not None else "BR"
+        assert got[r.term_id] == (f"{requests.DEFAULT_BASE_URL}/search?q="
+                                  f"{urllib.parse.quote(r.term, safe='-_.~')}"
+                                  f"&type=show&market={market}&limit=50")

@@ -39,6 +39,7 @@ CASES = [
     ("brand_id_name_conflicts", sales_sql.BRAND_ID_NAME_CONFLICTS),
     ("line_id_name_conflicts", sales_sql.LINE_ID_NAME_CONFLICTS),
     ("brand_name_variants", sales_sql.BRAND_NAME_VARIANTS),
+    ("duplicate_workbooks", sales_sql.DUPLICATE_WORKBOOKS),
 ]
 
 ORDERED = {"sales_by_month", "sales_by_brand_line", "sales_by_brand_month",
