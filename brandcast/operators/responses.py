@@ -113,14 +113,19 @@ def missing_field_counts(items: DataFrame, fields: list[str],
                  F.col(f"{f}__invalid").alias("invalid")) for f in fields])))
 
 
-def tagged_status(search_responses: DataFrame, episode_responses: DataFrame) -> DataFrame:
-    """Distinct responses of both endpoints with ``source`` and status."""
+def tagged_status(search_responses: DataFrame, episode_responses: DataFrame,
+                  distinct: bool = True) -> DataFrame:
+    """Responses of both endpoints with ``source`` and status; one row per
+    distinct response unless ``distinct`` is False (for callers whose result
+    a repeated row cannot change)."""
     columns = ["source", "request_id", "attempt", "requested_at", "status", "message"]
-    search = narrow_status(SEARCH, search_responses, ("requested_at",)).withColumn(
-        "source", F.lit("search"))
-    episodes = narrow_status(EPISODES, episode_responses, ("requested_at",)).withColumn(
-        "source", F.lit("episodes"))
-    return search.select(*columns).unionByName(episodes.select(*columns))
+
+    def one(endpoint: Endpoint, df: DataFrame, source: str) -> DataFrame:
+        rows = (narrow_status(endpoint, df, ("requested_at",)) if distinct
+                else classify(endpoint, df))
+        return rows.withColumn("source", F.lit(source)).select(*columns)
+    return (one(SEARCH, search_responses, "search")
+            .unionByName(one(EPISODES, episode_responses, "episodes")))
 
 
 def rejected_responses(search_responses: DataFrame, episode_responses: DataFrame) -> DataFrame:
@@ -140,8 +145,9 @@ def fetch_error_summary(search_responses: DataFrame, episode_responses: DataFram
 def retry_outcomes(search_responses: DataFrame, episode_responses: DataFrame) -> DataFrame:
     """Per request: attempts, first try time, final status and whether a retry
     rescued it. First and last attempts come from min/max over structs, which
-    aggregate partially before the exchange."""
-    tagged = tagged_status(search_responses, episode_responses)
+    aggregate partially before the exchange and are unchanged by repeated log
+    rows, so no deduplication exchange is needed."""
+    tagged = tagged_status(search_responses, episode_responses, distinct=False)
     good = ["ok", "empty"]
     per_request = tagged.groupBy("source", "request_id").agg(
         F.min(F.struct("attempt", "requested_at", "status")).alias("first"),
