@@ -143,6 +143,16 @@ def quarantine(read_rows: DataFrame) -> DataFrame:
             .where(F.size("reasons") > 0))
 
 
+def quarantine_summary(read_rows: DataFrame) -> DataFrame:
+    """Quarantined rows per workbook and failing column, with the row range
+    they span: a worklist for fixing source files."""
+    return (quarantine(read_rows)
+            .select("source_file", "row_num", F.explode("reasons").alias("reason"))
+            .groupBy("source_file", "reason")
+            .agg(F.count("*").alias("rows"), F.min("row_num").alias("first_row"),
+                 F.max("row_num").alias("last_row")))
+
+
 def contract_counts(read_rows: DataFrame, files: DataFrame,
                     folder: str = DROP_FOLDER, suffix: str = WORKBOOK_SUFFIX) -> DataFrame:
     """Missing and invalid counts per contract column, plus a ``(file)`` row

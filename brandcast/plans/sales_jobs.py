@@ -40,6 +40,10 @@ def sales_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return sales.quarantine(read_rows(spark, folder))
 
 
+def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.quarantine_summary(read_rows(spark, folder))
+
+
 def sales_contract_violations(spark: SparkSession, folder: str) -> DataFrame:
     return sales.contract_violations_by_file(read_rows(spark, folder))
 

@@ -305,3 +305,10 @@ matched AS (
 SELECT p.file_a, p.file_b, p.n AS rows
 FROM pairs p JOIN matched x USING (file_a, file_b) WHERE x.rows_matched = p.n
 """
+
+QUARANTINE_SUMMARY = r"""
+WITH q AS (""" + SALES_QUARANTINE + r""")
+SELECT source_file, reason, COUNT(*) AS rows, MIN(row_num) AS first_row, MAX(row_num) AS last_row
+FROM (SELECT source_file, row_num, unnest(reasons) AS reason FROM q)
+GROUP BY source_file, reason
+"""

@@ -40,6 +40,7 @@ CASES = [
     ("line_id_name_conflicts", sales_sql.LINE_ID_NAME_CONFLICTS),
     ("brand_name_variants", sales_sql.BRAND_NAME_VARIANTS),
     ("duplicate_workbooks", sales_sql.DUPLICATE_WORKBOOKS),
+    ("quarantine_summary", sales_sql.QUARANTINE_SUMMARY),
 ]
 
 ORDERED = {"sales_by_month", "sales_by_brand_line", "sales_by_brand_month",
