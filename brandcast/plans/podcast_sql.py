@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the podcast jobs, over the input tables
+"""Expected results as SQL (DuckDB dialect) for the podcast jobs, over the input tables
 registered as views named ``search_terms``, ``search_responses``,
 ``episode_responses`` and ``mention_patterns``.
 

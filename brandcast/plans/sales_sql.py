@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the sales jobs, over the input tables
+"""Expected results as SQL (DuckDB dialect) for the sales jobs, over the input tables
 registered as views named ``sheet_files`` and ``sheet_rows``.
 
 Each constant states what one job returns, written independently of the
@@ -273,7 +273,7 @@ FROM sales GROUP BY 1 HAVING COUNT(DISTINCT brand) >= 2
 
 def brand_mentions_vs_sales(mentions_by_brand_month: str) -> str:
     """Monthly mentions beside monthly units for every active pattern brand;
-    ``mentions_by_brand_month`` is the reference query of that job."""
+    ``mentions_by_brand_month`` is the SQL of that job."""
     return SALES_TABLE_CTE + f""",
 brands AS (SELECT DISTINCT brand FROM mention_patterns WHERE active),
 m AS (SELECT * FROM ({mentions_by_brand_month})),

@@ -1,4 +1,4 @@
-"""Podcast jobs against reference SQL over the real input folders."""
+"""Podcast jobs against their SQL statements over the real input folders."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Sales jobs against reference SQL over the real input folders."""
+"""Sales jobs against their SQL statements over the real input folders."""
 
 from __future__ import annotations
 
