@@ -192,3 +192,14 @@ def api_fetch(spark: SparkSession, folder: str, token: str | None = None) -> Dat
     saved = fetch.fetch(requests, log, headers=fetch.json_headers(token),
                         partitions=spark.sparkContext.defaultParallelism)
     return saved.join(requests.select("request_id", "term_id"), "request_id")
+
+
+def episode_mentions_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Brand patterns matched by each version of each episode, with the time
+    the version was current: shows mentions edited into or out of a
+    description."""
+    history = ep.episode_change_history(tables.episode_responses(spark, folder))
+    active = mentions.active_patterns(tables.mention_patterns(spark, folder))
+    hits = mentions.match_patterns(history, active, keep=("id", "version", "valid_from",
+                                                          "valid_to"))
+    return hits.select("id", "version", "pattern_id", "brand", "valid_from", "valid_to")

@@ -363,3 +363,10 @@ EPISODES_CSV_ROUND_TRIP = f"""
 SELECT id, name, description, release_date, duration_ms, language, explicit, type
 FROM ({EPISODE_TABLE})
 """
+
+EPISODE_MENTIONS_HISTORY = f"""
+SELECT h.id, h.version, p.pattern_id, p.brand, h.valid_from, h.valid_to
+FROM ({EPISODE_CHANGE_HISTORY}) h JOIN mention_patterns p
+  ON p.active AND CASE WHEN p.ignore_case THEN regexp_matches(h.description, p.pattern, 'i')
+                       ELSE regexp_matches(h.description, p.pattern) END
+"""

@@ -36,6 +36,7 @@ CASES = [
     ("episode_request_urls", podcast_sql.EPISODE_REQUEST_URLS),
     ("missing_episode_pages", podcast_sql.MISSING_EPISODE_PAGES),
     ("episode_change_history", podcast_sql.EPISODE_CHANGE_HISTORY),
+    ("episode_mentions_history", podcast_sql.EPISODE_MENTIONS_HISTORY),
     ("brand_mentions_vs_sales",
      sales_sql.brand_mentions_vs_sales(podcast_sql.MENTIONS_BY_BRAND_MONTH)),
 ]
