@@ -74,27 +74,28 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (once per session).
 
-    Jobs with Python stages on executors call this; the package is zipped
-    into the shared folder and added with ``addPyFile``.
+    Jobs with Python stages on executors call this. The package is zipped in
+    memory, written to the shared folder (any Hadoop-compatible URI) and added
+    with ``addPyFile``, which ships it to every executor.
     """
+    import io
     import os
     import zipfile
 
+    from brandcast.sources import storage
+
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target_dir = shared_root(spark)
-    if "://" in target_dir and not target_dir.startswith("file:"):
-        target_dir = tempfile.mkdtemp(prefix="brandcast-zip-")
-    target_dir = target_dir.replace("file:", "", 1) if target_dir.startswith("file:") else target_dir
-    os.makedirs(target_dir, exist_ok=True)
-    archive = os.path.join(target_dir, f"brandcast-{app}.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, names in os.walk(package_dir):
             for name in names:
-                if name.endswith(".py") or name.endswith(".sql"):
+                if name.endswith(".py"):
                     path = os.path.join(folder, name)
                     zf.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
+    archive = shared_path(spark, "pyfiles", f"brandcast-{app}.zip")
+    storage.write_bytes(spark, archive, buffer.getvalue())
     spark.sparkContext.addPyFile(archive)
     _SHIPPED.add(app)
