@@ -47,3 +47,9 @@ def date_invalid(cell: Column) -> Column:
 def text_invalid(cell: Column) -> Column:
     """Text cells only need to be present."""
     return F.lit(False)
+
+
+def present_but_not_date(cell: Column) -> Column:
+    """A present value (the empty string included) that is not a real
+    ``yyyy-MM-dd`` date."""
+    return cell.isNotNull() & parse_date(cell).isNull()

@@ -14,7 +14,6 @@ from brandcast.functions.responses import (EPISODES, SEARCH, Endpoint, item_fiel
                                            message_of, parse_body, status_of)
 
 RESPONSE_KEY = ["request_id", "attempt"]
-SOURCES = {"search": SEARCH, "episodes": EPISODES}
 
 
 def distinct_responses(responses: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brandcast.functions import cells
 from brandcast.functions.responses import EPISODES, SEARCH
 from brandcast.operators import episodes as ep
 from brandcast.operators import mentions, reports, requests, responses
@@ -48,16 +49,11 @@ def show_contract_violations(spark: SparkSession, folder: str) -> DataFrame:
             .select("field", "missing"))
 
 
-def release_date_invalid():
-    from brandcast.functions import cells
-    text = F.col("release_date")
-    return text.isNotNull() & cells.parse_date(text).isNull()
-
-
 def episode_contract_violations(spark: SparkSession, folder: str) -> DataFrame:
     items = flatten_episode_items(spark, folder)
     return responses.missing_field_counts(items, EPISODES.field_names,
-                                          {"release_date": release_date_invalid()})
+                                          {"release_date": cells.present_but_not_date(
+                                              F.col("release_date"))})
 
 
 def rejected_responses(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from brandcast.functions import cells
 from brandcast.functions.responses import EPISODES, SEARCH, Endpoint
 from brandcast.operators import mentions, sales
-from brandcast.operators.responses import classify, distinct_responses, final_by, flatten_items
+from brandcast.operators.responses import classify, final_by, flatten_items
 from brandcast.plans import catalog
 from brandcast.sources import csv_stage, tables
 from brandcast.session import shared_path
@@ -97,7 +97,7 @@ def publish_sales_views(spark: SparkSession, database: str = SALES_DATABASE,
         catalog.publish_view(spark, database, view, sql.format(table=_qualified(database, table)))
 
 
-def _materialised_counts(checks: DataFrame, key: str) -> DataFrame:
+def _materialised_counts(checks: DataFrame) -> DataFrame:
     """Collect a small check table once so the decision and the report agree."""
     rows = checks.collect()
     return checks.sparkSession.createDataFrame(rows, checks.schema)
@@ -118,7 +118,7 @@ def refresh_sales(spark: SparkSession, folder: str, database: str = SALES_DATABA
     if sales.file_discovery(files).isEmpty():
         raise NoWorkbooks(f"no workbook discovered under {folder}")
     read_rows = sales.first_sheet_rows(files, tables.sheet_rows(spark, folder))
-    checks = _materialised_counts(sales.contract_counts(read_rows, files), "column")
+    checks = _materialised_counts(sales.contract_counts(read_rows, files))
     if not _all_zero(checks, ["missing", "invalid"]):
         if raise_on_violation:
             raise RefreshRejected("sales contract violated; table left unchanged", checks)
@@ -185,11 +185,6 @@ def strict_checks(endpoint: Endpoint, classified: DataFrame, items: DataFrame,
     return status_rows.unionByName(field_rows)
 
 
-def _release_date_invalid():
-    text = F.col("release_date")
-    return text.isNotNull() & cells.parse_date(text).isNull()
-
-
 def refresh_shows(spark: SparkSession, folder: str, database: str = PODCAST_DATABASE,
                   table: str = SHOWS_TABLE, root: str | None = None,
                   raise_on_violation: bool = True) -> RefreshResult:
@@ -197,7 +192,7 @@ def refresh_shows(spark: SparkSession, folder: str, database: str = PODCAST_DATA
     final = final_responses(tables.search_responses(spark, folder), ["request_id"], ["attempt"])
     classified = classify(SEARCH, final)
     items = flatten_items(SEARCH, classified)
-    checks = _materialised_counts(strict_checks(SEARCH, classified, items), "check")
+    checks = _materialised_counts(strict_checks(SEARCH, classified, items))
     if not _all_zero(checks, ["count"]):
         if raise_on_violation:
             raise RefreshRejected("show responses failed the checks; table left unchanged",
@@ -215,8 +210,7 @@ def refresh_episodes(spark: SparkSession, folder: str, database: str = PODCAST_D
     classified = classify(EPISODES, final)
     items = flatten_items(EPISODES, classified)
     checks = _materialised_counts(
-        strict_checks(EPISODES, classified, items, {"release_date": _release_date_invalid()}),
-        "check")
+        strict_checks(EPISODES, classified, items, {"release_date": cells.present_but_not_date(F.col("release_date"))}))
     if not _all_zero(checks, ["count"]):
         if raise_on_violation:
             raise RefreshRejected("episode responses failed the checks; table left unchanged",
