@@ -5,7 +5,8 @@ literal), keep leading and trailing spaces, and allow quoted newlines. Spark
 writes an empty string as ``""`` and NULL as nothing; on reading it would
 turn both into NULL. The reader therefore maps ``""`` to a marker text and
 back to the empty string. The marker is chosen so that no value of the
-written data equals it, and is recorded beside the files.
+written data equals it (checked while writing), and is recorded beside the
+files.
 
 Reading applies the declared schema, fails on any unparseable record and
 rejects a header whose names are in another order.
@@ -13,7 +14,7 @@ rejects a header whose names are in another order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -35,27 +36,31 @@ def _string_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
 
 
-def _free_marker(df: DataFrame) -> str:
-    """A marker text equal to no string value of ``df``."""
-    columns = _string_columns(df)
-    for attempt in range(100):
-        marker = f"\u0001empty{attempt}\u0001"
-        if not columns:
-            return marker
-        clash = F.lit(False)
-        for c in columns:
-            clash = clash | F.coalesce(F.col(c) == marker, F.lit(False))
-        if df.where(clash).isEmpty():
-            return marker
-    raise ValueError("no free marker for empty strings")
+def _clash(df: DataFrame, marker: str):
+    """True for rows holding ``marker`` as a string value."""
+    clash = F.lit(False)
+    for c in _string_columns(df):
+        clash = clash | F.coalesce(F.col(c) == marker, F.lit(False))
+    return clash
 
 
 def write_csv(df: DataFrame, target: str) -> None:
-    """Write ``df`` as headed CSV at ``target``, replacing what was there."""
+    """Write ``df`` as headed CSV at ``target``, replacing what was there.
+
+    Values equal to the marker are counted while the data is written, so the
+    normal case is a single pass; a clash (never seen in practice) rewrites
+    with the next marker.
+    """
     spark = df.sparkSession
-    marker = _free_marker(df)
-    df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(target)
-    storage.write_text(spark, f"{target.rstrip('/')}/{MARKER_FILE}", marker)
+    for attempt in range(100):
+        marker = f"\u0001empty{attempt}\u0001"
+        seen = Observation(f"marker_clash_{attempt}")
+        (df.observe(seen, F.count_if(_clash(df, marker)).alias("clashes"))
+         .write.mode("overwrite").options(**WRITE_OPTIONS).csv(target))
+        if not seen.get["clashes"]:
+            storage.write_text(spark, f"{target.rstrip('/')}/{MARKER_FILE}", marker)
+            return
+    raise ValueError("no free marker for empty strings")
 
 
 def read_csv(spark: SparkSession, target: str, schema: StructType) -> DataFrame:

@@ -198,3 +198,12 @@ def test_union_by_name_fills_missing_columns(spark):
         [("1", "x", None), (None, "y", "2")], key=str)
     with pytest.raises(ValueError):
         sales.union_by_name([])
+
+
+def test_csv_marker_clash_is_rewritten(spark):
+    # A value equal to the first marker, made up for the test.
+    rows = [("1", "\u0001empty0\u0001"), ("2", ""), ("3", None)]
+    df = spark.createDataFrame(rows, "id string, d string")
+    target = os.path.join(tempfile.mkdtemp(prefix="run-csv-"), "stage")
+    back = csv_stage.round_trip(df, target)
+    assert Counter(map(tuple, back.collect())) == Counter(rows)
