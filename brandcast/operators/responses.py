@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from brandcast.functions.clock import utc_date
 from brandcast.functions.responses import (EPISODES, SEARCH, Endpoint, item_fields, items_of,
                                            message_of, parse_body, status_of)
 
@@ -136,7 +137,7 @@ def rejected_responses(search_responses: DataFrame, episode_responses: DataFrame
 def fetch_error_summary(search_responses: DataFrame, episode_responses: DataFrame) -> DataFrame:
     """Per UTC day, endpoint and status: responses and distinct requests."""
     return (tagged_status(search_responses, episode_responses)
-            .groupBy(F.to_date("requested_at").alias("day"), "source", "status")
+            .groupBy(utc_date(F.col("requested_at")).alias("day"), "source", "status")
             .agg(F.count("*").alias("responses"),
                  F.count_distinct("request_id").alias("requests")))
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brandcast.functions import cells
+from brandcast.functions.clock import utc_date
 
 SALES_COLUMNS = ["brand_id", "brand", "line_id", "line", "sale_date", "quantity"]
 
@@ -249,7 +250,7 @@ def late_workbooks(files: DataFrame, read_rows: DataFrame, grace_days: int = 31,
             .select(F.col("source_file").alias("path"),
                     F.trunc("last_sale", "month").alias("last_sale_month"),
                     "modified_at",
-                    F.datediff(F.to_date("modified_at"), F.last_day("last_sale"))
+                    F.datediff(utc_date(F.col("modified_at")), F.last_day("last_sale"))
                     .cast("bigint").alias("days_late"))
             .where(F.col("days_late") > grace_days))
 

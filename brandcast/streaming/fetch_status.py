@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brandcast.functions.clock import utc_hour
 from brandcast.functions.responses import EPISODES, SEARCH
 from brandcast.operators.responses import classify
 from brandcast.sources import tables
@@ -26,7 +27,7 @@ KEY = ["window_start", "source", "status"]
 def _statuses(stream: DataFrame, endpoint, source: str) -> DataFrame:
     return (classify(endpoint, stream)
             .select(F.lit(source).alias("source"), "request_id", "attempt",
-                    F.date_trunc("hour", "requested_at").alias("window_start"), "status"))
+                    utc_hour(F.col("requested_at")).alias("window_start"), "status"))
 
 
 def _state(spark: SparkSession, root: str) -> snapshots.BucketedState:
