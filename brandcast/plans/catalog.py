@@ -36,8 +36,8 @@ def table_root(spark: SparkSession, database: str, table: str, root: str | None
 
 
 def _new_version(root: str) -> str:
-    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
-    return f"{root}/v={stamp}-{uuid.uuid4().hex[:8]}"
+    """A version folder whose name sorts after every earlier one."""
+    return f"{root}/v={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
 def latest_version(spark: SparkSession, root: str) -> str | None:

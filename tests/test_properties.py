@@ -92,3 +92,15 @@ def test_view_sql_keeps_regex_escapes(spark, tmp_path):
     assert [r.id for r in spark.table("escapes.mentions").collect()] == ["e1"]
     catalog.publish_view(spark, "escapes", "mentions", "SELECT 1 AS x", replace=False)
     assert spark.table("escapes.mentions").columns == ["id", "description"]
+
+
+def test_new_session_attaches_newest_complete_version(spark, tmp_path):
+    root = str(tmp_path / "wh")
+    first = spark.createDataFrame([(1,), (2,)], "n long")
+    second = spark.createDataFrame([(3,)], "n long")
+    catalog.replace_table(first, "attach", "numbers", root)
+    catalog.replace_table(second, "attach", "numbers", root)
+    spark.sql("DROP TABLE attach.numbers")  # as a new session would start: no table
+    assert catalog.attach_latest(spark, "attach", "numbers", root)
+    assert [r.n for r in catalog.read_table(spark, "attach", "numbers").collect()] == [3]
+    assert not catalog.attach_latest(spark, "attach", "missing", root)
