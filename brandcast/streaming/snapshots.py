@@ -24,7 +24,7 @@ SUCCESS = "_SUCCESS"
 def stream_root(spark: SparkSession, job: str, folder: str) -> str:
     """Stable home of a job's progress and tables for one input folder."""
     tag = hashlib.sha1(folder.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return shared_path(spark, "streams", "v2", job, tag)
+    return shared_path(spark, "streams", "v3", job, tag)
 
 
 def _batch_names(spark: SparkSession, root: str, prefix: str) -> list[tuple[int, str]]:
