@@ -30,6 +30,19 @@ def search_request_urls(terms: DataFrame, base_url: str = DEFAULT_BASE_URL,
     return terms.select("term_id", url.alias("url"))
 
 
+def first_page_requests(shows: DataFrame, base_url: str = DEFAULT_BASE_URL,
+                        market: str = DEFAULT_MARKET, limit: int | None = None) -> DataFrame:
+    """The first episode page of every show id in ``shows`` (column ``show_id``).
+
+    Without ``limit`` the API's default page size applies, as in the hourly
+    job; with it, ``&limit=`` is sent. Further pages are further rows of
+    :func:`episode_request_urls`.
+    """
+    url = F.concat(F.lit(f"{base_url}/shows/"), F.col("show_id"),
+                   F.lit(f"/episodes?market={market}" + (f"&limit={limit}" if limit else "")))
+    return shows.select("show_id", url.alias("url"))
+
+
 def show_totals(search_responses: DataFrame) -> DataFrame:
     """Every show found by an ok search, with total_episodes from the latest
     response that carries one (NULL when none does)."""

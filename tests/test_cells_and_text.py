@@ -97,3 +97,11 @@ def test_search_urls_on_real_terms(spark, sf001):
         assert got[r.term_id] == (f"{requests.DEFAULT_BASE_URL}/search?q="
                                   f"{urllib.parse.quote(r.term, safe='-_.~')}"
                                   f"&type=show&market={market}&limit=50")
+
+
+def test_first_page_requests_with_and_without_limit(spark):
+    shows = spark.createDataFrame([("abc",), ("x y",)], "show_id string")
+    plain = {r.show_id: r.url for r in requests.first_page_requests(shows).collect()}
+    paged = {r.show_id: r.url for r in requests.first_page_requests(shows, limit=50).collect()}
+    assert plain["abc"] == f"{requests.DEFAULT_BASE_URL}/shows/abc/episodes?market=BR"
+    assert paged["abc"] == f"{requests.DEFAULT_BASE_URL}/shows/abc/episodes?market=BR&limit=50"
