@@ -86,3 +86,30 @@ def missing_episode_pages(search_responses: DataFrame,
             .select("show_id", "page_offset",
                     F.coalesce("attempts", F.lit(0)).cast("bigint").alias("attempts"),
                     F.col("last.status").alias("last_status")))
+
+
+def short_episode_pages(search_responses: DataFrame, episode_responses: DataFrame,
+                        page_size: int = PAGE_SIZE) -> DataFrame:
+    """Pages whose latest ok response holds fewer items than expected.
+
+    Expected items on a page are ``least(page_size, total - offset)``, with
+    the show's total from its latest search result. Shows without a total are
+    left out. A short page means episodes were dropped by the API or in
+    transit; these pages are candidates for a re-fetch.
+    """
+    # The ok condition sits inside the aggregate: a filter on the status would
+    # be pushed into the scan with a second copy of the classification.
+    latest_ok = F.max(F.when(F.col("status") == "ok", F.struct(
+        "requested_at", "attempt", "request_id", F.size("items").cast("bigint").alias("items"))))
+    pages = (classify(EPISODES, episode_responses)
+             .groupBy("show_id", "page_offset").agg(latest_ok.alias("last"))
+             .where(F.col("last").isNotNull())
+             .select("show_id", "page_offset", F.col("last.items").alias("items"),
+                     F.col("last.requested_at").alias("requested_at")))
+    totals = show_totals(search_responses).where(F.col("total_episodes").isNotNull())
+    expected = F.least(F.lit(page_size).cast("bigint"),
+                       F.col("total_episodes") - F.col("page_offset"))
+    return (pages.join(totals, "show_id")
+            .select("show_id", "page_offset", "items", expected.alias("expected_items"),
+                    "requested_at")
+            .where(F.col("items") < F.col("expected_items")))

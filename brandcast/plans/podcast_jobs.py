@@ -98,6 +98,11 @@ def missing_episode_pages(spark: SparkSession, folder: str) -> DataFrame:
                                           tables.episode_responses(spark, folder))
 
 
+def short_episode_pages(spark: SparkSession, folder: str) -> DataFrame:
+    return requests.short_episode_pages(tables.search_responses(spark, folder),
+                                        tables.episode_responses(spark, folder))
+
+
 def episodes_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return episode_table(spark, folder)
 

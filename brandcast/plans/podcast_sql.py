@@ -370,3 +370,23 @@ FROM ({EPISODE_CHANGE_HISTORY}) h JOIN mention_patterns p
   ON p.active AND CASE WHEN p.ignore_case THEN regexp_matches(h.description, p.pattern, 'i')
                        ELSE regexp_matches(h.description, p.pattern) END
 """
+
+SHORT_EPISODE_PAGES = f"""
+WITH totals AS (
+    SELECT id AS show_id,
+           arg_max(total_episodes, (requested_at, attempt, request_id, item_index))
+               FILTER (WHERE total_episodes IS NOT NULL) AS total_episodes
+    FROM ({SHOW_ITEMS}) WHERE id IS NOT NULL GROUP BY id
+), pages AS (
+    SELECT show_id, page_offset, requested_at,
+           CAST(json_array_length(body, '$.items') AS BIGINT) AS items
+    FROM ({EPISODE_CLASSIFIED}) WHERE status = 'ok'
+    QUALIFY row_number() OVER (PARTITION BY show_id, page_offset
+                               ORDER BY requested_at DESC, attempt DESC, request_id DESC) = 1
+)
+SELECT p.show_id, p.page_offset, p.items,
+       least(CAST(50 AS BIGINT), t.total_episodes - p.page_offset) AS expected_items,
+       p.requested_at
+FROM pages p JOIN totals t USING (show_id)
+WHERE t.total_episodes IS NOT NULL AND p.items < least(50, t.total_episodes - p.page_offset)
+"""

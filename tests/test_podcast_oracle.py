@@ -37,6 +37,7 @@ CASES = [
     ("missing_episode_pages", podcast_sql.MISSING_EPISODE_PAGES),
     ("episode_change_history", podcast_sql.EPISODE_CHANGE_HISTORY),
     ("episode_mentions_history", podcast_sql.EPISODE_MENTIONS_HISTORY),
+    ("short_episode_pages", podcast_sql.SHORT_EPISODE_PAGES),
     ("brand_mentions_vs_sales",
      sales_sql.brand_mentions_vs_sales(podcast_sql.MENTIONS_BY_BRAND_MONTH)),
 ]
