@@ -56,7 +56,8 @@ def test_model_finds_spans_that_patterns_miss(spark):
     hits = 0
     for r in rows:
         known = [tuple(s) for s in r.known]
-        assert known == [(pii.KINDS[k], a, b) for k, a, b in plain_spans(r.text or "")] or len(r.text) > 99_000
+        if len(r.text or "") < 99_000:  # the plain patterns take minutes for long words
+            assert known == [(pii.KINDS[k], a, b) for k, a, b in plain_spans(r.text or "")]
         assert set(known) <= {tuple(s) for s in r.personal}
         if r.doc_id < len(run_on):
             hits += any(s.kind == "phone" and (s.start, s.end) == phones[r.doc_id] for s in r.personal)
