@@ -8,10 +8,11 @@ shared names into brand identities (connected components).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brandcast.functions.text import fold_case_and_space
+from brandcast.operators.graph import connected_components
 
 
 def id_name_conflicts(sales: DataFrame, id_column: str, name_column: str) -> DataFrame:
@@ -41,42 +42,20 @@ def brand_name_variants(sales: DataFrame) -> DataFrame:
             .where(F.size("names") >= 2))
 
 
-def _component_labels(spark: SparkSession, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Smallest id of each id's connected component in a bipartite id-name graph.
+def brand_identity_clusters(sales: DataFrame) -> DataFrame:
+    """One row per brand id: its component's smallest id, all ids and all names.
 
-    Min-label propagation: each name takes the smallest label of its ids, then
-    each id the smallest label of its names, until no label changes. Every
-    round is two aggregations; lineage is cut with ``checkpoint()`` every few
-    rounds so long chains stay cheap to plan and recover.
+    Ids are linked through the names they share, directly or over other ids.
+    Every id hangs on the smallest one of each of its names, so links stay as
+    few as the pairs of id and name.
     """
-    from brandcast.session import shared_root
-    shared_root(spark)  # make sure a checkpoint folder exists
-    labels = edges.select("the_id").distinct().withColumn("label", F.col("the_id"))
-    for _ in range(max_rounds):
-        name_labels = (edges.join(labels, "the_id")
-                       .groupBy("the_name").agg(F.min("label").alias("name_label")))
-        new_labels = (edges.join(name_labels, "the_name")
-                      .groupBy("the_id").agg(F.min("name_label").alias("label")))
-        # Written to the shared checkpoint folder: cuts lineage and survives
-        # the loss of an executor.
-        new_labels = new_labels.checkpoint()
-        changed = (new_labels.join(labels.withColumnRenamed("label", "old"), "the_id")
-                   .where(F.col("label") < F.col("old")))
-        if changed.isEmpty():
-            return new_labels
-        labels = new_labels
-    raise RuntimeError(f"label propagation did not converge in {max_rounds} rounds")
-
-
-def brand_identity_clusters(spark: SparkSession, sales: DataFrame) -> DataFrame:
-    """One row per brand id: its component's smallest id, all ids and all names."""
-    edges = sales.select(F.col("brand_id").alias("the_id"),
-                         F.col("brand").alias("the_name")).distinct().cache()
-    labels = _component_labels(spark, edges)
-    members = (edges.join(labels, "the_id")
-               .groupBy("label")
+    pairs = sales.select(F.col("brand_id").alias("the_id"), F.col("brand").alias("the_name")).distinct()
+    first = pairs.groupBy("the_name").agg(F.min("the_id").alias("first_id"))
+    roots = connected_components(pairs.join(first, "the_name"), "the_id", "first_id")
+    labelled = (pairs.join(roots, pairs.the_id == roots.node, "left")
+                .select("the_id", "the_name", F.coalesce("component", "the_id").alias("label")))
+    members = (labelled.groupBy("label")
                .agg(F.array_sort(F.collect_set("the_id")).alias("ids"),
                     F.array_sort(F.collect_set("the_name")).alias("names")))
-    return (labels.join(members, "label")
-            .select(F.col("the_id").alias("brand_id"), F.col("label").alias("cluster_id"),
-                    "ids", "names"))
+    return members.select(F.explode("ids").alias("brand_id"), F.col("label").alias("cluster_id"),
+                          "ids", "names")

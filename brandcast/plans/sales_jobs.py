@@ -166,4 +166,4 @@ def brand_name_variants(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def brand_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    return identity.brand_identity_clusters(spark, sales_table(spark, folder))
+    return identity.brand_identity_clusters(sales_table(spark, folder))

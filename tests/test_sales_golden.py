@@ -155,7 +155,7 @@ def test_brand_identity_clusters_against_union_find(spark):
     df = spark.createDataFrame(sales_rows, "brand_id long, brand string, line_id long, "
                                            "line string, sale_date date, quantity long")
     got = {r.brand_id: (r.cluster_id, r.ids) for r in
-           identity.brand_identity_clusters(spark, df).collect()}
+           identity.brand_identity_clusters(df).collect()}
     for members in _components(pairs).values():
         for i in members:
             assert got[i] == (min(members), sorted(members))
