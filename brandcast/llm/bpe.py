@@ -20,13 +20,12 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brandcast.llm.common import whole_text
-from brandcast.session import ship_package
+from brandcast.llm.common import ready_for_python, whole_text
 
 #: How the rank files' vocabularies split a text into words.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words whose ids a Python worker remembers.
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 600_000
 DOCUMENTS_AT_ONCE = 500
 
 
@@ -106,7 +105,7 @@ def encode(docs: DataFrame, rank_file: str | None = None, text: str = "text") ->
     that TOKENIZER_DIR names. No string is a special token. A NULL or empty text has
     no ids. A column of ``docs`` named ``ids`` is replaced.
     """
-    ship_package(docs.sparkSession)
+    ready_for_python(docs.sparkSession)
     key = _rank_file(rank_file)
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(key))
     docs = docs.drop("ids")

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brandcast.session import ship_package
+from brandcast.llm.common import ready_for_python
 
 BEGIN, END = "<|im_start|>", "<|im_end|>"
 #: Marks of this and other common templates, all escaped within texts.
@@ -131,7 +131,7 @@ def format_conversations(events: DataFrame) -> DataFrame:
     empty one. NULLs come first in each order; events with the same seq are
     ordered by kind and text. Other columns are ignored.
     """
-    ship_package(events.sparkSession)
+    ready_for_python(events.sparkSession)
     return (events.select(F.col("conv_id").cast("long"), "message", "seq", "kind", "role", "text")
             .repartition("conv_id").sortWithinPartitions("conv_id", "message", "seq", "kind", "text")
             .select("conv_id", "message", "kind", "role", "text").mapInArrow(_format, PARTS))

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from brandcast.session import shared_path
+from brandcast.session import shared_path, ship_package
 
 
 def stored(df: DataFrame, name: str, codec: str = "zstd") -> DataFrame:
@@ -21,6 +21,18 @@ def stored(df: DataFrame, name: str, codec: str = "zstd") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: Rows that are sent to Python at once: with long texts, more would need too much memory.
+ROWS_TO_PYTHON = 1_000
+
+
+def ready_for_python(spark: SparkSession) -> None:
+    """Ship the package to the executors, and send them texts in small batches."""
+    ship_package(spark)
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= ROWS_TO_PYTHON:
+        spark.conf.set(setting, str(ROWS_TO_PYTHON))
+
+
 def whole_text(column: str = "text") -> Column:
     """The text, with NULL as the empty text."""
     return F.coalesce(F.col(column).cast("string"), F.lit(""))

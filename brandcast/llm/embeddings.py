@@ -18,10 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brandcast.llm.common import stored
+from brandcast.llm.common import ready_for_python, stored
 from brandcast.llm.simhash import forest
 from brandcast.operators.graph import connected_components
-from brandcast.session import ship_package
 
 SIMILARITY = 0.95
 #: Share of pairs of exactly that similarity that meet in at least one table.
@@ -126,7 +125,7 @@ def near_duplicates(vectors: DataFrame, similarity: float = SIMILARITY, vec_id:
     or infinite components or a NULL id, link with nothing; so do vectors of
     different lengths. Rows that repeat a vec_id are one node: they share links.
     """
-    ship_package(vectors.sparkSession)
+    ready_for_python(vectors.sparkSession)
     rows = vectors.select(F.col(vec_id).cast("long").alias("vec_id"),
                           F.col(embedding).cast("array<double>").alias("vector"))
     usable = F.coalesce(

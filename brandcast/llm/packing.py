@@ -20,14 +20,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brandcast.llm.common import number_rows, stored, whole_text
-from brandcast.session import ship_package
+from brandcast.llm.common import number_rows, ready_for_python, stored, whole_text
 
 WINDOW = 4096
 END_OF_DOCUMENT = 2
 PIECES = "doc_id long, start long, length long, ids binary, ids_crc32 long, doc_tokens long"
 #: Words whose tokens a Python worker remembers.
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 600_000
 DOCUMENTS_AT_ONCE = 1_000
 
 
@@ -82,7 +81,7 @@ def _tokenizer(definition: str) -> WordTokenizer:
 
 def tokenized_pieces(docs: DataFrame, tokenizer_file: str, window: int = WINDOW) -> DataFrame:
     """Every document's ids and an end-of-document id, cut every ``window`` ids."""
-    ship_package(docs.sparkSession)
+    ready_for_python(docs.sparkSession)
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
     end = np.array([END_OF_DOCUMENT], np.uint32).tobytes()

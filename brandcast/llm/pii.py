@@ -21,8 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brandcast.llm.common import whole_text
-from brandcast.session import ship_package
+from brandcast.llm.common import ready_for_python, whole_text
 
 KINDS = ("email", "ip", "card", "phone")
 #: Of an address, what comes before the @ and what comes behind it.
@@ -233,7 +232,7 @@ def find_personal_data(docs: DataFrame, text: str = "text", weights: np.ndarray
     or empty text has no spans. Columns of ``docs`` with the name of a result
     are replaced. ``weights`` come from ``train``, by default on ``docs``.
     """
-    ship_package(docs.sparkSession)
+    ready_for_python(docs.sparkSession)
     weights = train(docs, text) if weights is None else weights
 
     def both(value: str) -> tuple[list[Span], list[Span]]:

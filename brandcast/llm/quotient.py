@@ -20,8 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brandcast.llm.common import whole_text
-from brandcast.session import ship_package
+from brandcast.llm.common import ready_for_python, whole_text
 
 #: Fingerprints of one slice of the merged filter, on average.
 PER_SLICE = 1 << 21
@@ -175,7 +174,7 @@ def mark_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     ``docs`` with the name of a result are replaced. An empty table gives an
     empty result.
     """
-    ship_package(docs.sparkSession)
+    ready_for_python(docs.sparkSession)
     docs = docs.drop("keep_id", "group_size", "kept", "_print", "_digest")
     keyed = docs.withColumn("_print", F.xxhash64(whole_text(text)))
     may_repeat = _may_repeat(keyed.select("_print"))

@@ -25,9 +25,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brandcast.llm.common import stored, whole_text
+from brandcast.llm.common import ready_for_python, stored, whole_text
 from brandcast.operators.graph import connected_components
-from brandcast.session import ship_package
 
 SEED = 42
 HASHES_AT_ONCE = 1 << 16
@@ -60,7 +59,7 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
 def with_fingerprint(docs: DataFrame, shingle_words: int, text: str = "text",
                      name: str = "fingerprint") -> DataFrame:
     """Add the fingerprint as a long that holds its 64 bits."""
-    ship_package(docs.sparkSession)
+    ready_for_python(docs.sparkSession)
 
     @F.pandas_udf("long")
     def of(texts: pd.Series) -> pd.Series:

@@ -17,11 +17,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brandcast.llm.common import whole_text
-from brandcast.session import ship_package
+from brandcast.llm.common import ready_for_python, whole_text
 
 #: Labelled documents that a model is fitted on, at most.
-SAMPLE_ROWS = 6_000
+SAMPLE_ROWS = 4_000
 #: Words of one linear model, at most.
 MODEL_WORDS = 300
 FOLDS = 4
@@ -157,7 +156,7 @@ def score(docs: DataFrame, models: list[LinearModel], categories: list[str]) ->
     Whole texts are read; a NULL or empty text has no words. Columns of
     ``docs`` with the name of a result are replaced.
     """
-    ship_package(docs.sparkSession)
+    ready_for_python(docs.sparkSession)
     names = [f"{c}_probability" for c in categories]
 
     @F.pandas_udf("array<double>")
