@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from itertools import chain, filterfalse
 
 import numpy as np
 import pandas as pd
@@ -33,36 +34,31 @@ DOCUMENTS_AT_ONCE = 1_000
 class WordTokenizer:
     """Token ids of whole texts, with the ids of known words remembered.
 
-    For tokenizers that drop white space: the ids of a text are then those of
-    its words in order. New words of a batch are encoded in one call, parted
-    by a special token.
+    For tokenizers that drop white space and case: the ids of a text are then
+    those of its words in order. New words of a batch are encoded in one call.
     """
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(definition)
-        special = [t for t in self.tokenizer.get_added_tokens_decoder().items() if t[1].special]
-        self.part_id, self.part = special[-1][0], special[-1][1].content
         self.known: dict[bytes, bytes] = {}
 
     def _learn(self, words: list[bytes]) -> None:
-        plain = [w for w in words if b"<|" not in w]
-        text = f" {self.part} ".join(w.decode("utf-8", "replace") for w in plain)
-        ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
-        cuts = np.flatnonzero(ids == self.part_id)
-        data, edges = ids.tobytes(), [-1, *cuts.tolist(), len(ids)]
-        for word, a, b in zip(plain, edges, edges[1:]):
-            self.known[word] = data[4 * (a + 1):4 * b]
-        for word in set(words).difference(plain):
-            own = self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False)
-            self.known[word] = np.array(own.ids, np.uint32).tobytes()
+        texts = [w.decode("utf-8", "replace") for w in words]
+        found = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
+        begins = np.fromiter((start for start, _ in found.offsets), np.int64, len(found))
+        words_end = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)) + 1)
+        cuts = (4 * np.searchsorted(begins, words_end)).tolist()
+        data = np.array(found.ids, np.uint32).tobytes()
+        self.known.update(zip(words, (data[a:b] for a, b in zip([0, *cuts], cuts))))
 
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
         """The ids of each text as little-endian 32-bit numbers."""
-        split = [t.split() for t in texts]
+        # Ids do not depend on case; only special tokens do.
+        split = [(t if b"<|" in t else t.lower()).split() for t in texts]
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
-        if new := set().union(*split).difference(self.known):
+        if new := set(filterfalse(self.known.__contains__, chain.from_iterable(split))):
             self._learn(list(new))
         for words in split:
             yield b"".join(map(self.known.__getitem__, words))
