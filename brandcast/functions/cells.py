@@ -11,9 +11,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Whole numbers, optionally written with a zero fraction such as ``12.0``.
-INTEGER_TEXT = r"^-?[0-9]+(\.0+)?$"
+# ``\z`` is the very end; ``$`` would also match before a final line break.
+WHOLE_PART = r"^(-?[0-9]+)(?:\.0+)?\z"
 # Calendar dates written exactly as year-month-day.
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def is_missing(cell: Column) -> Column:
@@ -27,7 +28,7 @@ def parse_integer(cell: Column) -> Column:
     The extract yields the whole part of a matching cell and the empty
     string otherwise, which casts to NULL: one regex pass per cell.
     """
-    whole = F.regexp_extract(cell, r"^(-?[0-9]+)(?:\.0+)?$", 1)
+    whole = F.regexp_extract(cell, WHOLE_PART, 1)
     return whole.try_cast("bigint")
 
 

@@ -28,8 +28,8 @@ STRING = "string"
 INTEGER = "integer"
 BOOLEAN = "boolean"
 
-# JSON integer types as reported by schema_of_variant.
-INTEGER_SCHEMA = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\(\d+,0\))$"
+# JSON integer types as reported by schema_of_variant; ``5.0`` is a DECIMAL.
+INTEGER_SCHEMA = r"^(TINYINT|SMALLINT|INT|BIGINT)$"
 
 
 @dataclass(frozen=True)
@@ -98,8 +98,17 @@ def _elements_bad(endpoint: Endpoint, items: Column) -> Column:
 
 
 def parse_body(body: Column) -> Column:
-    """The body as a VARIANT; NULL when it is not valid JSON."""
-    return F.try_parse_json(body)
+    """The body as a VARIANT; NULL when it is not exactly one JSON value.
+
+    The parser ignores what follows the first value. So the body is parsed as
+    the first item of a list that ends with the body's length: text behind the
+    value, which could also close the list, leaves that number out of place.
+    """
+    length = F.length(body)
+    listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), length.cast("string"), F.lit("]")))
+    whole = F.try_variant_get(listed, "$[1]", "bigint") == length
+    return F.when(whole & F.try_variant_get(listed, "$[2]", "variant").isNull(),
+                  F.try_variant_get(listed, "$[0]", "variant"))
 
 
 def _items_value(endpoint: Endpoint, doc: Column) -> tuple[Column, Column]:

@@ -168,11 +168,11 @@ def approx_duration_quantiles(episodes: DataFrame, accuracy: int = 10000) -> Dat
                     F.col("q")[1].cast("bigint").alias("p90_ms")))
 
 
-def approx_distinct_episodes_by_show(episode_responses: DataFrame, rsd: float = 0.005) -> DataFrame:
+def approx_distinct_episodes_by_show(episode_responses: DataFrame) -> DataFrame:
     """HyperLogLog++ estimate of distinct episode ids returned per show."""
     return (episode_items(episode_responses).where(F.col("id").isNotNull())
             .groupBy("show_id")
-            .agg(F.approx_count_distinct("id", rsd).cast("bigint").alias("distinct_episodes")))
+            .agg(F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("id", 16)), F.lit(0)).alias("distinct_episodes")))
 
 
 def show_coverage(shows: DataFrame, episodes: DataFrame) -> DataFrame:

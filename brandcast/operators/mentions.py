@@ -7,8 +7,8 @@ matches ``floricário``) but never strips accents or normalises, so
 
 Active patterns are a small configuration table. They are read once and
 compiled into the plan as literal expressions: each regex is compiled once
-per task, and episodes are scanned once per chunk of patterns, instead of
-pairing every episode with every pattern row.
+per task, and episodes are scanned once for all patterns, instead of pairing
+every episode with every pattern row.
 """
 
 from __future__ import annotations
@@ -18,9 +18,6 @@ from pyspark.sql import functions as F
 
 from brandcast.functions.text import contains_match
 
-# Patterns evaluated per pass over the episodes; more patterns take more passes.
-PATTERNS_PER_PASS = 64
-
 # The project's main brand pattern, matched ignoring case.
 MAIN_PATTERN = "(floricário|floricario)"
 
@@ -38,25 +35,13 @@ def match_patterns(episodes: DataFrame, patterns: list[tuple[int, str, str, bool
                    keep: tuple[str, ...] = ("id",)) -> DataFrame:
     """One row per (episode row, matching pattern): ``keep`` columns,
     pattern_id and brand."""
-    passes = []
-    for start in range(0, len(patterns), PATTERNS_PER_PASS):
-        chunk = patterns[start:start + PATTERNS_PER_PASS]
-        hits = F.array(*[
-            F.when(contains_match(F.col(text_column), pattern, ignore_case),
-                   F.struct(F.lit(pid).cast("bigint").alias("pattern_id"),
-                            F.lit(brand).alias("brand")))
-            for pid, brand, pattern, ignore_case in chunk])
-        passes.append(
-            episodes.select(*keep, F.explode(F.filter(hits, lambda h: h.isNotNull())).alias("hit"))
+    none = F.array().cast("array<struct<pattern_id:bigint,brand:string>>")
+    hits = F.array(*[
+        F.when(contains_match(F.col(text_column), pattern, ignore_case),
+               F.struct(F.lit(pid).cast("bigint").alias("pattern_id"), F.lit(brand).alias("brand")))
+        for pid, brand, pattern, ignore_case in patterns]) if patterns else none
+    return (episodes.select(*keep, F.explode(F.filter(hits, lambda h: h.isNotNull())).alias("hit"))
             .select(*keep, "hit.pattern_id", "hit.brand"))
-    if not passes:
-        schema = ", ".join([f"`{k}` {episodes.schema[k].dataType.simpleString()}" for k in keep])
-        return episodes.sparkSession.createDataFrame(
-            [], f"{schema}, pattern_id bigint, brand string")
-    out = passes[0]
-    for extra in passes[1:]:
-        out = out.unionByName(extra)
-    return out
 
 
 def brand_mentions(episodes: DataFrame, patterns: DataFrame) -> DataFrame:

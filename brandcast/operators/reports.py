@@ -191,19 +191,12 @@ def trend_months(sales: DataFrame) -> DataFrame:
 def units_trend_by_brand(sales: DataFrame, min_months: int = 3) -> DataFrame:
     """Ordinary least squares line of monthly units against month, per brand.
 
-    The fit needs only five sums per brand, so it is a single aggregate.
+    ``t`` is counted in months since January of EPOCH_YEAR.
     """
-    y = F.col("units").cast("double")
-    t = F.col("t")
-    sums = (trend_months(sales).groupBy("brand")
-            .agg(F.count("*").alias("months"), F.sum(t).alias("st"), F.sum(y).alias("sy"),
-                 F.sum(t * t).alias("stt"), F.sum(t * y).alias("sty")))
-    n = F.col("months").cast("double")
-    slope = (n * F.col("sty") - F.col("st") * F.col("sy")) / (n * F.col("stt") - F.col("st") ** 2)
-    return (sums.where(F.col("months") >= min_months)
-            .withColumn("slope", slope)
-            .select("brand", "months", "slope",
-                    ((F.col("sy") - F.col("slope") * F.col("st")) / n).alias("intercept")))
+    return (trend_months(sales).groupBy("brand")
+            .agg(F.count("*").alias("months"), F.regr_slope("units", "t").alias("slope"),
+                 F.regr_intercept("units", "t").alias("intercept"))
+            .where(F.col("months") >= min_months))
 
 
 def units_forecast(sales: DataFrame, horizon: int = 6, min_months: int = 3) -> DataFrame:
@@ -226,7 +219,7 @@ def units_forecast(sales: DataFrame, horizon: int = 6, min_months: int = 3) -> D
     future = ahead.select(
         "step", "t",
         (F.floor(F.col("t") / 12) + EPOCH_YEAR).cast("bigint").alias("sale_year"),
-        (F.col("t") % 12 + 1).cast("bigint").alias("sale_month"))
+        (F.pmod(F.col("t"), F.lit(12)) + 1).cast("bigint").alias("sale_month"))
     brands = fit.select("brand", "slope", "intercept")
     # Every brand gets the same future months: join on the horizon step keys.
     grid = brands.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
@@ -251,7 +244,7 @@ def approx_quantity_quantiles_by_brand(sales: DataFrame, accuracy: int = 10000)
                     F.col("q")[1].cast("bigint").alias("p90")))
 
 
-def approx_distinct_sale_days_by_brand(sales: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog++ estimate of distinct sale days per brand."""
+def approx_distinct_sale_days_by_brand(sales: DataFrame) -> DataFrame:
+    """Estimate of distinct sale days per brand, from sketches that start small."""
     return (sales.groupBy("brand")
-            .agg(F.approx_count_distinct("sale_date", rsd).cast("bigint").alias("days")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.unix_date("sale_date"), 16)).alias("days")))

@@ -17,11 +17,6 @@ from brandcast.functions.responses import (EPISODES, SEARCH, Endpoint, item_fiel
 RESPONSE_KEY = ["request_id", "attempt"]
 
 
-def distinct_responses(responses: DataFrame) -> DataFrame:
-    """One row per logged response; repeated log lines collapse."""
-    return responses.dropDuplicates(RESPONSE_KEY)
-
-
 def classify(endpoint: Endpoint, responses: DataFrame) -> DataFrame:
     """All response columns except the body, plus ``status``, ``message`` and
     ``items`` (array of variants, only for ok rows).
@@ -30,6 +25,8 @@ def classify(endpoint: Endpoint, responses: DataFrame) -> DataFrame:
     items from the parsed value and the status. The optimizer keeps them
     apart because merging would repeat the expensive expressions.
     """
+    # A repeated key does not make a JSON object invalid; its last value counts.
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     keep = [c for c in responses.columns if c != "body"]
     parsed = responses.select(*keep, F.col("body").isNull().alias("_no_body"),
                               parse_body(F.col("body")).alias("_doc"))

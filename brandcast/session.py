@@ -46,8 +46,8 @@ def build_session(master: str | None = None, app_name: str = "brandcast",
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the session names none, a fresh temporary folder is created and set
-    as the checkpoint folder, which is only suitable for local runs.
+    A local session that names none gets a fresh temporary folder. On a
+    cluster, executors would not share it, so the setting is required there.
     """
     root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
@@ -56,6 +56,9 @@ def shared_root(spark: SparkSession) -> str:
         except Exception:
             root = None
     if not root:
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="brandcast-")
         spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:

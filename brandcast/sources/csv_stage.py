@@ -14,6 +14,8 @@ rejects a header whose names are in another order.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
@@ -52,7 +54,7 @@ def write_csv(df: DataFrame, target: str) -> None:
     with the next marker.
     """
     spark = df.sparkSession
-    for attempt in range(100):
+    for attempt in count():
         marker = f"\u0001empty{attempt}\u0001"
         seen = Observation(f"marker_clash_{attempt}")
         (df.observe(seen, F.count_if(_clash(df, marker)).alias("clashes"))
@@ -60,7 +62,6 @@ def write_csv(df: DataFrame, target: str) -> None:
         if not seen.get["clashes"]:
             storage.write_text(spark, f"{target.rstrip('/')}/{MARKER_FILE}", marker)
             return
-    raise ValueError("no free marker for empty strings")
 
 
 def read_csv(spark: SparkSession, target: str, schema: StructType) -> DataFrame:

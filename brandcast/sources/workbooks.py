@@ -23,6 +23,7 @@ import re
 import zipfile
 import xml.etree.ElementTree as ET
 from collections.abc import Iterator
+from decimal import Decimal
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -62,14 +63,15 @@ def _is_date_code(code: str) -> bool:
 
 
 def _text_of(node) -> str:
-    return "".join(t.text or "" for t in node.iter(f"{{{NS['m']}}}t"))
+    """The text of a string item: plain, or in formatted runs. Phonetic hints
+    (``rPh``) are no part of it."""
+    return "".join(t.text or "" for t in node.findall("m:t", NS) + node.findall("m:r/m:t", NS))
 
 
 def _number_text(raw: str) -> str:
-    value = float(raw)
-    if value.is_integer() and abs(value) < 1e15:
-        return str(int(value))
-    return repr(value)
+    """A number with every stored digit; whole ones without a fraction."""
+    value = Decimal(raw)
+    return str(int(value)) if value == value.to_integral_value() else f"{value.normalize():f}"
 
 
 def _serial_date(raw: str, date1904: bool) -> str:
@@ -120,12 +122,16 @@ def decode_workbook(content: bytes, all_sheets: bool = False) -> Iterator[tuple]
     for index, (name, path) in enumerate(sheets if all_sheets else sheets[:1]):
         data = ET.fromstring(zf.read(path)).find("m:sheetData", NS)
         headers: dict[int, str] = {}
+        row_num, first = 0, None
         for row in (data.findall("m:row", NS) if data is not None else []):
-            row_num = int(row.get("r"))
+            # Without a reference, a row or cell follows the one before it.
+            row_num = int(row.get("r") or row_num + 1)
+            first = first or row_num
             values: dict[int, str] = {}
-            for position, cell in enumerate(row.findall("m:c", NS)):
+            column = -1
+            for cell in row.findall("m:c", NS):
                 ref = cell.get("r")
-                column = _column_index(CELL_REF.match(ref).group(1)) if ref else position
+                column = _column_index(CELL_REF.match(ref).group(1)) if ref else column + 1
                 kind = cell.get("t", "n")
                 v = cell.find("m:v", NS)
                 raw = v.text if v is not None else None
@@ -146,7 +152,7 @@ def decode_workbook(content: bytes, all_sheets: bool = False) -> Iterator[tuple]
                     text = None
                 if text is not None:
                     values[column] = text
-            if row_num == 1:
+            if row_num == first:
                 headers = values
                 continue
             yield name, index, row_num, {headers[c]: t for c, t in values.items() if c in headers}

@@ -26,9 +26,6 @@ QUARANTINE_SCHEMA = ("source_file string, row_num bigint, brand_id string, brand
 
 
 BUCKETS = 64
-# Up to this many new workbooks per micro-batch, their paths are pushed into
-# the sheet-row scan as a literal IN filter; larger batches rely on the join.
-MAX_PUSHED_PATHS = 10_000
 
 
 def _bucket():
@@ -38,19 +35,15 @@ def _bucket():
 def merge_batch(files: DataFrame, batch_id: int, root: str, folder: str) -> None:
     """Quarantine the batch's invalid rows and append its new distinct rows.
 
-    Only the rows of the batch's workbooks are read: their paths are pushed
-    into the scan. Table folders are split by a hash of the whole row, so the
+    The scan is limited to the span of the batch's workbook paths, so Parquet
+    statistics skip the row groups of most others. Table folders are split by a hash of the whole row, so the
     check against rows already held reads only the buckets this batch's rows
     fall in.
     """
     spark = files.sparkSession
     rows = tables.sheet_rows(spark, folder)
-    paths = [r.path for r in sales.file_discovery(files).select("path")
-             .limit(MAX_PUSHED_PATHS + 1).collect()]
-    if len(paths) <= MAX_PUSHED_PATHS:
-        # Row groups written per workbook carry one source_file, so Parquet
-        # statistics skip every row group of other workbooks.
-        rows = rows.where(F.col("source_file").isin(paths))
+    span = sales.file_discovery(files).agg(F.min("path").alias("low"), F.max("path").alias("high")).first()
+    rows = rows.where(F.col("source_file").between(span.low, span.high))
     read_rows = sales.first_sheet_rows(files, rows).cache()
     snapshots.write_batch_log(sales.quarantine(read_rows), f"{root}/quarantine", batch_id)
     candidates = sales.sales_table(read_rows).withColumn("_bucket", _bucket()).cache()

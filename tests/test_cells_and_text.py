@@ -105,3 +105,14 @@ def test_first_page_requests_with_and_without_limit(spark):
     paged = {r.show_id: r.url for r in requests.first_page_requests(shows, limit=50).collect()}
     assert plain["abc"] == f"{requests.DEFAULT_BASE_URL}/shows/abc/episodes?market=BR"
     assert paged["abc"] == f"{requests.DEFAULT_BASE_URL}/shows/abc/episodes?market=BR&limit=50"
+
+
+def test_cells_that_end_in_a_line_break_are_invalid(spark):
+    from pyspark.sql import functions as F
+
+    from brandcast.functions import cells
+    breaks = ["\n", "\r\n", "\u0085"]
+    rows = [("12" + b, "2020-01-01" + b) for b in breaks] + [("12.0", "2020-01-01")]
+    got = spark.createDataFrame(rows, "n string, d string").select(
+        cells.integer_invalid(F.col("n")), cells.date_invalid(F.col("d"))).collect()
+    assert [tuple(r) for r in got] == [(True, True)] * 3 + [(False, False)]

@@ -162,3 +162,17 @@ def test_history_chunks_do_not_change_versions(spark, sf001):
     for seconds in (60, 86400 * 3650):
         assert sorted(map(tuple, ep.episode_change_history(responses_df, seconds).collect())) \
             == hourly
+
+
+def test_bodies_must_be_one_json_object(spark):
+    from brandcast.functions.responses import EPISODES
+    from brandcast.operators.responses import classify
+
+    item = '{"items":[{"id":"a","duration_ms":%s}]}'
+    bodies = {item % "5": "ok", item % "5" + " \n": "ok", item % "12345678901": "ok", item % "5.0": "malformed",
+              item % "5" + item % "5": "malformed", item % "5" + "<html></html>": "malformed",
+              "{} ] x": "malformed", '{}, 1] {"a": [': "malformed", "{}, {}": "malformed",
+              '{"a":1,"a":2,' + (item % "5")[1:]: "ok", "": "malformed", "[]": "malformed", "{}": "empty"}
+    log = spark.createDataFrame([(b, None) for b in bodies], "body string, transport_error string")
+    got = classify(EPISODES, log.selectExpr("*", "body AS sent")).select("sent", "status").collect()
+    assert {r.sent: r.status for r in got} == bodies
