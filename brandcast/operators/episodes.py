@@ -35,36 +35,58 @@ def episode_items(episode_responses: DataFrame) -> DataFrame:
 
 
 def latest_version(items: DataFrame, key: str, fields: list[str]) -> DataFrame:
-    """Per ``key``, the fields of the item with the greatest version order."""
-    winner = F.max(F.struct(*[F.col(c) for c in VERSION_ORDER],
-                            *[F.col(c) for c in fields])).alias("w")
+    """Per ``key``, the item with the greatest version order: that order and ``fields``."""
+    columns = VERSION_ORDER + fields
+    winner = F.max(F.struct(*columns)).alias("w")
     return (items.where(F.col(key).isNotNull()).groupBy(key).agg(winner)
-            .select(key, *[F.col(f"w.{c}").alias(c) for c in fields + ["requested_at"]]))
+            .select(key, *[F.col(f"w.{c}").alias(c) for c in columns]))
 
 
-def episodes_upsert(episode_responses: DataFrame) -> DataFrame:
-    """The current episode table: latest version of every episode."""
+def episode_versions(episode_responses: DataFrame) -> DataFrame:
+    """The latest version of every episode, with its order."""
     fields = [f for f in EPISODE_FIELDS if f != "id"] + ["show_id"]
-    latest = latest_version(episode_items(episode_responses), "id", fields)
-    return latest.select(
+    return latest_version(episode_items(episode_responses), "id", fields)
+
+
+def episode_columns(versions: DataFrame) -> DataFrame:
+    """The episode table's columns of episode versions."""
+    return versions.select(
         "id", "name", "description",
         cells.parse_date(F.col("release_date")).alias("release_date"),
         "duration_ms", "language", "explicit", "type", "show_id",
         F.col("requested_at").alias("fetched_at"))
 
 
+def episodes_upsert(episode_responses: DataFrame) -> DataFrame:
+    """The current episode table: latest version of every episode."""
+    return episode_columns(episode_versions(episode_responses))
+
+
+def show_items(search_responses: DataFrame) -> DataFrame:
+    """Items of every ok search response with their order and search term."""
+    return flatten_items(SEARCH, classify(SEARCH, search_responses),
+                         keep=("request_id", "attempt", "requested_at", "term_id"))
+
+
+def show_versions(items: DataFrame) -> DataFrame:
+    """The latest version of every show, with its order."""
+    return latest_version(items, "id", ["name", "description", "total_episodes"])
+
+
+def show_columns(versions: DataFrame, terms: DataFrame) -> DataFrame:
+    """The show table's columns of show versions; ``terms`` has id and term_id."""
+    found_by = terms.groupBy("id").agg(F.count_distinct("term_id").alias("found_by"))
+    return (versions.join(found_by, "id", "left")
+            .select("id", "name", "description", "total_episodes",
+                    F.coalesce("found_by", F.lit(0)).alias("found_by"),
+                    F.col("requested_at").alias("fetched_at")))
+
+
 def shows_upsert(search_responses: DataFrame) -> DataFrame:
     """The current show table: latest version of every show, and how many
     search terms found it."""
-    classified = classify(SEARCH, search_responses)
-    items = flatten_items(SEARCH, classified,
-                          keep=("request_id", "attempt", "requested_at", "term_id"))
-    latest = latest_version(items, "id", ["name", "description", "total_episodes"])
-    found_by = (items.where(F.col("id").isNotNull()).groupBy("id")
-                .agg(F.count_distinct("term_id").alias("found_by")))
-    return (latest.join(found_by, "id")
-            .select("id", "name", "description", "total_episodes", "found_by",
-                    F.col("requested_at").alias("fetched_at")))
+    items = show_items(search_responses)
+    return show_columns(show_versions(items), items.where(F.col("id").isNotNull()))
 
 
 def episode_change_history(episode_responses: DataFrame,

@@ -64,21 +64,27 @@ def point_table(spark: SparkSession, database: str, table: str, location: str) -
         spark.sql(f"CREATE TABLE {name} USING parquet LOCATION {sql_string(location)}")
 
 
-def replace_table(df: DataFrame, database: str, table: str, root: str | None = None,
+def write_version(df: DataFrame, database: str, table: str, root: str | None = None,
                   counts: dict | None = None) -> str:
-    """Write ``df`` as a new version and switch the table to it; returns the folder.
+    """Write ``df`` as a new version without switching the table; returns the folder.
 
     The number of rows written is observed during the write itself (no second
     pass) and stored in ``counts[table]`` when a dict is given.
     """
-    spark = df.sparkSession
-    location = _new_version(table_root(spark, database, table, root))
+    location = _new_version(table_root(df.sparkSession, database, table, root))
     observed = Observation(f"load_{table}")
     df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists") \
         .parquet(location)
     if counts is not None:
         counts[table] = observed.get["rows"]
-    point_table(spark, database, table, location)
+    return location
+
+
+def replace_table(df: DataFrame, database: str, table: str, root: str | None = None,
+                  counts: dict | None = None) -> str:
+    """Write ``df`` as a new version and switch the table to it; returns the folder."""
+    location = write_version(df, database, table, root, counts)
+    point_table(df.sparkSession, database, table, location)
     return location
 
 

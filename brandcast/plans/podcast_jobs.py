@@ -15,8 +15,9 @@ from brandcast.functions import cells
 from brandcast.functions.responses import EPISODES, SEARCH
 from brandcast.operators import episodes as ep
 from brandcast.operators import mentions, reports, requests, responses
-from brandcast.plans import sales_jobs
+from brandcast.plans import merge, sales_jobs
 from brandcast.sources import tables
+from brandcast.streaming import snapshots
 
 
 def episode_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,11 +105,17 @@ def short_episode_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def episodes_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    return episode_table(spark, folder)
+    """Merge the folder's responses into its stored episode table."""
+    store = f"merged_{snapshots.folder_tag(folder)}"
+    merge.merge_episodes(tables.episode_responses(spark, folder), store)
+    return merge.merged_episodes(spark, store)
 
 
 def shows_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    return show_table(spark, folder)
+    """Merge the folder's responses into its stored show table."""
+    store = f"merged_{snapshots.folder_tag(folder)}"
+    merge.merge_shows(tables.search_responses(spark, folder), store)
+    return merge.merged_shows(spark, store)
 
 
 def episode_change_history(spark: SparkSession, folder: str) -> DataFrame:

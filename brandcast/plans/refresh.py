@@ -97,6 +97,22 @@ def publish_sales_views(spark: SparkSession, database: str = SALES_DATABASE,
         catalog.publish_view(spark, database, view, sql.format(table=_qualified(database, table)))
 
 
+def _restore_sales(spark: SparkSession, database: str, table: str, root: str | None) -> None:
+    """In a session that does not know the table yet, bring back its newest
+    version and the views, so that a rejected run leaves them readable."""
+    if catalog.attach_latest(spark, database, table, root):
+        publish_sales_views(spark, database, table)
+
+
+def _publish_mentions(spark: SparkSession, database: str, table: str) -> None:
+    catalog.publish_view(spark, database, MENTION_VIEW, mention_view_sql(_qualified(database, table)))
+
+
+def _restore_episodes(spark: SparkSession, database: str, table: str, root: str | None) -> None:
+    if catalog.attach_latest(spark, database, table, root):
+        _publish_mentions(spark, database, table)
+
+
 def _materialised_counts(checks: DataFrame) -> DataFrame:
     """Collect a small check table once so the decision and the report agree."""
     rows = checks.collect()
@@ -114,6 +130,7 @@ def refresh_sales(spark: SparkSession, folder: str, database: str = SALES_DATABA
                   table: str = SALES_TABLE, root: str | None = None,
                   raise_on_violation: bool = True) -> RefreshResult:
     """Strict hourly refresh: load only when no contract check fails."""
+    _restore_sales(spark, database, table, root)
     files = tables.sheet_files(spark, folder)
     if sales.file_discovery(files).isEmpty():
         raise NoWorkbooks(f"no workbook discovered under {folder}")
@@ -135,9 +152,10 @@ def refresh_sales_quarantine(spark: SparkSession, folder: str,
     """Load every valid distinct row, quarantine the rest, publish the views.
 
     Undecodable workbooks are reported as quarantine rows with reason
-    ``(file)``. The quarantine is written before the table switch, so a run
-    that fails while loading leaves the previous table in place.
+    ``(file)``. Both tables are written before either is switched, so a run
+    that fails while loading leaves the previous ones in place.
     """
+    _restore_sales(spark, database, table, root)
     files = tables.sheet_files(spark, folder)
     discovered = sales.file_discovery(files)
     if discovered.isEmpty():
@@ -149,8 +167,10 @@ def refresh_sales_quarantine(spark: SparkSession, folder: str,
         F.array(F.lit("(file)")).alias("reasons"))
     rejects = sales.quarantine(read_rows).unionByName(undecodable)
     counts: dict = {}
-    catalog.replace_table(rejects, database, f"{table}_quarantine", root, counts)
-    location = catalog.replace_table(sales.sales_table(read_rows), database, table, root, counts)
+    set_aside = catalog.write_version(rejects, database, f"{table}_quarantine", root, counts)
+    location = catalog.write_version(sales.sales_table(read_rows), database, table, root, counts)
+    catalog.point_table(spark, database, f"{table}_quarantine", set_aside)
+    catalog.point_table(spark, database, table, location)
     publish_sales_views(spark, database, table)
     return RefreshResult(None, loaded=True, location=location, rows_loaded=counts,
                          rejects=catalog.read_table(spark, database, f"{table}_quarantine"))
@@ -189,6 +209,7 @@ def refresh_shows(spark: SparkSession, folder: str, database: str = PODCAST_DATA
                   table: str = SHOWS_TABLE, root: str | None = None,
                   raise_on_violation: bool = True) -> RefreshResult:
     """Strict show refresh over the final attempt of every search request."""
+    catalog.attach_latest(spark, database, table, root)
     final = final_responses(tables.search_responses(spark, folder), ["request_id"], ["attempt"])
     classified = classify(SEARCH, final)
     items = flatten_items(SEARCH, classified)
@@ -206,6 +227,7 @@ def refresh_episodes(spark: SparkSession, folder: str, database: str = PODCAST_D
                      table: str = EPISODES_TABLE, root: str | None = None,
                      raise_on_violation: bool = True) -> RefreshResult:
     """Strict episode refresh; publishes the mention view after a load."""
+    _restore_episodes(spark, database, table, root)
     final = final_responses(tables.episode_responses(spark, folder), ["request_id"], ["attempt"])
     classified = classify(EPISODES, final)
     items = flatten_items(EPISODES, classified)
@@ -217,8 +239,7 @@ def refresh_episodes(spark: SparkSession, folder: str, database: str = PODCAST_D
                                   checks)
         return RefreshResult(checks, loaded=False)
     location = catalog.replace_table(_typed_episode_items(items), database, table, root)
-    catalog.publish_view(spark, database, MENTION_VIEW,
-                         mention_view_sql(_qualified(database, table)))
+    _publish_mentions(spark, database, table)
     return RefreshResult(checks, loaded=True, location=location)
 
 
@@ -248,9 +269,17 @@ def lenient_episode_table(episode_responses: DataFrame) -> tuple[DataFrame, Data
 def refresh_episodes_lenient(spark: SparkSession, folder: str,
                              database: str = PODCAST_DATABASE, table: str = EPISODES_TABLE,
                              root: str | None = None) -> RefreshResult:
+    """Load what parsed. When no response has an episode, as in an outage, the
+    previous table stays and RefreshRejected carries the rejected responses."""
+    _restore_episodes(spark, database, table, root)
     episodes, rejects = lenient_episode_table(tables.episode_responses(spark, folder))
-    location = catalog.replace_table(episodes, database, table, root)
-    return RefreshResult(None, loaded=True, location=location, rejects=rejects)
+    counts: dict = {}
+    location = catalog.write_version(episodes, database, table, root, counts)
+    if not counts[table]:
+        raise RefreshRejected("no episode in any response; table left unchanged", rejects)
+    catalog.point_table(spark, database, table, location)
+    _publish_mentions(spark, database, table)
+    return RefreshResult(None, loaded=True, location=location, rows_loaded=counts, rejects=rejects)
 
 
 def stage_csv(df: DataFrame, target: str) -> DataFrame:

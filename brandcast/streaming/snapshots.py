@@ -21,10 +21,14 @@ from brandcast.sources import storage, tables
 SUCCESS = "_SUCCESS"
 
 
+def folder_tag(folder: str) -> str:
+    """A short name that stands for one input folder."""
+    return hashlib.sha1(folder.rstrip("/").encode("utf-8")).hexdigest()[:12]
+
+
 def stream_root(spark: SparkSession, job: str, folder: str) -> str:
     """Stable home of a job's progress and tables for one input folder."""
-    tag = hashlib.sha1(folder.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return shared_path(spark, "streams", "v3", job, tag)
+    return shared_path(spark, "streams", "v3", job, folder_tag(folder))
 
 
 def _batch_names(spark: SparkSession, root: str, prefix: str) -> list[tuple[int, str]]:
