@@ -24,3 +24,8 @@ def utc_hour(ts: Column) -> Column:
     """The instant truncated to its UTC hour."""
     return F.timestamp_micros(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_HOUR))
                               * F.lit(MICROS_PER_HOUR))
+
+
+def next_utc_hour(ts: Column) -> Column:
+    """The first full UTC hour at or after the instant."""
+    return F.timestamp_micros(F.ceil(F.unix_micros(ts) / F.lit(MICROS_PER_HOUR)) * F.lit(MICROS_PER_HOUR))

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from brandcast.functions.clock import next_utc_hour
+
 EPOCH_YEAR = 2017  # months of the trend line count from January of this year
 
 
@@ -248,3 +250,53 @@ def approx_distinct_sale_days_by_brand(sales: DataFrame) -> DataFrame:
     """Estimate of distinct sale days per brand, from sketches that start small."""
     return (sales.groupBy("brand")
             .agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.unix_date("sale_date"), 16)).alias("days")))
+
+
+def sales_report_revisions(valid_rows: DataFrame, files: DataFrame) -> DataFrame:
+    """What each month's total read after every hourly run that changed it.
+
+    ``valid_rows`` are typed sales with their ``source_file``; ``files`` has
+    path and modified_at. A sale counts from the first full hour after a
+    workbook that holds it arrived; later copies add nothing.
+    """
+    arrived = files.select(F.col("path").alias("source_file"), next_utc_hour(F.col("modified_at")).alias("run_at"))
+    sale = [c for c in valid_rows.columns if c != "source_file"]
+    added = (valid_rows.join(arrived, "source_file").groupBy(*sale).agg(F.min("run_at").alias("run_at"))
+             .groupBy(sale_year(), sale_month(), "run_at")
+             .agg(F.sum("quantity").cast("bigint").alias("added_units")))
+    so_far = Window.partitionBy("sale_year", "sale_month").orderBy("run_at")
+    return added.withColumn("units", F.sum("added_units").over(so_far))
+
+
+def mention_sales_lift(mentions: DataFrame, sales: DataFrame, days: int = 28) -> DataFrame:
+    """Units of a brand before and after each date on which episodes mention it,
+    beside those of all other brands.
+
+    ``mentions`` has id, brand and release_date. ``lift`` is how much more the
+    brand grew than the others. Windows of ``days`` days that reach outside the
+    table's sale dates give no row. Sales are summed by day first, so the
+    windows run over at most one row for each brand and day.
+    """
+    day = F.unix_date("date")
+    before, after = (lambda w: w.rangeBetween(-days, -1)), (lambda w: w.rangeBetween(0, days - 1))
+    dates = (mentions.where("release_date IS NOT NULL").groupBy("brand", F.col("release_date").alias("date"))
+             .agg(F.count_distinct("id").alias("episodes")))
+    daily = sales.groupBy("brand", F.col("sale_date").alias("date")).agg(F.sum("quantity").alias("units"))
+
+    def sums(points: DataFrame, keys: list[str], name: str) -> DataFrame:
+        window = Window.partitionBy(*keys).orderBy(day)
+        total = lambda frame: F.coalesce(F.sum("units").over(frame(window)), F.lit(0)).cast("bigint")
+        return points.withColumns({f"{name}_before": total(before), f"{name}_after": total(after)})
+
+    own = sums(daily.unionByName(dates, allowMissingColumns=True), ["brand"], "units").where("episodes IS NOT NULL")
+    every_day = (daily.groupBy("date").agg(F.sum("units").alias("units"))
+                 .unionByName(dates.select("date").distinct().withColumn("asked", F.lit(True)), allowMissingColumns=True))
+    everyone = sums(every_day, [], "all").where("asked").select("date", "all_before", "all_after")
+    span = sales.agg(F.min("sale_date").alias("first"), F.max("sale_date").alias("last"))
+    inside = (F.date_sub("date", days) >= F.col("first")) & (F.date_add("date", days - 1) <= F.col("last"))
+    both = own.join(everyone, "date").join(F.broadcast(span), inside).select(
+        "brand", F.col("date").alias("release_date"), "episodes", "units_before", "units_after",
+        (F.col("all_before") - F.col("units_before")).alias("others_before"),
+        (F.col("all_after") - F.col("units_after")).alias("others_after"))
+    four = [F.col(c) for c in ("units_before", "units_after", "others_before", "others_after")]
+    return both.withColumn("lift", F.when(F.least(*four) > 0, (four[1] / four[0]) / (four[3] / four[2])))

@@ -211,3 +211,10 @@ def episode_mentions_history(spark: SparkSession, folder: str) -> DataFrame:
     hits = mentions.match_patterns(history, active, keep=("id", "version", "valid_from",
                                                           "valid_to"))
     return hits.select("id", "version", "pattern_id", "brand", "valid_from", "valid_to")
+
+
+def mention_sales_lift(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether brands sell more after episodes mention them."""
+    active = mentions.active_patterns(tables.mention_patterns(spark, folder))
+    hits = mentions.match_patterns(episode_table(spark, folder), active, keep=("id", "release_date"))
+    return reports.mention_sales_lift(hits, sales_jobs.sales_table(spark, folder))

@@ -167,3 +167,9 @@ def brand_name_variants(spark: SparkSession, folder: str) -> DataFrame:
 
 def brand_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return identity.brand_identity_clusters(sales_table(spark, folder))
+
+
+def sales_report_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's total after every hourly run that changed it."""
+    valid = sales.valid_typed_rows(read_rows(spark, folder), keep=("source_file",))
+    return reports.sales_report_revisions(valid, file_discovery(spark, folder))

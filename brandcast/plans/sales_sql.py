@@ -312,3 +312,32 @@ SELECT source_file, reason, COUNT(*) AS rows, MIN(row_num) AS first_row, MAX(row
 FROM (SELECT source_file, row_num, unnest(reasons) AS reason FROM q)
 GROUP BY source_file, reason
 """
+
+SALES_REPORT_REVISIONS = SALES_TABLE_CTE + r"""
+, runs AS (SELECT path, date_trunc('hour', modified_at + INTERVAL 1 HOUR - INTERVAL 1 MICROSECOND) AS run_at FROM discovered),
+first_seen AS (SELECT v.brand_id, v.brand, v.line_id, v.line, v.sale_date, v.quantity, MIN(r.run_at) AS run_at
+               FROM valid v JOIN runs r ON v.source_file = r.path GROUP BY ALL),
+added AS (SELECT CAST(year(sale_date) AS BIGINT) AS sale_year, CAST(month(sale_date) AS BIGINT) AS sale_month, run_at,
+                 CAST(SUM(quantity) AS BIGINT) AS added_units FROM first_seen GROUP BY ALL)
+SELECT a.*, CAST((SELECT SUM(b.added_units) FROM added b WHERE b.sale_year = a.sale_year
+                  AND b.sale_month = a.sale_month AND b.run_at <= a.run_at) AS BIGINT) AS units
+FROM added a
+"""
+
+
+def mention_sales_lift(brand_mentions: str, episodes: str, days: int = 28) -> str:
+    """Units around each mention date; the arguments are the SQL of those jobs."""
+    total = lambda test, start, end: (
+        f"(SELECT CAST(COALESCE(SUM(quantity), 0) AS BIGINT) FROM sales s WHERE s.brand {test} d.brand "
+        f"AND s.sale_date BETWEEN d.release_date + {start} AND d.release_date + {end})")
+    return SALES_TABLE_CTE + f""",
+m AS (SELECT * FROM ({brand_mentions})), e AS (SELECT * FROM ({episodes})),
+d AS (SELECT m.brand, e.release_date, COUNT(DISTINCT m.id) AS episodes FROM m JOIN e ON m.id = e.id
+      WHERE e.release_date IS NOT NULL GROUP BY ALL),
+sums AS (SELECT d.*, {total('=', -days, -1)} AS units_before, {total('=', 0, days - 1)} AS units_after,
+                {total('<>', -days, -1)} AS others_before, {total('<>', 0, days - 1)} AS others_after
+         FROM d WHERE d.release_date - {days} >= (SELECT MIN(sale_date) FROM sales)
+           AND d.release_date + {days - 1} <= (SELECT MAX(sale_date) FROM sales))
+SELECT *, CASE WHEN LEAST(units_before, units_after, others_before, others_after) > 0
+               THEN (units_after / units_before) / (others_after / others_before) END AS lift FROM sums
+"""

@@ -43,26 +43,6 @@ def version_name(batch_id: int) -> str:
     return f"v={batch_id:012d}"
 
 
-def latest_before(spark: SparkSession, root: str, batch_id: int | None = None) -> str | None:
-    """Path of the newest complete version older than ``batch_id`` (any when None)."""
-    versions = [(n, name) for n, name in _batch_names(spark, root, "v=")
-                if batch_id is None or n < batch_id]
-    return f"{root}/{versions[-1][1]}" if versions else None
-
-
-def read_latest(spark: SparkSession, root: str, schema: str,
-                batch_id: int | None = None) -> DataFrame:
-    """The newest complete version older than ``batch_id``, or an empty table."""
-    path = latest_before(spark, root, batch_id)
-    if path is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
-
-
-def write_version(df: DataFrame, root: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{root}/{version_name(batch_id)}")
-
-
 def write_batch_log(df: DataFrame, root: str, batch_id: int) -> None:
     """One folder per micro-batch of an append-only log; replays overwrite it."""
     df.write.mode("overwrite").parquet(f"{root}/batch={batch_id:012d}")
