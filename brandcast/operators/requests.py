@@ -59,9 +59,19 @@ def show_totals(search_responses: DataFrame) -> DataFrame:
 
 def episode_request_urls(search_responses: DataFrame, base_url: str = DEFAULT_BASE_URL,
                          market: str = DEFAULT_MARKET, page_size: int = PAGE_SIZE) -> DataFrame:
-    """One URL per page of ``page_size`` episodes below each show's total."""
+    """One URL per page of every show found by the searches."""
+    return episode_page_urls(show_totals(search_responses), base_url, market, page_size)
+
+
+def episode_page_urls(shows: DataFrame, base_url: str = DEFAULT_BASE_URL,
+                      market: str = DEFAULT_MARKET, page_size: int = PAGE_SIZE) -> DataFrame:
+    """One URL per page of ``page_size`` episodes below each show's total.
+
+    ``shows`` has ``show_id`` and ``total_episodes``; without a positive total,
+    only the first page is requested.
+    """
     last_offset = F.greatest(F.coalesce(F.col("total_episodes"), F.lit(0)) - 1, F.lit(0))
-    pages = show_totals(search_responses).select(
+    pages = shows.select(
         "show_id", F.explode(F.sequence(F.lit(0).cast("bigint"), last_offset.cast("bigint"),
                                         F.lit(page_size).cast("bigint"))).alias("page_offset"))
     url = F.concat(F.lit(f"{base_url}/shows/"), F.col("show_id"),

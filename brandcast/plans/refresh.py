@@ -104,13 +104,13 @@ def _restore_sales(spark: SparkSession, database: str, table: str, root: str | N
         publish_sales_views(spark, database, table)
 
 
-def _publish_mentions(spark: SparkSession, database: str, table: str) -> None:
+def publish_mentions(spark: SparkSession, database: str, table: str) -> None:
     catalog.publish_view(spark, database, MENTION_VIEW, mention_view_sql(_qualified(database, table)))
 
 
-def _restore_episodes(spark: SparkSession, database: str, table: str, root: str | None) -> None:
+def restore_episodes(spark: SparkSession, database: str, table: str, root: str | None) -> None:
     if catalog.attach_latest(spark, database, table, root):
-        _publish_mentions(spark, database, table)
+        publish_mentions(spark, database, table)
 
 
 def _materialised_counts(checks: DataFrame) -> DataFrame:
@@ -227,7 +227,7 @@ def refresh_episodes(spark: SparkSession, folder: str, database: str = PODCAST_D
                      table: str = EPISODES_TABLE, root: str | None = None,
                      raise_on_violation: bool = True) -> RefreshResult:
     """Strict episode refresh; publishes the mention view after a load."""
-    _restore_episodes(spark, database, table, root)
+    restore_episodes(spark, database, table, root)
     final = final_responses(tables.episode_responses(spark, folder), ["request_id"], ["attempt"])
     classified = classify(EPISODES, final)
     items = flatten_items(EPISODES, classified)
@@ -239,7 +239,7 @@ def refresh_episodes(spark: SparkSession, folder: str, database: str = PODCAST_D
                                   checks)
         return RefreshResult(checks, loaded=False)
     location = catalog.replace_table(_typed_episode_items(items), database, table, root)
-    _publish_mentions(spark, database, table)
+    publish_mentions(spark, database, table)
     return RefreshResult(checks, loaded=True, location=location)
 
 
@@ -271,14 +271,14 @@ def refresh_episodes_lenient(spark: SparkSession, folder: str,
                              root: str | None = None) -> RefreshResult:
     """Load what parsed. When no response has an episode, as in an outage, the
     previous table stays and RefreshRejected carries the rejected responses."""
-    _restore_episodes(spark, database, table, root)
+    restore_episodes(spark, database, table, root)
     episodes, rejects = lenient_episode_table(tables.episode_responses(spark, folder))
     counts: dict = {}
     location = catalog.write_version(episodes, database, table, root, counts)
     if not counts[table]:
         raise RefreshRejected("no episode in any response; table left unchanged", rejects)
     catalog.point_table(spark, database, table, location)
-    _publish_mentions(spark, database, table)
+    publish_mentions(spark, database, table)
     return RefreshResult(None, loaded=True, location=location, rows_loaded=counts, rejects=rejects)
 
 

@@ -3,9 +3,9 @@
 A request table ``(request_id, url)`` is spread over tasks; each task sends
 its requests with the given headers and timeout and returns one row per
 request: the HTTP status and body, or the transport error. Responses are
-appended to a response log; requests already in the log are never sent
-again, so a rerun (or a retried job) does not repeat a saved request. The
-number of partitions bounds how many requests are in flight at once.
+appended to a response log; requests already answered there are never sent
+again, so a rerun (or a retried job) does not repeat them. The number of
+partitions bounds how many requests are in flight at once.
 
 The transport is a plain function ``(url, headers, timeout) -> (status, body)``
 that raises on transport failure, so tests and other protocols can inject
@@ -19,10 +19,12 @@ import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from brandcast.session import ship_package
 from brandcast.streaming import snapshots
@@ -32,7 +34,12 @@ Transport = Callable[[str, dict, float], tuple[int, str]]
 RESPONSE_SCHEMA = ("request_id string, attempt bigint, requested_at timestamp, "
                    "http_status bigint, body string, transport_error string, url string")
 
+ANSWER_TYPES = {"requested_at": pa.timestamp("us", tz="UTC"), "http_status": pa.int64(),
+                "body": pa.string(), "transport_error": pa.string()}
+
 DEFAULT_TIMEOUT = 5.0
+#: Requests that one task has under way at the same time.
+REQUESTS_AT_ONCE = 8
 
 
 def json_headers(token: str | None) -> dict[str, str]:
@@ -54,33 +61,41 @@ def http_get(url: str, headers: dict, timeout: float) -> tuple[int, str]:
 
 
 def _send_all(transport: Transport, headers: dict, timeout: float):
+    """Add to each request the time it was sent and its answer or transport error.
+
+    A few requests are under way at once, and their answers are handed on
+    before the next ones are sent, so that few bodies are held in memory.
+    """
+    def answer(url: str) -> tuple:
+        sent_at = dt.datetime.now(dt.timezone.utc)
+        try:
+            return (sent_at, *transport(url, headers, timeout), None)
+        except Exception as exc:
+            return sent_at, None, None, f"{type(exc).__name__}: {exc}"
+
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column("request_id").to_pylist()
-            urls = batch.column("url").to_pylist()
-            out = {"request_id": [], "attempt": [], "requested_at": [], "http_status": [],
-                   "body": [], "transport_error": [], "url": []}
-            for request_id, url in zip(ids, urls):
-                sent_at = dt.datetime.now(dt.timezone.utc)
-                status, body, error = None, None, None
-                try:
-                    status, body = transport(url, headers, timeout)
-                except Exception as exc:
-                    error = f"{type(exc).__name__}: {exc}"
-                out["request_id"].append(request_id)
-                out["attempt"].append(1)
-                out["requested_at"].append(sent_at)
-                out["http_status"].append(status)
-                out["body"].append(body)
-                out["transport_error"].append(error)
-                out["url"].append(url)
-            yield pa.RecordBatch.from_pydict(out, schema=pa.schema([
-                ("request_id", pa.string()), ("attempt", pa.int64()),
-                ("requested_at", pa.timestamp("us", tz="UTC")), ("http_status", pa.int64()),
-                ("body", pa.string()), ("transport_error", pa.string()), ("url", pa.string())]))
+        with ThreadPoolExecutor(REQUESTS_AT_ONCE) as pool:
+            for batch in batches:
+                for at in range(0, batch.num_rows, REQUESTS_AT_ONCE):
+                    part = batch.slice(at, REQUESTS_AT_ONCE)
+                    answers = zip(*pool.map(answer, part.column("url").to_pylist()))
+                    yield pa.RecordBatch.from_arrays(
+                        [*part.columns, *[pa.array(x, t) for x, t in zip(answers, ANSWER_TYPES.values())]],
+                        [*part.schema.names, *ANSWER_TYPES])
     return send
 
 
+def send_requests(requests: DataFrame, headers: dict, timeout: float = DEFAULT_TIMEOUT,
+                  transport: Transport | None = None) -> DataFrame:
+    """``requests`` (with a ``url``) and what came back: requested_at,
+    http_status, body, transport_error. Nothing is sent before the result is
+    read, and everything is sent again when it is read again: write it first."""
+    ship_package(requests.sparkSession)
+    schema = StructType(requests.schema.fields + StructType.fromDDL(
+        "requested_at timestamp, http_status bigint, body string, transport_error string").fields)
+    return requests.mapInArrow(_send_all(transport or http_get, dict(headers), timeout), schema)
+
+
 def saved_responses(spark: SparkSession, log: str) -> DataFrame:
     return snapshots.read_log(spark, log, RESPONSE_SCHEMA)
 
@@ -88,23 +103,23 @@ def saved_responses(spark: SparkSession, log: str) -> DataFrame:
 def fetch(requests: DataFrame, log: str, headers: dict | None = None,
           timeout: float = DEFAULT_TIMEOUT, transport: Transport | None = None,
           partitions: int | None = None) -> DataFrame:
-    """Send every request of ``requests`` not yet in ``log``; return the whole log.
+    """Send every request of ``requests`` not yet answered in ``log``; return the whole log.
 
-    ``requests`` has ``request_id`` and ``url``. Responses of this run are
-    written as one new folder of the log before they are read back, so each
-    GET happens once per run and its result is stored once.
+    ``requests`` has ``request_id`` and ``url``. A request that only met
+    transport errors so far is sent again, with the next attempt number.
+    Responses of this run are written as one new folder of the log before they
+    are read back, so each GET happens once per run and its result is stored once.
     """
     spark = requests.sparkSession
-    ship_package(spark)
-    held = saved_responses(spark, log).select("request_id")
+    held = saved_responses(spark, log).groupBy("request_id").agg(
+        F.max("attempt").alias("tried"), F.count("http_status").alias("answers"))
     todo = (requests.select("request_id", "url").dropDuplicates(["request_id"])
-            .join(held, "request_id", "left_anti"))
+            .join(held, "request_id", "left").where("coalesce(answers, 0) = 0")
+            .select("request_id", (F.coalesce("tried", F.lit(0)) + 1).cast("long").alias("attempt"), "url"))
     if partitions:
         todo = todo.repartition(partitions, "request_id")
-    sent = todo.mapInArrow(_send_all(transport or http_get, dict(headers or {}), timeout),
-                           RESPONSE_SCHEMA)
     run_id = int(time.time() * 1000)
-    snapshots.write_batch_log(sent, log, run_id)
+    snapshots.write_batch_log(send_requests(todo, headers or {}, timeout, transport), log, run_id)
     return saved_responses(spark, log)
 
 

@@ -75,10 +75,13 @@ def test_fetch_saves_each_request_once(spark, tmp_path):
 
     more = requests.unionByName(spark.createDataFrame([("r9", "https://api.test/x?i=9")],
                                                       "request_id string, url string"))
-    second = fetch.fetch(more, log, {}, transport=lambda u, h, t: (200, "{}") if u.endswith("=9")
+    # Only the new request and the one that met a transport error are sent.
+    second = fetch.fetch(more, log, {}, transport=lambda u, h, t: (200, "{}") if u[-2:] in ("=9", "=3")
                          else never(u, h, t))
-    assert second.count() == 7
+    assert second.count() == 8
     assert second.where(F.col("transport_error").isNotNull()).count() == 1
+    again = {(r.request_id, r.attempt): r.body for r in second.collect()}
+    assert again["r3", 1] is None and again["r3", 2] == again["r9", 1] == "{}"
 
 
 def test_view_sql_keeps_regex_escapes(spark, tmp_path):
