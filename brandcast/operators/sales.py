@@ -60,6 +60,17 @@ def file_discovery(files: DataFrame, folder: str = DROP_FOLDER,
                     "size_bytes", "modified_at", "sheet_count"))
 
 
+def current_workbooks(versions: DataFrame) -> DataFrame:
+    """(path, version_id) of the workbooks in the drop folder now.
+
+    ``versions`` has a row (path, changed_at, version_id, deleted) for each
+    upload or deletion, in any order; the latest one of each path counts.
+    """
+    latest = F.max(F.struct("changed_at", "version_id", "deleted")).alias("v")
+    return (versions.where(discovery_rule(F.col("path"))).groupBy("path").agg(latest)
+            .where("NOT v.deleted").select("path", "v.version_id"))
+
+
 def first_sheet_rows(files: DataFrame, rows: DataFrame, folder: str = DROP_FOLDER,
                      suffix: str = WORKBOOK_SUFFIX) -> DataFrame:
     """Rows of the first sheet of every discovered workbook, cells as read.

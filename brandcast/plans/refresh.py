@@ -5,6 +5,7 @@
   publish the four report views.
 * ``refresh_sales_quarantine``: load every valid distinct row, set the rest
   aside with their reasons, replace the table and publish the views.
+* ``refresh_drop_folder``: the same from raw workbooks, uploaded and deleted.
 * ``refresh_shows`` / ``refresh_episodes``: check the final response of every
   request strictly and replace the table only if all pass; the episode
   refresh also publishes the mention view.
@@ -16,6 +17,7 @@ counts on the driver, never data rows.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +28,7 @@ from brandcast.functions.responses import EPISODES, SEARCH, Endpoint
 from brandcast.operators import mentions, sales
 from brandcast.operators.responses import classify, final_by, flatten_items
 from brandcast.plans import catalog
-from brandcast.sources import csv_stage, tables
+from brandcast.sources import csv_stage, tables, workbooks
 from brandcast.session import shared_path
 
 SALES_DATABASE = "sales"
@@ -161,11 +163,23 @@ def refresh_sales_quarantine(spark: SparkSession, folder: str,
     if discovered.isEmpty():
         raise NoWorkbooks(f"no workbook discovered under {folder}")
     read_rows = sales.first_sheet_rows(files, tables.sheet_rows(spark, folder))
-    undecodable = discovered.where(F.col("sheet_count").isNull()).select(
-        F.col("path").alias("source_file"), F.lit(None).cast("bigint").alias("row_num"),
+    undecodable = discovered.where(F.col("sheet_count").isNull()).select(F.col("path").alias("source_file"))
+    return load_valid_sales(read_rows, undecodable, database, table, root)
+
+
+def undecodable_rejects(files: DataFrame) -> DataFrame:
+    """Quarantine rows for workbooks (source_file) that could not be decoded."""
+    return files.select(
+        "source_file", F.lit(None).cast("bigint").alias("row_num"),
         *[F.lit(None).cast("string").alias(c) for c in sales.SALES_COLUMNS],
         F.array(F.lit("(file)")).alias("reasons"))
-    rejects = sales.quarantine(read_rows).unionByName(undecodable)
+
+
+def load_valid_sales(read_rows: DataFrame, undecodable: DataFrame, database: str, table: str,
+                     root: str | None) -> RefreshResult:
+    """Write the quarantine and the sales table, switch to both, publish the views."""
+    spark = read_rows.sparkSession
+    rejects = sales.quarantine(read_rows).unionByName(undecodable_rejects(undecodable))
     counts: dict = {}
     set_aside = catalog.write_version(rejects, database, f"{table}_quarantine", root, counts)
     location = catalog.write_version(sales.sales_table(read_rows), database, table, root, counts)
@@ -176,6 +190,26 @@ def refresh_sales_quarantine(spark: SparkSession, folder: str,
                          rejects=catalog.read_table(spark, database, f"{table}_quarantine"))
 
 
+def refresh_drop_folder(versions: DataFrame, database: str = SALES_DATABASE, table: str = SALES_TABLE,
+                        root: str | None = None) -> RefreshResult:
+    """Load the sales table from the raw workbooks of a drop folder.
+
+    ``versions`` has a row (version_id, path, changed_at, content) for each
+    upload, and one without content for each deletion. The latest version of
+    each path counts. Workbooks are decoded once, into a staged table.
+    """
+    spark = versions.sparkSession
+    _restore_sales(spark, database, table, root)
+    current = sales.current_workbooks(versions.withColumn("deleted", F.col("content").isNull()))
+    if current.isEmpty():
+        raise NoWorkbooks("no workbook discovered in the drop folder")
+    staged = shared_path(spark, "stage", "workbooks", uuid.uuid4().hex)
+    contents = versions.join(current, ["path", "version_id"], "left_semi")
+    workbooks.decode_contents(contents).write.parquet(staged)
+    rows = spark.read.parquet(staged)
+    return load_valid_sales(rows.where("error IS NULL"), rows.where("error IS NOT NULL"), database, table, root)
+
+
 def final_responses(responses: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     """The last response per ``keys`` by ``order``; repeated log rows collapse."""
     return final_by(responses, keys, order)

@@ -28,6 +28,12 @@ def sales_refresh_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(result.location)
 
 
+def workbook_folder_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The sales table as loaded from the raw workbooks of the drop folder."""
+    result = refresh.refresh_drop_folder(tables.workbook_versions(spark, folder), "drop_folder")
+    return spark.read.parquet(result.location)
+
+
 def shows_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.refresh_shows(spark, folder, raise_on_violation=False).checks
 

@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHEET_FILES = "sheet_files"
 SHEET_ROWS = "sheet_rows"
+WORKBOOK_VERSIONS = "workbook_versions"
 SEARCH_TERMS = "search_terms"
 SEARCH_RESPONSES = "search_responses"
 EPISODE_RESPONSES = "episode_responses"
 MENTION_PATTERNS = "mention_patterns"
 
-ALL_TABLES = (SHEET_FILES, SHEET_ROWS, SEARCH_TERMS, SEARCH_RESPONSES,
+ALL_TABLES = (SHEET_FILES, SHEET_ROWS, WORKBOOK_VERSIONS, SEARCH_TERMS, SEARCH_RESPONSES,
               EPISODE_RESPONSES, MENTION_PATTERNS)
 
 
@@ -36,6 +37,10 @@ def sheet_rows(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, SHEET_ROWS)
 
 
+def workbook_versions(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, WORKBOOK_VERSIONS)
+
+
 def search_terms(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, SEARCH_TERMS)
 

@@ -28,6 +28,7 @@ from decimal import Decimal
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from brandcast.session import ship_package
 
@@ -46,10 +47,6 @@ BUILTIN_DATE_FORMATS = set(range(14, 23)) | {45, 46, 47}
 CELL_REF = re.compile(r"([A-Z]+)([0-9]+)")
 
 
-class WorkbookError(ValueError):
-    """A workbook could not be decoded."""
-
-
 def _column_index(letters: str) -> int:
     index = 0
     for ch in letters:
@@ -75,8 +72,11 @@ def _number_text(raw: str) -> str:
 
 
 def _serial_date(raw: str, date1904: bool) -> str:
-    base = dt.date(1904, 1, 1) if date1904 else dt.date(1899, 12, 30)
-    return (base + dt.timedelta(days=int(float(raw)))).isoformat()
+    days = int(float(raw))
+    if date1904:
+        return (dt.date(1904, 1, 1) + dt.timedelta(days)).isoformat()
+    # The 1900 system counts a 29 February 1900 that never was.
+    return (dt.date(1899, 12, 30 + (days < 60)) + dt.timedelta(days)).isoformat()
 
 
 def _sheet_paths(zf: zipfile.ZipFile) -> tuple[list[tuple[str, str]], bool]:
@@ -141,8 +141,10 @@ def decode_workbook(content: bytes, all_sheets: bool = False) -> Iterator[tuple]
                     node = cell.find("m:is", NS)
                     text = _text_of(node) if node is not None else None
                 elif kind == "b" and raw is not None:
-                    text = "TRUE" if raw == "1" else "FALSE"
-                elif kind in ("str", "e"):
+                    text = "True" if raw == "1" else "False"
+                elif kind == "e":
+                    text = None
+                elif kind == "str":
                     text = raw
                 elif raw is not None:
                     style = int(cell.get("s", "0"))
@@ -158,32 +160,36 @@ def decode_workbook(content: bytes, all_sheets: bool = False) -> Iterator[tuple]
             yield name, index, row_num, {headers[c]: t for c, t in values.items() if c in headers}
 
 
-def _decoder(root: str, headers: dict[str, str], all_sheets: bool):
-    columns = list(headers.values())
-    schema = pa.schema([("source_file", pa.string()), ("sheet", pa.string()),
-                        ("sheet_index", pa.int64()), ("row_num", pa.int64())]
-                       + [(c, pa.string()) for c in columns])
-    prefix = root.rstrip("/") + "/"
+def decode_contents(files: DataFrame, headers: dict[str, str] | None = None,
+                    all_sheets: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Sheet rows of workbooks given as rows (path, content, and ``keep``).
 
-    def decode(batches):
+    A workbook that cannot be decoded gives one row with only ``source_file``,
+    ``keep`` and ``error``, which is NULL in all other rows. Each workbook must
+    fit in one task.
+    """
+    ship_package(files.sparkSession)
+    headers = headers or SALES_HEADERS
+    files = files.select(F.col("path").alias("source_file"), *keep, "content")
+    cells = StructType.fromDDL(", ".join(["sheet string", "sheet_index bigint", "row_num bigint",
+                                          *[f"{c} string" for c in headers.values()], "error string"]))
+    types = [pa.string(), pa.int64(), pa.int64(), *[pa.string()] * (len(headers) + 1)]
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for path, content in zip(batch.column("path").to_pylist(),
-                                     batch.column("content").to_pylist()):
-                name = path[len(prefix):] if path.startswith(prefix) else path
-                out = {f.name: [] for f in schema}
+            for i, content in enumerate(batch.column("content")):
                 try:
-                    for sheet, index, row_num, cells in decode_workbook(content, all_sheets):
-                        out["source_file"].append(name)
-                        out["sheet"].append(sheet)
-                        out["sheet_index"].append(index)
-                        out["row_num"].append(row_num)
-                        for header, column in headers.items():
-                            out[column].append(cells.get(header))
+                    rows = [(sheet, index, row_num, *[found.get(h) for h in headers], None)
+                            for sheet, index, row_num, found in decode_workbook(content.as_py(), all_sheets)]
                 except Exception as exc:
-                    raise WorkbookError(f"cannot decode workbook {path}: {exc}") from exc
-                yield pa.RecordBatch.from_pydict(out, schema=schema)
-    return decode, ", ".join(["source_file string", "sheet string", "sheet_index bigint",
-                              "row_num bigint"] + [f"{c} string" for c in columns])
+                    rows = [(*[None] * (len(types) - 1), f"{type(exc).__name__}: {exc}")]
+                if rows:
+                    same = [c.take(pa.array([i] * len(rows))) for c in batch.columns[:-1]]
+                    yield pa.RecordBatch.from_arrays(
+                        same + [pa.array(x, t) for x, t in zip(zip(*rows), types)],
+                        [*batch.schema.names[:-1], *cells.names])
+
+    return files.mapInArrow(decode, StructType(files.schema.fields[:-1] + cells.fields))
 
 
 def list_workbooks(spark: SparkSession, folder: str, suffix: str = ".xlsx") -> DataFrame:
@@ -200,11 +206,12 @@ def decode_workbooks(spark: SparkSession, root: str, folder: str = "drop",
     ``source_file`` is the path relative to ``root`` (``drop/NAME.xlsx``).
     Files are spread one per task slot; a workbook must fit in one task.
     """
-    ship_package(spark)
     files = list_workbooks(spark, f"{root.rstrip('/')}/{folder}")
-    qualified_root = _qualified(spark, root)
-    decode, schema = _decoder(qualified_root, headers or SALES_HEADERS, all_sheets)
-    return files.select("path", "content").mapInArrow(decode, schema)
+    start = len(_qualified(spark, root).rstrip("/")) + 2
+    rows = decode_contents(files.select(F.substring("path", start, 1 << 30).alias("path"), "content"),
+                           headers, all_sheets)
+    failed = F.raise_error(F.concat(F.lit("cannot decode workbook "), "source_file", F.lit(": "), "error"))
+    return rows.where(F.when(F.col("error").isNull(), True).otherwise(failed.cast("boolean"))).drop("error")
 
 
 def _qualified(spark: SparkSession, path: str) -> str:
