@@ -23,7 +23,6 @@ ROW_SCHEMA = ("source_file string, version_id bigint, sheet string, sheet_index
               "brand_id string, brand string, line_id string, line string, sale_date string, quantity string, "
               "error string")
 VERSION_SCHEMA = "path string, changed_at timestamp, version_id bigint, deleted boolean"
-FILES_PER_BATCH = 16
 
 
 def append_batch(versions: DataFrame, batch_id: int, root: str) -> None:
@@ -60,7 +59,7 @@ def quarantined(spark: SparkSession, root: str) -> DataFrame:
 def run(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Take in all versions that have arrived since the last call; return the table."""
     root = root or snapshots.stream_root(spark, "drop_folder", folder)
-    arriving = snapshots.table_stream(spark, folder, tables.WORKBOOK_VERSIONS, FILES_PER_BATCH)
+    arriving = snapshots.table_stream(spark, folder, tables.WORKBOOK_VERSIONS)
     writer = arriving.writeStream.foreachBatch(lambda df, batch_id: append_batch(df, batch_id, root))
     snapshots.run_to_end(writer, f"{root}/_progress")
     return current_table(spark, root)

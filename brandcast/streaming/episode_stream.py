@@ -1,10 +1,9 @@
 """Keep the episode table current while page responses stream in.
 
 Every micro-batch classifies its responses, sets aside rejected ones, and
-merges its items into the episode table by id: the kept version is the one
-with the greatest (requested_at, attempt, request_id, item_index), so late or
-repeated rows never overwrite a newer version. The table is kept in hash
-buckets of the id, and a batch rewrites only the buckets it touches. The
+appends the latest version of each of its episodes. Reading the table keeps
+the version with the greatest (requested_at, attempt, request_id, item_index)
+of all batches, so late or repeated rows never replace a newer version. The
 result after all rows have arrived equals the batch episode table.
 """
 
@@ -13,61 +12,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brandcast.functions import cells
 from brandcast.functions.responses import EPISODES
-from brandcast.operators.episodes import VERSION_ORDER
+from brandcast.operators import episodes as ep
 from brandcast.operators.responses import classify, flatten_items
 from brandcast.sources.tables import EPISODE_RESPONSES
 from brandcast.streaming import snapshots
 
-FIELDS = ["name", "description", "release_date", "duration_ms", "language", "explicit",
-          "type", "show_id"]
-STATE_SCHEMA = ("id string, requested_at timestamp, attempt bigint, request_id string, "
-                "item_index bigint, name string, description string, release_date string, "
-                "duration_ms bigint, language string, explicit boolean, type string, "
-                "show_id string")
+FIELDS = [f for f in ep.EPISODE_FIELDS if f != "id"] + ["show_id"]
+VERSION_SCHEMA = ("id string, requested_at timestamp, attempt bigint, request_id string, "
+                  "item_index bigint, name string, description string, release_date string, "
+                  "duration_ms bigint, language string, explicit boolean, type string, "
+                  "show_id string")
 REJECT_SCHEMA = ("request_id string, attempt bigint, requested_at timestamp, show_id string, "
                  "page_offset bigint, status string, message string")
 
 
-def _latest(rows: DataFrame) -> DataFrame:
-    winner = F.max(F.struct(*[F.col(c) for c in VERSION_ORDER], *[F.col(c) for c in FIELDS]))
-    return (rows.groupBy("id").agg(winner.alias("w"))
-            .select("id", *[F.col(f"w.{c}").alias(c) for c in VERSION_ORDER + FIELDS]))
-
-
-def merge_batch(batch: DataFrame, batch_id: int, root: str) -> None:
-    spark = batch.sparkSession
+def append_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     classified = classify(EPISODES, batch).cache()
     rejected = classified.where(F.col("status").isin("transport_error", "api_error", "malformed"))
     snapshots.write_batch_log(
         rejected.select("request_id", "attempt", "requested_at", "show_id", "page_offset",
                         "status", "message"), f"{root}/rejects", batch_id)
-    items = (flatten_items(EPISODES, classified,
-                           keep=("request_id", "attempt", "requested_at", "show_id"))
-             .where(F.col("id").isNotNull())
-             .select("id", *VERSION_ORDER, *FIELDS)).cache()
-    state = _state(spark, root)
-    touched = state.touched(items)
-    if touched:
-        previous = state.read(before=batch_id, buckets=touched)
-        state.write(_latest(previous.unionByName(items)), batch_id)
-    items.unpersist()
+    items = flatten_items(EPISODES, classified, keep=("request_id", "attempt", "requested_at", "show_id"))
+    snapshots.write_batch_log(ep.latest_version(items, "id", FIELDS), f"{root}/versions", batch_id)
     classified.unpersist()
 
 
-def _state(spark: SparkSession, root: str) -> snapshots.BucketedState:
-    return snapshots.BucketedState(spark, f"{root}/table", STATE_SCHEMA, ["id"])
-
-
 def current_table(spark: SparkSession, root: str) -> DataFrame:
     """The episode table as of the newest complete micro-batch."""
-    state = _state(spark, root).read()
-    return state.select(
-        "id", "name", "description",
-        cells.parse_date(F.col("release_date")).alias("release_date"),
-        "duration_ms", "language", "explicit", "type", "show_id",
-        F.col("requested_at").alias("fetched_at"))
+    versions = snapshots.read_log(spark, f"{root}/versions", VERSION_SCHEMA)
+    return ep.episode_columns(ep.latest_version(versions, "id", FIELDS))
 
 
 def rejected(spark: SparkSession, root: str) -> DataFrame:
@@ -78,6 +52,6 @@ def run(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Process every response file of ``folder`` and return the episode table."""
     root = root or snapshots.stream_root(spark, "episode_response_stream", folder)
     stream = snapshots.table_stream(spark, folder, EPISODE_RESPONSES)
-    writer = stream.writeStream.foreachBatch(lambda df, bid: merge_batch(df, bid, root))
+    writer = stream.writeStream.foreachBatch(lambda df, bid: append_batch(df, bid, root))
     snapshots.run_to_end(writer, f"{root}/_progress")
     return current_table(spark, root)

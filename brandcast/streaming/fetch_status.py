@@ -5,7 +5,8 @@ repeated log row is dropped by streaming deduplication on
 (source, request_id, attempt); its state lives in the state store, so a row
 repeated after a restart is still recognised. Counts per hour window, source
 and status are a streaming aggregation in update mode; each micro-batch
-upserts the changed counts into a versioned table. No watermark: a late row
+appends the counts it changed, and the largest of a key is the latest, since
+counts only grow. No watermark: a late row
 is counted in its own window, never dropped.
 """
 
@@ -20,7 +21,7 @@ from brandcast.operators.responses import classify
 from brandcast.sources import tables
 from brandcast.streaming import snapshots
 
-STATE_SCHEMA = "window_start timestamp, source string, status string, responses bigint"
+COUNT_SCHEMA = "window_start timestamp, source string, status string, responses bigint"
 KEY = ["window_start", "source", "status"]
 
 
@@ -30,22 +31,10 @@ def _statuses(stream: DataFrame, endpoint, source: str) -> DataFrame:
                     utc_hour(F.col("requested_at")).alias("window_start"), "status"))
 
 
-def _state(spark: SparkSession, root: str) -> snapshots.BucketedState:
-    return snapshots.BucketedState(spark, f"{root}/table", STATE_SCHEMA, KEY, buckets=16)
-
-
-def merge_batch(updates: DataFrame, batch_id: int, root: str) -> None:
-    """Replace the counts of the keys this batch updated (update mode emits
-    each changed key with its full count)."""
-    spark = updates.sparkSession
-    updates = updates.cache()
-    state = _state(spark, root)
-    touched = state.touched(updates)
-    if touched:
-        previous = state.read(before=batch_id, buckets=touched)
-        merged = previous.join(updates.select(*KEY), KEY, "left_anti").unionByName(updates)
-        state.write(merged, batch_id)
-    updates.unpersist()
+def current_counts(spark: SparkSession, root: str) -> DataFrame:
+    """The latest count of every hour, source and status."""
+    return (snapshots.read_log(spark, f"{root}/counts", COUNT_SCHEMA).groupBy(*KEY)
+            .agg(F.max("responses").alias("responses")))
 
 
 def run(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -58,6 +47,6 @@ def run(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
               .dropDuplicates(["source", "request_id", "attempt"])
               .groupBy(*KEY).agg(F.count("*").alias("responses")))
     writer = (counts.writeStream.outputMode("update")
-              .foreachBatch(lambda df, bid: merge_batch(df, bid, root)))
+              .foreachBatch(lambda df, bid: snapshots.write_batch_log(df, f"{root}/counts", bid)))
     snapshots.run_to_end(writer, f"{root}/_progress")
-    return _state(spark, root).read()
+    return current_counts(spark, root)

@@ -2,10 +2,9 @@
 description matches.
 
 Every micro-batch matches the items of its ok responses against the active
-patterns (a static table read when the stream starts), then merges the hits
-into the alert table keyed by (id, pattern_id), keeping the earliest
-requested_at. Keys new to the table are appended to the alert log of that
-batch; a replayed batch rewrites the same log folder, so no alert is sent
+patterns (a static table read when the stream starts) and appends the hits,
+one per (id, pattern_id). Keys that no earlier batch has hit also go to the
+alert log; a replayed batch rewrites its own folders, so no alert is sent
 twice. A late row can move ``first_seen`` earlier without a second alert.
 """
 
@@ -20,10 +19,10 @@ from brandcast.operators.responses import classify, flatten_items
 from brandcast.sources import tables
 from brandcast.streaming import snapshots
 
-STATE_SCHEMA = "id string, pattern_id bigint, brand string, first_seen timestamp"
+HIT_SCHEMA = "id string, pattern_id bigint, brand string, first_seen timestamp"
 
 
-def merge_batch(batch: DataFrame, batch_id: int, root: str, patterns: list) -> None:
+def append_batch(batch: DataFrame, batch_id: int, root: str, patterns: list) -> None:
     spark = batch.sparkSession
     items = (flatten_items(EPISODES, classify(EPISODES, batch),
                            keep=("requested_at",))
@@ -31,31 +30,21 @@ def merge_batch(batch: DataFrame, batch_id: int, root: str, patterns: list) -> N
     hits = (match_patterns(items, patterns, keep=("id", "requested_at"))
             .groupBy("id", "pattern_id", "brand")
             .agg(F.min("requested_at").alias("first_seen")))
-    hits = hits.cache()
-    state = _state(spark, root)
-    touched = state.touched(hits)
-    previous = state.read(before=batch_id, buckets=touched).cache()
-    merged = (previous.unionByName(hits).groupBy("id", "pattern_id", "brand")
-              .agg(F.min("first_seen").alias("first_seen")))
-    fresh = hits.join(previous.select("id", "pattern_id"), ["id", "pattern_id"], "left_anti")
-    snapshots.write_batch_log(fresh, f"{root}/alerts", batch_id)
-    if touched:
-        state.write(merged, batch_id)
-    previous.unpersist()
-    hits.unpersist()
-
-
-def _state(spark: SparkSession, root: str) -> snapshots.BucketedState:
-    return snapshots.BucketedState(spark, f"{root}/table", STATE_SCHEMA, ["id", "pattern_id"])
+    snapshots.write_batch_log(hits, f"{root}/hits", batch_id)
+    hits = spark.read.schema(HIT_SCHEMA).parquet(snapshots.batch_path(f"{root}/hits", batch_id))
+    known = snapshots.read_log(spark, f"{root}/hits", HIT_SCHEMA, before=batch_id)
+    snapshots.write_batch_log(hits.join(known, ["id", "pattern_id"], "left_anti"), f"{root}/alerts", batch_id)
 
 
 def current_alerts(spark: SparkSession, root: str) -> DataFrame:
-    return _state(spark, root).read()
+    """Every (id, pattern_id) hit so far, with the earliest time."""
+    return (snapshots.read_log(spark, f"{root}/hits", HIT_SCHEMA).groupBy("id", "pattern_id", "brand")
+            .agg(F.min("first_seen").alias("first_seen")))
 
 
 def sent_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Every alert emitted so far, one row per first match."""
-    return snapshots.read_log(spark, f"{root}/alerts", STATE_SCHEMA)
+    return snapshots.read_log(spark, f"{root}/alerts", HIT_SCHEMA)
 
 
 def run(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -63,6 +52,6 @@ def run(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     patterns = active_patterns(tables.mention_patterns(spark, folder))
     stream = snapshots.table_stream(spark, folder, tables.EPISODE_RESPONSES)
     writer = stream.writeStream.foreachBatch(
-        lambda df, bid: merge_batch(df, bid, root, patterns))
+        lambda df, bid: append_batch(df, bid, root, patterns))
     snapshots.run_to_end(writer, f"{root}/_progress")
     return current_alerts(spark, root)

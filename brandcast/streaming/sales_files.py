@@ -2,9 +2,9 @@
 
 The file listing is read as a stream: each arriving discovered workbook
 brings its first-sheet rows. Every micro-batch quarantines the invalid rows
-and appends to the table only the distinct valid rows it does not hold yet,
-so a late file, files in any order, or the same rows under another name add
-nothing twice. Each batch writes its own folder, marked complete by Spark's
+and appends its distinct valid rows; reading the table drops repeats among
+batches, so a late file, files in any order, or the same rows under another
+name add nothing twice. Each batch writes its own folder, marked complete by Spark's
 ``_SUCCESS``; readers take only complete folders, so they never see part of
 a file, and a replayed batch rewrites its own folder.
 """
@@ -25,20 +25,11 @@ QUARANTINE_SCHEMA = ("source_file string, row_num bigint, brand_id string, brand
                      "reasons array<string>")
 
 
-BUCKETS = 64
-
-
-def _bucket():
-    return F.pmod(F.xxhash64(*[F.col(c) for c in sales.SALES_COLUMNS]), F.lit(BUCKETS))
-
-
-def merge_batch(files: DataFrame, batch_id: int, root: str, folder: str) -> None:
-    """Quarantine the batch's invalid rows and append its new distinct rows.
+def append_batch(files: DataFrame, batch_id: int, root: str, folder: str) -> None:
+    """Quarantine the batch's invalid rows and append its distinct valid ones.
 
     The scan is limited to the span of the batch's workbook paths, so Parquet
-    statistics skip the row groups of most others. Table folders are split by a hash of the whole row, so the
-    check against rows already held reads only the buckets this batch's rows
-    fall in.
+    statistics skip the row groups of most others.
     """
     spark = files.sparkSession
     rows = tables.sheet_rows(spark, folder)
@@ -46,20 +37,13 @@ def merge_batch(files: DataFrame, batch_id: int, root: str, folder: str) -> None
     rows = rows.where(F.col("source_file").between(span.low, span.high))
     read_rows = sales.first_sheet_rows(files, rows).cache()
     snapshots.write_batch_log(sales.quarantine(read_rows), f"{root}/quarantine", batch_id)
-    candidates = sales.sales_table(read_rows).withColumn("_bucket", _bucket()).cache()
-    touched = [r[0] for r in candidates.select("_bucket").distinct().collect()]
-    held = snapshots.read_log(spark, f"{root}/table", TABLE_SCHEMA, before=batch_id,
-                              buckets=touched)
-    fresh = candidates.join(held, sales.SALES_COLUMNS, "left_anti")
-    (fresh.write.mode("overwrite").partitionBy("_bucket")
-     .parquet(f"{root}/table/batch={batch_id:012d}"))
-    candidates.unpersist()
+    snapshots.write_batch_log(sales.sales_table(read_rows), f"{root}/table", batch_id)
     read_rows.unpersist()
 
 
 def current_table(spark: SparkSession, root: str) -> DataFrame:
-    """Rows of every complete batch folder; partial folders are never read."""
-    return snapshots.read_log(spark, f"{root}/table", TABLE_SCHEMA)
+    """Distinct rows of every complete batch folder; partial folders are never read."""
+    return snapshots.read_log(spark, f"{root}/table", TABLE_SCHEMA).distinct()
 
 
 def quarantined(spark: SparkSession, root: str) -> DataFrame:
@@ -70,6 +54,6 @@ def run(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     root = root or snapshots.stream_root(spark, "sales_file_stream", folder)
     listing = snapshots.table_stream(spark, folder, tables.SHEET_FILES)
     writer = listing.writeStream.foreachBatch(
-        lambda df, bid: merge_batch(df, bid, root, folder))
+        lambda df, bid: append_batch(df, bid, root, folder))
     snapshots.run_to_end(writer, f"{root}/_progress")
     return current_table(spark, root)

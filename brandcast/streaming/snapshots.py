@@ -1,12 +1,10 @@
-"""Versioned tables written by micro-batches, and stream sources.
-
-Micro-batch ``N`` writes version ``v=N`` of a table from the newest complete
-version older than ``N`` plus the batch; keyed tables are split into hash
-buckets so a batch rewrites only the buckets it touches (``BucketedState``). Spark's writer marks a complete
-version with ``_SUCCESS``, so readers never see a partial version, and a
-micro-batch replayed after a restart rewrites exactly the same version:
-nothing is lost or applied twice. Appended logs (rejects, alerts) use the
-same rule with one folder per batch.
+"""Logs appended by micro-batches, and stream sources.
+
+Micro-batch ``N`` writes only what its own input gives, reduced to one row per
+key, as folder ``batch=N`` of a log. A table is merged from the complete
+folders when it is read. Spark's writer marks a complete folder with
+``_SUCCESS``, so readers never see half a batch, and a micro-batch repeated
+after a restart rewrites its own folder: nothing is lost or applied twice.
 """
 
 from __future__ import annotations
@@ -19,6 +17,8 @@ from brandcast.session import shared_path
 from brandcast.sources import storage, tables
 
 SUCCESS = "_SUCCESS"
+#: Input files that one micro-batch takes in, at most.
+FILES_PER_BATCH = 64
 
 
 def folder_tag(folder: str) -> str:
@@ -28,7 +28,7 @@ def folder_tag(folder: str) -> str:
 
 def stream_root(spark: SparkSession, job: str, folder: str) -> str:
     """Stable home of a job's progress and tables for one input folder."""
-    return shared_path(spark, "streams", "v3", job, folder_tag(folder))
+    return shared_path(spark, "streams", "v4", job, folder_tag(folder))
 
 
 def _batch_names(spark: SparkSession, root: str, prefix: str) -> list[tuple[int, str]]:
@@ -39,48 +39,25 @@ def _batch_names(spark: SparkSession, root: str, prefix: str) -> list[tuple[int,
     return sorted(out)
 
 
-def version_name(batch_id: int) -> str:
-    return f"v={batch_id:012d}"
+def batch_path(root: str, batch_id: int) -> str:
+    return f"{root}/batch={batch_id:012d}"
 
 
 def write_batch_log(df: DataFrame, root: str, batch_id: int) -> None:
     """One folder per micro-batch of an append-only log; replays overwrite it."""
-    df.write.mode("overwrite").parquet(f"{root}/batch={batch_id:012d}")
-
+    df.write.mode("overwrite").parquet(batch_path(root, batch_id))
 
-def log_paths(spark: SparkSession, root: str, before: int | None = None,
-              buckets: list[int] | None = None) -> list[str]:
-    """Data folders of the complete batches of a log older than ``before``.
 
-    A batch split by ``_bucket`` contributes its bucket folders (only those in
-    ``buckets`` when given); an unsplit batch contributes itself.
-    """
-    wanted = None if buckets is None else set(buckets)
-    paths = []
-    for n, name in _batch_names(spark, root, "batch="):
-        if before is not None and n >= before:
-            continue
-        children = storage.list_children(spark, f"{root}/{name}")
-        split = [c for c in children if c.startswith("_bucket=")]
-        if split:
-            paths += [f"{root}/{name}/{c}" for c in split
-                      if wanted is None or int(c.split("=", 1)[1]) in wanted]
-        elif any(c.startswith("part-") for c in children):
-            paths.append(f"{root}/{name}")
-    return paths
-
-
-def read_log(spark: SparkSession, root: str, schema: str, before: int | None = None,
-             buckets: list[int] | None = None) -> DataFrame:
+def read_log(spark: SparkSession, root: str, schema: str, before: int | None = None) -> DataFrame:
     """Union of the complete batch folders of a log (those older than ``before``)."""
-    paths = log_paths(spark, root, before, buckets)
+    paths = [f"{root}/{name}" for n, name in _batch_names(spark, root, "batch=") if before is None or n < before]
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)
 
 
 def table_stream(spark: SparkSession, folder: str, name: str,
-                 files_per_batch: int = 1) -> DataFrame:
+                 files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """An input table of ``folder`` read as a stream of its files.
 
     The table is either one file ``<name>.parquet`` or a folder of that name
@@ -100,51 +77,3 @@ def run_to_end(writer, checkpoint: str) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-
-
-class BucketedState:
-    """A keyed table kept as hash buckets, each with its own versions.
-
-    Micro-batch ``N`` rewrites only the buckets its rows hash to, as
-    ``v=N/_bucket=B``; the current table is the newest complete version of
-    every bucket. A batch therefore costs the size of the buckets it touches,
-    not the size of the table, and a replayed batch rewrites the same folder.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, schema: str, keys: list[str],
-                 buckets: int = 64):
-        self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
-        self.keys, self.buckets = keys, buckets
-
-    def bucket(self):
-        from pyspark.sql import functions as F
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets))
-
-    def _latest_paths(self, before: int | None, buckets: list[int] | None) -> list[str]:
-        wanted = None if buckets is None else set(buckets)
-        latest: dict[int, str] = {}
-        for n, name in _batch_names(self.spark, self.root, "v="):
-            if before is not None and n >= before:
-                continue
-            for child in storage.list_children(self.spark, f"{self.root}/{name}"):
-                if child.startswith("_bucket="):
-                    b = int(child.split("=", 1)[1])
-                    if wanted is None or b in wanted:
-                        latest[b] = f"{self.root}/{name}/{child}"
-        return [latest[b] for b in sorted(latest)]
-
-    def read(self, before: int | None = None, buckets: list[int] | None = None) -> DataFrame:
-        """The current rows (of ``buckets``), as of the versions older than ``before``."""
-        paths = self._latest_paths(before, buckets)
-        if not paths:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
-
-    def touched(self, rows: DataFrame) -> list[int]:
-        """Buckets that ``rows`` hash to; at most ``buckets`` small numbers."""
-        return [r[0] for r in rows.select(self.bucket().alias("b")).distinct().collect()]
-
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Write the new contents of the buckets present in ``rows``."""
-        (rows.withColumn("_bucket", self.bucket()).write.mode("overwrite")
-         .partitionBy("_bucket").parquet(f"{self.root}/{version_name(batch_id)}"))
