@@ -9,7 +9,9 @@ fingerprints that meet on a variant are compared.
 Variants are shuffled by their leading bits: a fingerprint is sent once to
 every prefix that one of its variants has, and the receiving task writes out
 the variants of that prefix. This moves tens of rows for each fingerprint
-instead of thousands.
+instead of thousands. Near copies of one text have many fingerprints that lie
+close together and share their leading bits. So the variants are counted first,
+and a prefix with too many of them for one task is split by its next bits.
 """
 
 from __future__ import annotations
@@ -32,6 +34,10 @@ SEED = 42
 HASHES_AT_ONCE = 1 << 16
 #: Variants that one task writes out for one prefix, on average.
 VARIANTS_PER_PREFIX = 1 << 21
+#: Bits by which a prefix grows when it has more than twice the average.
+SPLIT_BITS = 4
+#: At this length, a prefix has too few variants to need a split.
+LONGEST_PREFIX = 63
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
@@ -75,22 +81,84 @@ def flips(width: int, most: int) -> list[np.ndarray]:
                      np.uint64) for k in range(most + 1)]
 
 
-def _send(prefix_bits: int, half: int):
+#: Lengths of prefixes in rising order; with each, the prefixes that the next one splits.
+Levels = list[tuple[int, np.ndarray]]
+NONE = np.zeros(0, np.uint64)
+
+
+def reach(prints: np.ndarray, levels: Levels, half: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each level, its length and the unsplit prefixes that variants of
+    ``prints`` have: the fingerprint's place in ``prints``, the prefix, and the
+    number of bits in which the two differ."""
+    at, prefix, away = np.arange(len(prints)), np.zeros(len(prints), np.uint64), np.zeros(len(prints), np.int64)
+    above = 0
+    for length, full in levels:
+        bits = length - above
+        own = prints >> np.uint64(64 - length) & np.uint64((1 << bits) - 1)
+        found = []
+        for k, masks in enumerate(flips(bits, half)):
+            near = np.flatnonzero(away + k <= half)
+            to = (prefix[near] << np.uint64(bits) | own[at[near]])[:, None] ^ masks[None, :]
+            found.append((np.repeat(at[near], len(masks)), to.ravel(), np.repeat(away[near] + k, len(masks))))
+        at, prefix, away = map(np.concatenate, zip(*found))
+        split = np.isin(prefix, full)
+        yield length, at[~split], prefix[~split], away[~split]
+        at, prefix, away, above = at[split], prefix[split], away[split], length
+
+
+def full_prefixes(distinct: DataFrame, levels: Levels, half: int, most: int) -> np.ndarray:
+    """The prefixes of the last level that have more than ``most`` variants."""
+    length = levels[-1][0]
+    ways = np.array([sum(math.comb(64 - length, k) for k in range(half - away + 1))
+                     for away in range(half + 1)])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own, rows = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
+            *_, (_, at, prefix, away) = reach(own.view(np.uint64) << np.uint64(64 - length), levels, half)
+            to, place = np.unique(prefix, return_inverse=True)
+            variants = np.zeros(len(to), np.int64)
+            np.add.at(variants, place, rows[at] * ways[away])
+            yield pa.RecordBatch.from_arrays([pa.array(to.view(np.int64)), pa.array(variants)],
+                                             ["prefix", "variants"])
+
+    own = F.shiftrightunsigned(F.col(distinct.columns[0]), 64 - length)
+    found = (distinct.groupBy(own.alias("own")).count()
+             .mapInArrow(count, "prefix long, variants long")
+             .groupBy("prefix").agg(F.sum("variants").alias("variants"))
+             .where(F.col("variants") > most).select("prefix").collect())
+    return np.array([row["prefix"] for row in found], np.uint64)
+
+
+def split_prefixes(distinct: DataFrame, prefix_bits: int, half: int, most: int) -> Levels:
+    """Levels from ``prefix_bits`` on whose unsplit prefixes have at most
+    ``most`` variants each."""
+    levels, length = [], prefix_bits
+    while length < LONGEST_PREFIX:
+        full = full_prefixes(distinct, [*levels, (length, NONE)], half, most)
+        levels.append((length, full))
+        if not len(full):
+            return levels
+        length = min(length + SPLIT_BITS, LONGEST_PREFIX)
+    return [*levels, (length, NONE)]
+
+
+def _send(levels: Levels, half: int):
     """Each fingerprint to all prefixes of its variants, packed by prefix."""
-    masks = np.concatenate(flips(prefix_bits, half))
-    low = np.uint64(64 - prefix_bits)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = batch.column(0).to_numpy(zero_copy_only=False).view(np.uint64)
-            to = ((prints >> low)[:, None] ^ masks[None, :]).ravel()
-            by = np.argsort(to, kind="stable")
-            cuts = np.flatnonzero(np.diff(to[by])) + 1
-            sent = np.repeat(prints, len(masks))[by]
-            yield pa.RecordBatch.from_arrays([
-                pa.array(to[by][np.concatenate([[0], cuts])[:len(to)]].astype(np.int64)),
-                pa.array([x.tobytes() for x in np.split(sent, cuts)] if len(to) else [],
-                         pa.binary())], ["prefix", "prints"])
+            for length, at, to, _ in reach(prints, levels, half):
+                if not len(to):
+                    continue
+                by = np.argsort(to, kind="stable")
+                cuts = np.flatnonzero(np.diff(to[by])) + 1
+                firsts = to[by][np.concatenate([[0], cuts])]
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(np.full(len(firsts), length, np.int32)), pa.array(firsts.view(np.int64)),
+                    pa.array([x.tobytes() for x in np.split(prints[at[by]], cuts)], pa.binary())],
+                    ["length", "prefix", "prints"])
 
     return send
 
@@ -147,14 +215,17 @@ def fingerprint_links(distinct: DataFrame, max_distance: int) -> DataFrame:
     variants = distinct.count() * sum(math.comb(64, k) for k in range(half + 1))
     prefix_bits = max(4, math.ceil(math.log2(max(1, variants / VARIANTS_PER_PREFIX))))
 
+    levels = split_prefixes(distinct, prefix_bits, half, 2 * VARIANTS_PER_PREFIX)
+
     def receive(table: pa.Table) -> pa.Table:
         prints = np.unique(np.concatenate(
             [np.frombuffer(x, np.uint64) for x in table.column("prints").to_pylist()]))
-        left, right = meet(prints, table.column("prefix")[0].as_py(), prefix_bits, max_distance)
+        left, right = meet(prints, table.column("prefix")[0].as_py(),
+                           table.column("length")[0].as_py(), max_distance)
         return pa.table({"left": left.view(np.int64), "right": right.view(np.int64)})
 
-    return (distinct.mapInArrow(_send(prefix_bits, half), "prefix long, prints binary")
-            .groupBy("prefix").applyInArrow(receive, "left long, right long"))
+    return (distinct.mapInArrow(_send(levels, half), "length int, prefix long, prints binary")
+            .groupBy("length", "prefix").applyInArrow(receive, "left long, right long"))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4,

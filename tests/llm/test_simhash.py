@@ -68,6 +68,27 @@ def test_variants_connect_all_near_fingerprints(distance, prefix_bits):
     assert components(range(len(prints)), found) == want
 
 
+def test_close_fingerprints_are_dealt_over_many_tasks(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    flipped = 1 << rng.integers(0, 40, (1500, 6)).astype(np.uint64)  # all share 24 leading bits
+    prints = np.unique(np.bitwise_xor.reduce(flipped, axis=1) ^ np.uint64(0x9E3779B97F4A7C15))
+    near = np.bitwise_count(prints[:, None] ^ prints[None, :]) <= 4
+    want = components(range(len(prints)), np.argwhere(near).tolist())
+    average, meet = 1 << 14, simhash.meet
+
+    def limited(prints, prefix, prefix_bits, max_distance):
+        width = 64 - prefix_bits
+        away = np.bitwise_count((prints >> np.uint64(width)) ^ np.uint64(prefix)).tolist()
+        assert sum(len(m) for a in away for m in simhash.flips(width, 2 - a)) <= 2 * average
+        return meet(prints, prefix, prefix_bits, max_distance)
+
+    monkeypatch.setattr(simhash, "VARIANTS_PER_PREFIX", average)
+    monkeypatch.setattr(simhash, "meet", limited)
+    table = spark.createDataFrame([(x,) for x in prints.view(np.int64).tolist()], "fingerprint long")
+    links = np.array(simhash.fingerprint_links(table, 4).collect(), np.int64).view(np.uint64)
+    assert components(range(len(prints)), np.searchsorted(prints, links).tolist()) == want
+
+
 def test_odd_rows(spark):
     assert simhash.near_duplicates(documents(spark, [])).collect() == []
     docs = spark.createDataFrame(
