@@ -228,6 +228,17 @@ def fingerprint_links(distinct: DataFrame, max_distance: int) -> DataFrame:
             .groupBy("length", "prefix").applyInArrow(receive, "left long, right long"))
 
 
+def with_component(marked: DataFrame, max_distance: int) -> DataFrame:
+    """Add component_id, as in near_duplicates, to rows with doc_id and fingerprint."""
+    distinct = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
+    links = fingerprint_links(distinct.select("fingerprint"), max_distance)
+    roots = connected_components(links)
+    classes = distinct.join(roots, distinct.fingerprint == roots.node, "left").select(
+        "fingerprint", "first", F.coalesce("component", "fingerprint").alias("root"))
+    lowest = classes.groupBy("root").agg(F.min("first").alias("component_id"))
+    return marked.join(classes.join(lowest, "root").select("fingerprint", "component_id"), "fingerprint")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4,
                     doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row for each document: doc_id, fingerprint (long), component_id.
@@ -241,22 +252,19 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int =
     """
     marked = stored(with_fingerprint(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")),
                                      shingle_words).select("doc_id", "fingerprint"), "fingerprints")
-    distinct = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
-    links = fingerprint_links(distinct.select("fingerprint"), max_distance)
-    roots = connected_components(links)
-    classes = distinct.join(roots, distinct.fingerprint == roots.node, "left").select(
-        "fingerprint", "first", F.coalesce("component", "fingerprint").alias("root"))
-    lowest = classes.groupBy("root").agg(F.min("first").alias("component_id"))
-    return (marked.join(classes.join(lowest, "root").select("fingerprint", "component_id"),
-                        "fingerprint")
-            .select("doc_id", "fingerprint", "component_id"))
+    return with_component(marked, max_distance).select("doc_id", "fingerprint", "component_id")
 
 
 def one_of_each_group(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """``docs`` without the near duplicates of a document with a smaller doc_id.
 
-    Rows with a NULL doc_id stay, since nothing tells them apart.
+    Rows with a NULL doc_id stay, since nothing tells them apart. Of different
+    texts with the same doc_id, only those that are near duplicates go.
     """
-    found = near_duplicates(docs, shingle_words, max_distance)
-    dropped = found.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    digest = F.sha2(whole_text().cast("binary"), 256)
+    marked = stored(with_fingerprint(docs.select("doc_id", "text", digest.alias("_digest")), shingle_words)
+                    .drop("text"), "fingerprints")
+    dropped = (with_component(marked, max_distance).where("doc_id <> component_id")
+               .select("doc_id", "_digest").distinct())
+    return (docs.withColumn("_digest", digest).join(dropped, ["doc_id", "_digest"], "left_anti")
+            .select(docs.columns))

@@ -102,3 +102,11 @@ def test_odd_rows(spark):
     assert sorted((r.doc_id for r in kept.collect()), key=str) == [3, 3, None, None]
     with pytest.raises(ValueError):
         simhash.near_duplicates(docs, max_distance=3)
+
+
+def test_a_clean_text_stays_when_its_id_is_repeated(spark):
+    docs = spark.createDataFrame(
+        [(1, "one two three four", None, None, 1), (5, "One two  three four", None, None, 1),
+         (5, "a text of its own", None, None, 1)], SCHEMA)
+    kept = simhash.one_of_each_group(docs).select("doc_id", "text").collect()
+    assert sorted(map(tuple, kept)) == [(1, "one two three four"), (5, "a text of its own")]
