@@ -65,3 +65,9 @@ def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
         stream.write(bytearray(data))
     finally:
         stream.close()
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made in this run, with all it holds."""
+    fs, hpath = _fs(spark, path)
+    fs.delete(hpath, True)
