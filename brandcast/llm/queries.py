@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brandcast.llm import (
-    bpe, embeddings, packing, pii, quotient, secrets, sharding, simhash, toxicity)
-from brandcast.llm.common import whole_text
+    bpe, embeddings, fingerprints, packing, pii, quotient, resampling, secrets, sharding, simhash, toxicity)
+from brandcast.llm.common import stored, whole_text
 from brandcast.sources.tables import read_table
 
 
@@ -100,3 +100,38 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", *[count(k).alias(f"n_{k}") for k in pii.KINDS],
                         F.sha2(span_digest(F.col("known")).cast("binary"), 256).alias("base_sha256"),
                         span_digest(F.col("personal")).alias("spans"))
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and the ranks of the drawn quarter."""
+    return resampling.importance_ranks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+#: Fingerprints of 128 bits that differ in at most so many belong to near copies.
+NEAR_COPY_BITS = 6
+
+
+def fingerprint_report(edited: DataFrame) -> DataFrame:
+    """How well fingerprints tell revisions of a text from other texts.
+
+    ``edited`` has a row (doc_id, text, edited, next_id) for each document, with
+    a revised text and the id of another document. ``near_edited`` and
+    ``near_next`` are the likeness to these two. For every 20th doc_id, n_near
+    is the number of other documents whose fingerprints are those of near copies.
+    """
+    marked = stored(edited.select(
+        "doc_id", "next_id", F.length(whole_text()).cast("long").alias("n_chars"),
+        F.sha2(whole_text("edited").cast("binary"), 256).alias("edited_sha256"),
+        fingerprints.fingerprint_of(edited).alias("fingerprint"),
+        fingerprints.fingerprint_of(edited, "edited").alias("edited_fingerprint")), "fingerprints")
+    following = marked.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("next")).dropDuplicates(
+        ["next_id"])
+    asked = F.col("doc_id") % 20 == 0
+    near = fingerprints.near_counts(marked, asked, NEAR_COPY_BITS)
+    own = F.col("fingerprint")
+    return (marked.join(following, "next_id", "left").join(near, "fingerprint", "left")
+            .select("doc_id", "n_chars", "edited_sha256", fingerprints.to_hex(own).alias("fingerprint"),
+                    fingerprints.to_hex(F.col("edited_fingerprint")).alias("edited_fingerprint"),
+                    fingerprints.likeness(own, F.col("edited_fingerprint")).alias("near_edited"),
+                    fingerprints.likeness(own, F.col("next")).alias("near_next"),
+                    F.when(asked, F.col("n_near") - 1).alias("n_near")))
