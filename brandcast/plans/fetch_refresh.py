@@ -20,7 +20,7 @@ from brandcast.operators import requests as urls
 from brandcast.operators.responses import classify
 from brandcast.plans import catalog, merge
 from brandcast.plans.refresh import (
-    PODCAST_DATABASE, RefreshRejected, publish_mentions, restore_episodes)
+    PODCAST_DATABASE, RefreshRejected, publish_merged_episodes)
 from brandcast.session import shared_path
 from brandcast.sources import fetch
 
@@ -81,12 +81,13 @@ def fetch_shows(terms: DataFrame, headers: dict, send: Sender = fetch.send_reque
 def fetch_episodes(shows: DataFrame, headers: dict, send: Sender = fetch.send_requests,
                    database: str = PODCAST_DATABASE, root: str | None = None) -> DataFrame:
     """Fetch all episode pages of ``shows``, a show table; return the episode
-    table after the merge. The mention view is published over it."""
+    table after the merge. It is also published as a view, and the mention view over it."""
     spark, keys = shows.sparkSession, ["show_id", "page_offset"]
-    restore_episodes(spark, database, EPISODE_TABLE, root)
+    if catalog.attach_latest(spark, database, EPISODE_TABLE, root):
+        publish_merged_episodes(spark, database, EPISODE_TABLE)
     pages = urls.episode_page_urls(shows.select(F.col("id").alias("show_id"), "total_episodes"))
     answers = fetch_answers(EPISODES, pages, keys, _run_log(spark, "episodes"), headers, send)
     _set_aside(EPISODES, answers, keys, database, EPISODE_TABLE, root)
     merge.merge_episodes(answers, database, EPISODE_TABLE, root)
-    publish_mentions(spark, database, EPISODE_TABLE)
+    publish_merged_episodes(spark, database, EPISODE_TABLE)
     return merge.merged_episodes(spark, database, EPISODE_TABLE)

@@ -37,6 +37,7 @@ PODCAST_DATABASE = "podcasts"
 SHOWS_TABLE = "shows"
 EPISODES_TABLE = "episodes"
 MENTION_VIEW = "brand_mentions_main"
+MERGED_EPISODES_VIEW = "merged_episodes"
 
 
 class RefreshRejected(RuntimeError):
@@ -110,6 +111,21 @@ def publish_mentions(spark: SparkSession, database: str, table: str) -> None:
     catalog.publish_view(spark, database, MENTION_VIEW, mention_view_sql(_qualified(database, table)))
 
 
+def merged_episodes_sql(table: str) -> str:
+    """The episode table's columns of a stored table of episode versions."""
+    is_date = f"release_date RLIKE {catalog.sql_string(cells.DATE_TEXT)}"
+    return (f"SELECT id, name, description, CASE WHEN {is_date} THEN try_cast(release_date AS DATE) END "
+            "AS release_date, duration_ms, language, explicit, type, "
+            f"show_id, requested_at AS fetched_at FROM {table}")
+
+
+def publish_merged_episodes(spark: SparkSession, database: str, versions: str,
+                            view: str = MERGED_EPISODES_VIEW) -> None:
+    """Publish the episode table over its stored versions, and the mention view over that."""
+    catalog.publish_view(spark, database, view, merged_episodes_sql(_qualified(database, versions)))
+    publish_mentions(spark, database, view)
+
+
 def restore_episodes(spark: SparkSession, database: str, table: str, root: str | None) -> None:
     if catalog.attach_latest(spark, database, table, root):
         publish_mentions(spark, database, table)

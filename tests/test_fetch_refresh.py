@@ -10,6 +10,7 @@ from functools import partial
 
 import pytest
 
+from brandcast.operators import mentions
 from brandcast.plans import catalog, fetch_refresh
 from brandcast.plans.refresh import MENTION_VIEW, RefreshRejected
 from brandcast.sources import fetch
@@ -23,8 +24,9 @@ def stub_api():
         return {"id": name, "name": name, "description": "d", "total_episodes": total}
 
     def episode(name):
+        day = "2020-01-02" if name == "a-0" else "2020-01"
         return {"id": name, "name": name, "description": "Floricario" if name.endswith("-0") else "other",
-                "release_date": "2020-01-02", "duration_ms": 5, "language": "pt", "explicit": False, "type": "episode"}
+                "release_date": day, "duration_ms": 5, "language": "pt", "explicit": False, "type": "episode"}
 
     def api(url, headers, timeout):
         assert headers["Authorization"] == "Bearer made-up-token" and timeout == 5
@@ -56,6 +58,9 @@ def test_from_search_terms_to_the_mention_view(spark, tmp_path):
     assert {(r.id, r.show_id) for r in episodes.collect()} == {("a-0", "a"), ("a-50", "a"), ("b-0", "b")}
     view = catalog.read_table(spark, "fetch_test", MENTION_VIEW)
     assert {r.id for r in view.collect()} == {"a-0", "b-0"}
+    expected = mentions.mention_view(episodes)
+    assert view.schema.simpleString() == expected.schema.simpleString()
+    assert sorted(map(tuple, view.collect())) == sorted(map(tuple, expected.collect()))
 
     with pytest.raises(RefreshRejected):
         fetch_refresh.fetch_episodes(shows, HEADERS, fail, **store)
