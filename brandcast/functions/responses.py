@@ -101,13 +101,13 @@ def parse_body(body: Column) -> Column:
     """The body as a VARIANT; NULL when it is not exactly one JSON value.
 
     The parser ignores what follows the first value. So the body is parsed as
-    the first item of a list that ends with the body's length: text behind the
-    value, which could also close the list, leaves that number out of place.
+    the first item of a list that ends with the body's own hash. Text behind the
+    value, which could also close the list, would have to name that hash to go
+    unnoticed, and no body can be made to hold its own hash.
     """
-    length = F.length(body)
-    listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), length.cast("string"), F.lit("]")))
-    whole = F.try_variant_get(listed, "$[1]", "bigint") == length
-    return F.when(whole & F.try_variant_get(listed, "$[2]", "variant").isNull(),
+    mark = F.sha2(body.cast("binary"), 256)
+    listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"'), mark, F.lit('"]')))
+    return F.when(F.try_variant_get(listed, "$[1]", "string") == mark,
                   F.try_variant_get(listed, "$[0]", "variant"))
 
 

@@ -172,6 +172,8 @@ def test_bodies_must_be_one_json_object(spark):
     bodies = {item % "5": "ok", item % "5" + " \n": "ok", item % "12345678901": "ok", item % "5.0": "malformed",
               item % "5" + item % "5": "malformed", item % "5" + "<html></html>": "malformed",
               "{} ] x": "malformed", '{}, 1] {"a": [': "malformed", "{}, {}": "malformed",
+              # These name their own length.
+              "{},5]": "malformed", '{"items":[{"id":"a"}]},26]': "malformed", "{}, 6 ": "malformed",
               '{"a":1,"a":2,' + (item % "5")[1:]: "ok", "": "malformed", "[]": "malformed", "{}": "empty"}
     log = spark.createDataFrame([(b, None) for b in bodies], "body string, transport_error string")
     got = classify(EPISODES, log.selectExpr("*", "body AS sent")).select("sent", "status").collect()
