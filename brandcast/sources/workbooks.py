@@ -3,12 +3,15 @@
 The drop folder is listed with the ``binaryFile`` source (top-level files
 whose name ends in ``.xlsx``, case-sensitive); each task decodes its files
 with ``zipfile`` and ``xml.etree`` inside ``mapInArrow`` and yields one row
-per spreadsheet row, cells as text:
+per spreadsheet row, cells as text. A sheet is read row by row, so memory holds
+the packed file, its shared strings and a few thousand rows, however long it is:
 
 * sheets in workbook order; by default only the first one;
 * shared strings, inline strings, formula results, booleans and numbers;
   whole numbers without a fraction (``12``, not ``12.0``);
-* cells with a date format become ``yyyy-MM-dd`` (1900 and 1904 systems);
+* cells with a date format become ``yyyy-MM-dd`` (1900 and 1904 systems), and
+  so do dates stored as ISO text;
+* ``_x000D_`` and the like in strings stand for the character with that code;
 * columns are bound by the header text of row 1, through a rename map;
   an empty cell, or a column the workbook lacks, is NULL.
 
@@ -24,6 +27,7 @@ import zipfile
 import xml.etree.ElementTree as ET
 from collections.abc import Iterator
 from decimal import Decimal
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -45,6 +49,11 @@ REL_ID = "{%s}id" % NS["r"]
 BUILTIN_DATE_FORMATS = set(range(14, 23)) | {45, 46, 47}
 
 CELL_REF = re.compile(r"([A-Z]+)([0-9]+)")
+# A character that XML cannot hold, written by its UTF-16 code (ST_Xstring).
+ESCAPED = re.compile(r"_x([0-9A-Fa-f]{4})_")
+
+#: Rows of a sheet that a task hands on at once.
+ROWS_AT_ONCE = 5_000
 
 
 def _column_index(letters: str) -> int:
@@ -59,10 +68,18 @@ def _is_date_code(code: str) -> bool:
     return any(ch in cleaned for ch in "dmy")
 
 
+def _unescaped(text: str) -> str:
+    if "_x" not in text:
+        return text
+    plain = ESCAPED.sub(lambda code: chr(int(code[1], 16)), text)
+    # Characters beyond 16 bits are written as two codes.
+    return plain.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
+
+
 def _text_of(node) -> str:
     """The text of a string item: plain, or in formatted runs. Phonetic hints
     (``rPh``) are no part of it."""
-    return "".join(t.text or "" for t in node.findall("m:t", NS) + node.findall("m:r/m:t", NS))
+    return _unescaped("".join(t.text or "" for t in node.findall("m:t", NS) + node.findall("m:r/m:t", NS)))
 
 
 def _number_text(raw: str) -> str:
@@ -110,20 +127,54 @@ def _styles(zf: zipfile.ZipFile) -> list[bool]:
     return out
 
 
+def _elements(zf: zipfile.ZipFile, path: str, tag: str) -> Iterator[ET.Element]:
+    """The elements ``tag`` of an XML file, one by one; each is emptied and let
+    go when the next one is asked for."""
+    name, parents = f"{{{NS['m']}}}{tag}", []
+    with zf.open(path) as stream:
+        for event, element in ET.iterparse(stream, ("start", "end")):
+            if event == "start":
+                parents.append(element)
+                continue
+            parents.pop()
+            if element.tag == name:
+                yield element
+                parents[-1].remove(element)
+
+
+def _cell_text(cell: ET.Element, shared: list[str], date_styles: list[bool], date1904: bool) -> str | None:
+    kind, v = cell.get("t", "n"), cell.find("m:v", NS)
+    raw = v.text if v is not None else None
+    if kind == "inlineStr":
+        node = cell.find("m:is", NS)
+        return _text_of(node) if node is not None else None
+    if raw is None or kind == "e":
+        return None
+    if kind == "s":
+        return shared[int(raw)]
+    if kind == "str":
+        return _unescaped(raw)
+    if kind == "b":
+        return "True" if raw == "1" else "False"
+    if kind == "d":
+        return raw.strip().split("T")[0]
+    style = int(cell.get("s", "0"))
+    is_date = style < len(date_styles) and date_styles[style]
+    return _serial_date(raw, date1904) if is_date else _number_text(raw)
+
+
 def decode_workbook(content: bytes, all_sheets: bool = False) -> Iterator[tuple]:
     """Yield (sheet, sheet_index, row_num, {header: text}) for every data row."""
     zf = zipfile.ZipFile(io.BytesIO(content))
     sheets, date1904 = _sheet_paths(zf)
     shared = []
     if "xl/sharedStrings.xml" in zf.namelist():
-        sst = ET.fromstring(zf.read("xl/sharedStrings.xml"))
-        shared = [_text_of(si) for si in sst.findall("m:si", NS)]
+        shared = [_text_of(item) for item in _elements(zf, "xl/sharedStrings.xml", "si")]
     date_styles = _styles(zf)
     for index, (name, path) in enumerate(sheets if all_sheets else sheets[:1]):
-        data = ET.fromstring(zf.read(path)).find("m:sheetData", NS)
         headers: dict[int, str] = {}
         row_num, first = 0, None
-        for row in (data.findall("m:row", NS) if data is not None else []):
+        for row in _elements(zf, path, "row"):
             # Without a reference, a row or cell follows the one before it.
             row_num = int(row.get("r") or row_num + 1)
             first = first or row_num
@@ -132,26 +183,7 @@ def decode_workbook(content: bytes, all_sheets: bool = False) -> Iterator[tuple]
             for cell in row.findall("m:c", NS):
                 ref = cell.get("r")
                 column = _column_index(CELL_REF.match(ref).group(1)) if ref else column + 1
-                kind = cell.get("t", "n")
-                v = cell.find("m:v", NS)
-                raw = v.text if v is not None else None
-                if kind == "s" and raw is not None:
-                    text = shared[int(raw)]
-                elif kind == "inlineStr":
-                    node = cell.find("m:is", NS)
-                    text = _text_of(node) if node is not None else None
-                elif kind == "b" and raw is not None:
-                    text = "True" if raw == "1" else "False"
-                elif kind == "e":
-                    text = None
-                elif kind == "str":
-                    text = raw
-                elif raw is not None:
-                    style = int(cell.get("s", "0"))
-                    is_date = style < len(date_styles) and date_styles[style]
-                    text = _serial_date(raw, date1904) if is_date else _number_text(raw)
-                else:
-                    text = None
+                text = _cell_text(cell, shared, date_styles, date1904)
                 if text is not None:
                     values[column] = text
             if row_num == first:
@@ -160,13 +192,27 @@ def decode_workbook(content: bytes, all_sheets: bool = False) -> Iterator[tuple]
             yield name, index, row_num, {headers[c]: t for c, t in values.items() if c in headers}
 
 
+def _checked_parts(content: bytes, all_sheets: bool, rows_at_once: int) -> Iterator[list[tuple]]:
+    """The rows of a workbook in parts. A workbook that is longer than one part
+    is read to its end first, so that one broken further down gives no rows."""
+    rows = decode_workbook(content, all_sheets)
+    part = list(islice(rows, rows_at_once))
+    if len(part) == rows_at_once:
+        for _ in rows:
+            pass
+        rows = islice(decode_workbook(content, all_sheets), rows_at_once, None)
+    while part:
+        yield part
+        part = list(islice(rows, rows_at_once))
+
+
 def decode_contents(files: DataFrame, headers: dict[str, str] | None = None,
                     all_sheets: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """Sheet rows of workbooks given as rows (path, content, and ``keep``).
 
     A workbook that cannot be decoded gives one row with only ``source_file``,
-    ``keep`` and ``error``, which is NULL in all other rows. Each workbook must
-    fit in one task.
+    ``keep`` and ``error``, which is NULL in all other rows. Each workbook file
+    must fit in one task.
     """
     ship_package(files.sparkSession)
     headers = headers or SALES_HEADERS
@@ -175,15 +221,18 @@ def decode_contents(files: DataFrame, headers: dict[str, str] | None = None,
                                           *[f"{c} string" for c in headers.values()], "error string"]))
     types = [pa.string(), pa.int64(), pa.int64(), *[pa.string()] * (len(headers) + 1)]
 
+    def rows_of(content: bytes) -> Iterator[list[tuple]]:
+        try:
+            for part in _checked_parts(content, all_sheets, ROWS_AT_ONCE):
+                yield [(sheet, index, row_num, *[found.get(h) for h in headers], None)
+                       for sheet, index, row_num, found in part]
+        except Exception as exc:
+            yield [(*[None] * (len(types) - 1), f"{type(exc).__name__}: {exc}")]
+
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i, content in enumerate(batch.column("content")):
-                try:
-                    rows = [(sheet, index, row_num, *[found.get(h) for h in headers], None)
-                            for sheet, index, row_num, found in decode_workbook(content.as_py(), all_sheets)]
-                except Exception as exc:
-                    rows = [(*[None] * (len(types) - 1), f"{type(exc).__name__}: {exc}")]
-                if rows:
+                for rows in rows_of(content.as_py()):
                     same = [c.take(pa.array([i] * len(rows))) for c in batch.columns[:-1]]
                     yield pa.RecordBatch.from_arrays(
                         same + [pa.array(x, t) for x, t in zip(zip(*rows), types)],

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import io
+import tracemalloc
 import zipfile
 
-from brandcast.sources.workbooks import decode_workbook
+import pytest
+
+from brandcast.sources import workbooks
+from brandcast.sources.workbooks import decode_contents, decode_workbook
 
 MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 
@@ -30,3 +34,47 @@ def test_rows_without_references_phonetic_hints_and_long_numbers():
             '<row><c r="B3"><v>1.50</v></c></row><row><c t="str"><f>1+1</f><v>2</v></c><c s="1"><v>1</v></c></row>')
     got = [(n, cells) for _, _, n, cells in decode_workbook(workbook(rows, strings, 'date1904="1"'))]
     assert got == [(2, {"A": "AB", "N": "12345678901234567"}), (3, {"N": "1.5"}), (4, {"A": "2", "N": "1904-01-02"})]
+
+
+def cells_of(rows, strings=""):
+    return [cells for *_, cells in decode_workbook(workbook(rows, strings))]
+
+
+def test_iso_dates_and_escaped_characters():
+    # The last text spells out an escape, which must stay as it is.
+    strings = ("<si><t>A</t></si><si><t>a_x000D_b_x000a_</t></si><si><t>_xD83D__xDE00__x005F_x000D_</t></si>"
+               "<si><r><t>no_x00</t></r><r><t>G0_</t></r></si>")
+    rows = ('<row><c t="s"><v>0</v></c></row>'
+            '<row><c t="d"><v>2020-02-29</v></c></row><row><c t="d" s="1"><v>2020-03-01T00:00:00.000</v></c></row>'
+            + "".join(f'<row><c t="s"><v>{i}</v></c></row>' for i in (1, 2, 3))
+            + '<row><c t="str"><v>f_x0009_</v></c></row><row><c t="inlineStr"><is><t>i_x0009_</t></is></c></row>'
+            '<row><c t="e"><v>#N/A</v></c></row><row><c t="d"/></row><row><c t="b"><v>1</v></c></row>')
+    assert [c.get("A") for c in cells_of(rows, strings)] == [
+        "2020-02-29", "2020-03-01", "a\rb\n", "\U0001F600_x000D_", "no_x00G0_", "f\t", "i\t", None, None, "True"]
+
+
+def long_sheet(rows, end=""):
+    return workbook('<row><c t="inlineStr"><is><t>ID_MARCA</t></is></c></row>'
+                    + "".join(f"<row><c><v>{i}</v></c></row>" for i in range(rows)) + end)
+
+
+def test_memory_does_not_grow_with_the_rows():
+    peaks = []
+    for rows in (2_000, 60_000):
+        content = long_sheet(rows)
+        tracemalloc.start()
+        assert sum(1 for _ in decode_workbook(content)) == rows
+        peaks.append(tracemalloc.get_traced_memory()[1] - len(content))
+        tracemalloc.stop()
+    assert peaks[1] < 1.5 * peaks[0]
+
+
+@pytest.mark.parametrize("end", ["", "<row><c><v>no number</v></c></row>"])
+def test_workbooks_of_several_parts(spark, end):
+    rows = 2 * workbooks.ROWS_AT_ONCE + 3
+    files = spark.createDataFrame([("long", long_sheet(rows, end)), ("short", long_sheet(2))],
+                                  "path string, content binary")
+    got = decode_contents(files).groupBy("source_file").agg({"row_num": "count", "brand_id": "max", "error": "count"})
+    found = {r[0]: tuple(r)[1:] for r in got.select(
+        "source_file", "count(row_num)", "count(error)").collect()}
+    assert found == {"long": (0, 1) if end else (rows, 0), "short": (2, 0)}
