@@ -24,14 +24,20 @@ from brandcast.llm.common import ready_for_python, stored, whole_text
 from brandcast.session import shared_path
 from brandcast.sources import storage
 
-#: Runs of these letters are words.
-LETTERS = r"[A-Za-zÀ-ÿ]+"
-LOWER_ASCII = {upper: upper + 32 for upper in range(ord("A"), ord("Z") + 1)}
 #: Different words that a task counts before it hands their counts on.
 WORDS_AT_ONCE = 500_000
 
 STATE = "word string, node string, is_word boolean, position int, edits int"
 
+#: Runs of these letters are words.
+LETTERS = r"[A-Za-zÀ-ÿ]+"
+LOWER_ASCII = {upper: upper + 32 for upper in range(ord("A"), ord("Z") + 1)}
+
+
+def lower_ascii(word: str) -> str:
+    """``word`` with A-Z, and no other letters, in lower case."""
+    return word.lower() if word.isascii() else word.translate(LOWER_ASCII)
+
 
 def word_counts(docs: DataFrame, text: str = "text", letters: str = LETTERS) -> DataFrame:
     """(word, n): how often each run of ``letters`` occurs, with A-Z in lower case."""
@@ -39,7 +45,7 @@ def word_counts(docs: DataFrame, text: str = "text", letters: str = LETTERS) ->
     runs = re.compile(letters)
 
     def hand_on(counts: Counter) -> pa.RecordBatch:
-        lowered = [word.translate(LOWER_ASCII) for word in counts]
+        lowered = list(map(lower_ascii, counts))
         return pa.RecordBatch.from_arrays(
             [pa.array(lowered, pa.string()), pa.array(counts.values(), pa.int64())], ["word", "n"])
 
@@ -167,7 +173,7 @@ def spelling_variants(docs: DataFrame, text: str = "text", min_letters: int = 6,
     """
     if times < 2:
         raise ValueError("times must be at least 2: a form must be more frequent than its variants")
-    words = stored(word_counts(docs.where(F.col(text).isNotNull()), text, letters)
+    words = stored(word_counts(docs, text, letters)
                    .where((F.length("word") >= min_letters) & (F.col("n") >= min_count)), "words")
     near = near_words(words.select("word")).join(words.select(F.col("word").alias("near"), "n"), "near")
     best = near.groupBy("word").agg(F.count("*").alias("n_near"),
