@@ -25,8 +25,22 @@ ROW_SCHEMA = ("source_file string, version_id bigint, sheet string, sheet_index
 VERSION_SCHEMA = "path string, changed_at timestamp, version_id bigint, deleted boolean"
 
 
+def latest_versions(versions: DataFrame) -> DataFrame:
+    """The latest version of each path. Deletions stay, since an older version may still arrive."""
+    return (versions.groupBy("path").agg(F.max(F.struct("changed_at", "version_id", "deleted")).alias("v"))
+            .select("path", "v.*"))
+
+
+def fold(spark: SparkSession, root: str, before: int) -> None:
+    """Fold both logs. Rows of replaced and deleted workbooks are left out."""
+    current = sales.current_workbooks(snapshots.read_log(spark, f"{root}/versions", VERSION_SCHEMA, before))
+    snapshots.fold_log(spark, f"{root}/rows", ROW_SCHEMA, lambda rows: _rows_of(current, rows), before)
+    snapshots.fold_log(spark, f"{root}/versions", VERSION_SCHEMA, latest_versions, before)
+
+
 def append_batch(versions: DataFrame, batch_id: int, root: str) -> None:
     """Log the rows of the batch's workbooks, then the versions, which makes them count."""
+    fold(versions.sparkSession, root, batch_id)
     found = versions.where(sales.discovery_rule(F.col("path")))
     rows = decode_contents(found.where("content IS NOT NULL"), keep=("version_id",))
     snapshots.write_batch_log(rows, f"{root}/rows", batch_id)
@@ -34,13 +48,16 @@ def append_batch(versions: DataFrame, batch_id: int, root: str) -> None:
                                            F.col("content").isNull().alias("deleted")), f"{root}/versions", batch_id)
 
 
+def _rows_of(current: DataFrame, rows: DataFrame) -> DataFrame:
+    return rows.join(current.withColumnRenamed("path", "source_file"), ["source_file", "version_id"],
+                     "left_semi").select(*rows.columns)
+
+
 def current_rows(spark: SparkSession, root: str) -> DataFrame:
     """The decoded rows of all current workbooks. Versions are listed first:
     rows that are logged meanwhile belong to versions not yet seen."""
     versions = snapshots.read_log(spark, f"{root}/versions", VERSION_SCHEMA)
-    current = sales.current_workbooks(versions).withColumnRenamed("path", "source_file")
-    rows = snapshots.read_log(spark, f"{root}/rows", ROW_SCHEMA)
-    return rows.join(current, ["source_file", "version_id"], "left_semi")
+    return _rows_of(sales.current_workbooks(versions), snapshots.read_log(spark, f"{root}/rows", ROW_SCHEMA))
 
 
 def current_table(spark: SparkSession, root: str) -> DataFrame:

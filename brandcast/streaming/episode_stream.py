@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from brandcast.functions.responses import EPISODES
 from brandcast.operators import episodes as ep
@@ -27,7 +28,14 @@ REJECT_SCHEMA = ("request_id string, attempt bigint, requested_at timestamp, sho
                  "page_offset bigint, status string, message string")
 
 
+def latest(versions: DataFrame) -> DataFrame:
+    return ep.latest_version(versions, "id", FIELDS).select(*StructType.fromDDL(VERSION_SCHEMA).names)
+
+
 def append_batch(batch: DataFrame, batch_id: int, root: str) -> None:
+    spark = batch.sparkSession
+    snapshots.fold_log(spark, f"{root}/versions", VERSION_SCHEMA, latest, batch_id)
+    snapshots.fold_log(spark, f"{root}/rejects", REJECT_SCHEMA, snapshots.all_rows, batch_id)
     classified = classify(EPISODES, batch).cache()
     rejected = classified.where(F.col("status").isin("transport_error", "api_error", "malformed"))
     snapshots.write_batch_log(
@@ -41,7 +49,7 @@ def append_batch(batch: DataFrame, batch_id: int, root: str) -> None:
 def current_table(spark: SparkSession, root: str) -> DataFrame:
     """The episode table as of the newest complete micro-batch."""
     versions = snapshots.read_log(spark, f"{root}/versions", VERSION_SCHEMA)
-    return ep.episode_columns(ep.latest_version(versions, "id", FIELDS))
+    return ep.episode_columns(latest(versions))
 
 
 def rejected(spark: SparkSession, root: str) -> DataFrame:

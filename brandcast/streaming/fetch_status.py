@@ -31,10 +31,18 @@ def _statuses(stream: DataFrame, endpoint, source: str) -> DataFrame:
                     utc_hour(F.col("requested_at")).alias("window_start"), "status"))
 
 
+def latest(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*KEY).agg(F.max("responses").alias("responses"))
+
+
+def append_batch(counts: DataFrame, batch_id: int, root: str) -> None:
+    snapshots.fold_log(counts.sparkSession, f"{root}/counts", COUNT_SCHEMA, latest, batch_id)
+    snapshots.write_batch_log(counts, f"{root}/counts", batch_id)
+
+
 def current_counts(spark: SparkSession, root: str) -> DataFrame:
     """The latest count of every hour, source and status."""
-    return (snapshots.read_log(spark, f"{root}/counts", COUNT_SCHEMA).groupBy(*KEY)
-            .agg(F.max("responses").alias("responses")))
+    return latest(snapshots.read_log(spark, f"{root}/counts", COUNT_SCHEMA))
 
 
 def run(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -46,7 +54,6 @@ def run(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     counts = (search.unionByName(episodes)
               .dropDuplicates(["source", "request_id", "attempt"])
               .groupBy(*KEY).agg(F.count("*").alias("responses")))
-    writer = (counts.writeStream.outputMode("update")
-              .foreachBatch(lambda df, bid: snapshots.write_batch_log(df, f"{root}/counts", bid)))
+    writer = counts.writeStream.outputMode("update").foreachBatch(lambda df, bid: append_batch(df, bid, root))
     snapshots.run_to_end(writer, f"{root}/_progress")
     return current_counts(spark, root)

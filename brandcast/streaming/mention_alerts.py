@@ -22,8 +22,14 @@ from brandcast.streaming import snapshots
 HIT_SCHEMA = "id string, pattern_id bigint, brand string, first_seen timestamp"
 
 
+def first_hits(hits: DataFrame) -> DataFrame:
+    return hits.groupBy("id", "pattern_id", "brand").agg(F.min("first_seen").alias("first_seen"))
+
+
 def append_batch(batch: DataFrame, batch_id: int, root: str, patterns: list) -> None:
     spark = batch.sparkSession
+    snapshots.fold_log(spark, f"{root}/hits", HIT_SCHEMA, first_hits, batch_id)
+    snapshots.fold_log(spark, f"{root}/alerts", HIT_SCHEMA, snapshots.all_rows, batch_id)
     items = (flatten_items(EPISODES, classify(EPISODES, batch),
                            keep=("requested_at",))
              .where(F.col("id").isNotNull()))
@@ -38,8 +44,7 @@ def append_batch(batch: DataFrame, batch_id: int, root: str, patterns: list) ->
 
 def current_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Every (id, pattern_id) hit so far, with the earliest time."""
-    return (snapshots.read_log(spark, f"{root}/hits", HIT_SCHEMA).groupBy("id", "pattern_id", "brand")
-            .agg(F.min("first_seen").alias("first_seen")))
+    return first_hits(snapshots.read_log(spark, f"{root}/hits", HIT_SCHEMA))
 
 
 def sent_alerts(spark: SparkSession, root: str) -> DataFrame:

@@ -32,6 +32,8 @@ def append_batch(files: DataFrame, batch_id: int, root: str, folder: str) -> Non
     statistics skip the row groups of most others.
     """
     spark = files.sparkSession
+    snapshots.fold_log(spark, f"{root}/table", TABLE_SCHEMA, DataFrame.distinct, batch_id)
+    snapshots.fold_log(spark, f"{root}/quarantine", QUARANTINE_SCHEMA, snapshots.all_rows, batch_id)
     rows = tables.sheet_rows(spark, folder)
     span = sales.file_discovery(files).agg(F.min("path").alias("low"), F.max("path").alias("high")).first()
     rows = rows.where(F.col("source_file").between(span.low, span.high))

@@ -14,7 +14,7 @@ import pytest
 from brandcast.plans import catalog, refresh
 from brandcast.sources import tables
 from brandcast.sources.workbooks import SALES_HEADERS, decode_workbook, decode_workbooks
-from brandcast.streaming import drop_folder
+from brandcast.streaming import drop_folder, snapshots
 from test_workbooks import workbook
 
 VERSIONS = "version_id long, path string, changed_at timestamp, content binary"
@@ -34,7 +34,9 @@ def quantities(df):
     return sorted(r.quantity for r in df.collect())
 
 
-def test_stream_follows_the_folder(spark, tmp_path):
+@pytest.mark.parametrize("batches_to_fold", [16, 1])
+def test_stream_follows_the_folder(spark, tmp_path, monkeypatch, batches_to_fold):
+    monkeypatch.setattr(snapshots, "BATCHES_TO_FOLD", batches_to_fold)
     root, arrived = str(tmp_path / "state"), []
     steps = [
         ([version(1, "a", sheet("1", "2", "x")), version(2, "b", sheet("2", "3"))], [1, 2, 3], ["x"]),

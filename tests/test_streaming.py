@@ -13,7 +13,7 @@ from brandcast.operators import responses
 from brandcast.operators.mentions import active_patterns, match_patterns
 from brandcast.plans import sales_jobs
 from brandcast.sources import tables
-from brandcast.streaming import episode_stream, fetch_status, mention_alerts, sales_files
+from brandcast.streaming import episode_stream, fetch_status, mention_alerts, sales_files, snapshots
 from oracle import rows_of_spark
 
 
@@ -34,7 +34,7 @@ def arrivals(spark, sf001, tmp_path):
             part = ranked.where(F.col("_h") == (1 - round_no) % 2).drop("_h")
             if round_no == 1:
                 part = part.unionByName(df.limit(3))
-            part.write.mode("append").parquet(f"{folder}/{name}.parquet")
+            part.repartition(3).write.mode("append").parquet(f"{folder}/{name}.parquet")
         if round_no == 0:
             tables.mention_patterns(spark, sf001).write.parquet(
                 f"{folder}/{tables.MENTION_PATTERNS}.parquet")
@@ -42,7 +42,33 @@ def arrivals(spark, sf001, tmp_path):
     return folder, arrive
 
 
-def test_streams_match_batch_after_restart(spark, sf001, arrivals, tmp_path):
+def test_folded_logs_open_the_base_and_newer_batches(spark, tmp_path):
+    root, schema = str(tmp_path), "k long, n long"
+    largest = lambda log: log.groupBy("k").agg(F.max("n").alias("n"))
+    write = lambda n: snapshots.write_batch_log(
+        spark.createDataFrame([(n % 3, n), (n % 3, 0)], schema), root, n)
+    for n in range(40):
+        snapshots.fold_log(spark, root, schema, largest, n)
+        write(n)
+        names = [path.rpartition("/")[2].partition("=")[0] for path in snapshots.parts(spark, root)[1]]
+        assert len(names) <= snapshots.BATCHES_TO_FOLD + 1 and names.count("base") == (n >= 16)
+    latest = {(k, max(n for n in range(40) if n % 3 == k)) for k in range(3)}
+    read = lambda: snapshots.read_log(spark, root, schema)
+    assert {tuple(r) for r in largest(read()).collect()} == latest
+    held = read().count()
+
+    # A batch that is repeated, and a base whose writing broke off, change nothing.
+    assert not snapshots.fold_log(spark, root, schema, largest, 39)
+    write(39)
+    (tmp_path / "base=000000000038").mkdir()
+    assert read().count() == held
+    assert {r.k for r in snapshots.read_log(spark, root, schema, before=2).collect()} == {0, 1}
+    assert snapshots.read_log(spark, str(tmp_path / "none"), schema).isEmpty()
+
+
+def test_streams_match_batch_after_restart(spark, sf001, arrivals, tmp_path, monkeypatch):
+    monkeypatch.setattr(snapshots, "BATCHES_TO_FOLD", 2)
+    monkeypatch.setattr(snapshots, "FILES_PER_BATCH", 1)
     folder, arrive = arrivals
     root = str(tmp_path / "state")
     arrive(0)
