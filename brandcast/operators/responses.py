@@ -198,14 +198,26 @@ def show_search_rank(search_responses: DataFrame) -> DataFrame:
                  F.avg(rank.cast("double")).alias("avg_rank")))
 
 
-def final_by(classified: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    """The row with the greatest ``order`` per ``keys`` (ties: the first
-    listed order column decides, then the next).
+def item_rows(endpoint: Endpoint, responses: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+    """``keep``, status and message of each response with the fields of its items.
 
-    ``max`` over a struct aggregates partially before the exchange, so a key
-    with many retries never gathers all its rows in one task.
+    One row for each item, and one with a NULL ``item_index`` for a response
+    without items. Bodies are parsed once and go no further.
     """
-    others = [c for c in classified.columns if c not in keys and c not in order]
-    latest = classified.groupBy(*keys).agg(
-        F.max(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in others])).alias("r"))
-    return latest.select(*keys, *[F.col(f"r.{c}").alias(c) for c in order + others])
+    exploded = classify(endpoint, responses).select(
+        *keep, "status", "message", F.posexplode_outer("items").alias("item_index", "element"))
+    return exploded.select(*keep, "status", "message", F.col("item_index").cast("bigint").alias("item_index"),
+                           *item_fields(endpoint, F.col("element")))
+
+
+def final_rows(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """The ``rows`` of the last response for each ``keys`` by ``order``, each once.
+
+    The last one is found on these columns alone, with a maximum that shrinks
+    repeated responses before the exchange. Repeated log rows collapse.
+    """
+    last = rows.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(F.max(F.struct(*order)).alias("_last"))
+    same = F.struct(*order).eqNullSafe(F.col("_last"))
+    for key in keys:
+        same &= F.col(key).eqNullSafe(F.col(f"_{key}"))
+    return rows.join(last, same, "left_semi").dropDuplicates([*keys, *order, "item_index"])

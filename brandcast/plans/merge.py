@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from brandcast.operators import episodes as ep
 from brandcast.plans import catalog
+from brandcast.session import staged
 
 
 def merge_latest(new: DataFrame, database: str, table: str, key: list[str], order: list[str],
@@ -20,7 +21,8 @@ def merge_latest(new: DataFrame, database: str, table: str, key: list[str], orde
     """Merge ``new`` into the stored table by ``key``; whether anything changed.
 
     The row with the greatest ``order`` stays; without ``order``, rows are only
-    added. ``new`` has one row for each key and the stored table's columns.
+    added. ``new`` has one row for each key and the stored table's columns. Rows
+    that change something are worked out once, then checked and merged.
     """
     spark = new.sparkSession
     if not catalog.attach_latest(spark, database, table, root):
@@ -28,12 +30,13 @@ def merge_latest(new: DataFrame, database: str, table: str, key: list[str], orde
         return True
     stored = catalog.read_table(spark, database, table)
     known = stored.select(*key, F.struct(F.lit(0), *order).alias("_known"))
-    later = new.join(known, key, "left").where(
+    changes = new.join(known, key, "left").where(
         F.col("_known").isNull() | (F.struct(F.lit(0), *order) > F.col("_known"))).drop("_known")
-    if later.isEmpty():
-        return False
-    kept = stored.join(later.select(*key), key, "left_anti")
-    catalog.replace_table(kept.unionByName(later), database, table, root)
+    with staged(changes, "changes") as later:
+        if later.isEmpty():
+            return False
+        kept = stored.join(later.select(*key), key, "left_anti")
+        catalog.replace_table(kept.unionByName(later), database, table, root)
     return True
 
 

@@ -18,6 +18,7 @@ counts on the driver, never data rows.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,10 +27,11 @@ from pyspark.sql import functions as F
 from brandcast.functions import cells
 from brandcast.functions.responses import EPISODES, SEARCH, Endpoint
 from brandcast.operators import mentions, sales
-from brandcast.operators.responses import classify, final_by, flatten_items
+from brandcast.operators.episodes import latest_version
+from brandcast.operators.responses import final_rows, item_rows
 from brandcast.plans import catalog
 from brandcast.sources import csv_stage, tables, workbooks
-from brandcast.session import shared_path
+from brandcast.session import shared_path, staged
 
 SALES_DATABASE = "sales"
 SALES_TABLE = "sales"
@@ -226,33 +228,40 @@ def refresh_drop_folder(versions: DataFrame, database: str = SALES_DATABASE, tab
     return load_valid_sales(rows.where("error IS NULL"), rows.where("error IS NOT NULL"), database, table, root)
 
 
-def final_responses(responses: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    """The last response per ``keys`` by ``order``; repeated log rows collapse."""
-    return final_by(responses, keys, order)
-
-
 def _typed_episode_items(items: DataFrame) -> DataFrame:
     return items.select(
         "id", "name", "description", cells.parse_date(F.col("release_date")).alias("release_date"),
         "duration_ms", "language", "explicit", "type")
 
 
-def strict_checks(endpoint: Endpoint, classified: DataFrame, items: DataFrame,
-                  invalid: dict | None = None) -> DataFrame:
-    """One row per check: failed statuses, missing fields, invalid fields."""
-    statuses = ["transport_error", "api_error", "malformed", "empty"]
-    status_counts = classified.agg(*[F.count_if(F.col("status") == s).alias(s)
-                                     for s in statuses])
-    status_rows = status_counts.select(F.inline(F.array(*[
-        F.struct(F.lit(s).alias("check"), F.col(s).alias("count")) for s in statuses])))
-    checks = [F.struct(F.lit(f"missing:{f}").alias("check"),
-                       F.count_if(F.col(f).isNull()).alias("count"))
-              for f in endpoint.field_names]
-    for field, bad in (invalid or {}).items():
-        checks.append(F.struct(F.lit(f"invalid:{field}").alias("check"),
-                               F.count_if(bad).alias("count")))
-    field_rows = items.agg(F.array(*checks).alias("c")).select(F.inline("c"))
-    return status_rows.unionByName(field_rows)
+def strict_checks(endpoint: Endpoint, final: DataFrame, invalid: dict | None = None) -> DataFrame:
+    """One row per check: failed statuses, missing fields, invalid fields.
+
+    ``final`` has the item rows of all final responses; all counts are one aggregate.
+    """
+    response, item = F.coalesce("item_index", F.lit(0)) == 0, F.col("item_index").isNotNull()
+    bad = {s: response & (F.col("status") == s) for s in ("transport_error", "api_error", "malformed", "empty")}
+    bad |= {f"missing:{f}": item & F.col(f).isNull() for f in endpoint.field_names}
+    bad |= {f"invalid:{f}": item & rule for f, rule in (invalid or {}).items()}
+    return final.agg(F.array(*[F.struct(F.lit(name).alias("check"), F.count_if(rule).alias("count"))
+                               for name, rule in bad.items()]).alias("c")).select(F.inline("c"))
+
+
+def _refresh_strictly(endpoint: Endpoint, responses: DataFrame, load: Callable[[DataFrame], DataFrame],
+                      database: str, table: str, root: str | None, raise_on_violation: bool,
+                      invalid: dict | None = None) -> RefreshResult:
+    """Replace the table with what ``load`` makes of the final responses' items,
+    or change nothing when any check fails."""
+    with staged(item_rows(endpoint, responses, ("request_id", "attempt")), table) as rows:
+        final = final_rows(rows, ["request_id"], ["attempt"])
+        checks = _materialised_counts(strict_checks(endpoint, final, invalid))
+        if _all_zero(checks, ["count"]):
+            items = final.where("item_index IS NOT NULL")
+            return RefreshResult(checks, loaded=True,
+                                 location=catalog.replace_table(load(items), database, table, root))
+    if raise_on_violation:
+        raise RefreshRejected(f"{endpoint.name} responses failed the checks; table left unchanged", checks)
+    return RefreshResult(checks, loaded=False)
 
 
 def refresh_shows(spark: SparkSession, folder: str, database: str = PODCAST_DATABASE,
@@ -260,17 +269,9 @@ def refresh_shows(spark: SparkSession, folder: str, database: str = PODCAST_DATA
                   raise_on_violation: bool = True) -> RefreshResult:
     """Strict show refresh over the final attempt of every search request."""
     catalog.attach_latest(spark, database, table, root)
-    final = final_responses(tables.search_responses(spark, folder), ["request_id"], ["attempt"])
-    classified = classify(SEARCH, final)
-    items = flatten_items(SEARCH, classified)
-    checks = _materialised_counts(strict_checks(SEARCH, classified, items))
-    if not _all_zero(checks, ["count"]):
-        if raise_on_violation:
-            raise RefreshRejected("show responses failed the checks; table left unchanged",
-                                  checks)
-        return RefreshResult(checks, loaded=False)
-    location = catalog.replace_table(items.select(*SEARCH.field_names), database, table, root)
-    return RefreshResult(checks, loaded=True, location=location)
+    return _refresh_strictly(SEARCH, tables.search_responses(spark, folder),
+                             lambda items: items.select(*SEARCH.field_names),
+                             database, table, root, raise_on_violation)
 
 
 def refresh_episodes(spark: SparkSession, folder: str, database: str = PODCAST_DATABASE,
@@ -278,58 +279,45 @@ def refresh_episodes(spark: SparkSession, folder: str, database: str = PODCAST_D
                      raise_on_violation: bool = True) -> RefreshResult:
     """Strict episode refresh; publishes the mention view after a load."""
     restore_episodes(spark, database, table, root)
-    final = final_responses(tables.episode_responses(spark, folder), ["request_id"], ["attempt"])
-    classified = classify(EPISODES, final)
-    items = flatten_items(EPISODES, classified)
-    checks = _materialised_counts(
-        strict_checks(EPISODES, classified, items, {"release_date": cells.present_but_not_date(F.col("release_date"))}))
-    if not _all_zero(checks, ["count"]):
-        if raise_on_violation:
-            raise RefreshRejected("episode responses failed the checks; table left unchanged",
-                                  checks)
-        return RefreshResult(checks, loaded=False)
-    location = catalog.replace_table(_typed_episode_items(items), database, table, root)
-    publish_mentions(spark, database, table)
-    return RefreshResult(checks, loaded=True, location=location)
+    result = _refresh_strictly(EPISODES, tables.episode_responses(spark, folder), _typed_episode_items,
+                               database, table, root, raise_on_violation,
+                               {"release_date": cells.present_but_not_date(F.col("release_date"))})
+    if result.loaded:
+        publish_mentions(spark, database, table)
+    return result
 
 
-def lenient_episode_table(episode_responses: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(episode table, rejected responses) of the lenient refresh.
+PAGE_KEYS, PAGE_ORDER = ["show_id", "page_offset"], ["requested_at", "attempt", "request_id"]
 
-    The final response of each page is the latest by requested_at, then
-    attempt. Pages whose final response is not ok contribute nothing; the
-    rest give their items, merged to the latest version per episode id.
-    """
-    final = final_responses(episode_responses, ["show_id", "page_offset"],
-                            ["requested_at", "attempt"])
-    classified = classify(EPISODES, final)
-    items = flatten_items(EPISODES, classified,
-                          keep=("request_id", "attempt", "requested_at"))
+
+def latest_page_items(final: DataFrame) -> DataFrame:
+    """The latest version of each episode in ``final``, the item rows of the
+    final response of every page."""
     fields = [f for f in EPISODES.field_names if f != "id"]
-    winner = F.max(F.struct("requested_at", "attempt", "request_id", "item_index",
-                            *fields)).alias("w")
-    latest = (items.where(F.col("id").isNotNull()).groupBy("id").agg(winner)
-              .select("id", *[F.col(f"w.{f}").alias(f) for f in fields]))
-    rejects = (classified.where(F.col("status").isin("transport_error", "api_error", "malformed"))
-               .select(F.lit("episodes").alias("source"), "request_id", "attempt",
-                       "requested_at", "status", "message"))
-    return _typed_episode_items(latest), rejects
+    return _typed_episode_items(latest_version(final, "id", fields))
 
 
 def refresh_episodes_lenient(spark: SparkSession, folder: str,
                              database: str = PODCAST_DATABASE, table: str = EPISODES_TABLE,
                              root: str | None = None) -> RefreshResult:
-    """Load what parsed. When no response has an episode, as in an outage, the
-    previous table stays and RefreshRejected carries the rejected responses."""
+    """Load what parsed. Final responses that failed contribute nothing and
+    replace the table of rejected responses. When no response has an episode, as
+    in an outage, the previous table stays and RefreshRejected carries them."""
     restore_episodes(spark, database, table, root)
-    episodes, rejects = lenient_episode_table(tables.episode_responses(spark, folder))
     counts: dict = {}
-    location = catalog.write_version(episodes, database, table, root, counts)
+    rejects = f"{table}_rejects"
+    with staged(item_rows(EPISODES, tables.episode_responses(spark, folder), (*PAGE_KEYS, *PAGE_ORDER)), table) as rows:
+        final = final_rows(rows, PAGE_KEYS, PAGE_ORDER)
+        failed = final.where(F.col("status").isin("transport_error", "api_error", "malformed"))
+        catalog.replace_table(failed.select(F.lit("episodes").alias("source"), "request_id", "attempt",
+                                            "requested_at", "status", "message"), database, rejects, root)
+        location = catalog.write_version(latest_page_items(final), database, table, root, counts)
+    set_aside = catalog.read_table(spark, database, rejects)
     if not counts[table]:
-        raise RefreshRejected("no episode in any response; table left unchanged", rejects)
+        raise RefreshRejected("no episode in any response; table left unchanged", set_aside)
     catalog.point_table(spark, database, table, location)
     publish_mentions(spark, database, table)
-    return RefreshResult(None, loaded=True, location=location, rows_loaded=counts, rejects=rejects)
+    return RefreshResult(None, loaded=True, location=location, rows_loaded=counts, rejects=set_aside)
 
 
 def stage_csv(df: DataFrame, target: str) -> DataFrame:

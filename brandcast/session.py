@@ -8,8 +8,11 @@ no such folder (a laptop, a unit test) gets a fresh temporary one.
 from __future__ import annotations
 
 import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC timestamps, adaptive execution with
 # partition coalescing and skew splitting, Arrow for the few Python stages.
@@ -74,6 +77,21 @@ def shared_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_root(spark), "brandcast", *parts])
 
 
+@contextmanager
+def staged(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """``df`` written once to the shared folder, for steps that read it several
+    times. The files go when the block ends, so nothing read from them may be
+    used later."""
+    from brandcast.sources import storage
+
+    spark, path = df.sparkSession, shared_path(df.sparkSession, "stage", f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    try:
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        storage.remove(spark, path)
+
+
 _SHIPPED: set[str] = set()
 
 

@@ -6,7 +6,9 @@ from collections import Counter
 
 import pytest
 
+from brandcast.functions.responses import EPISODES
 from brandcast.operators import episodes as ep
+from brandcast.operators.responses import final_rows, item_rows
 from brandcast.plans import catalog, merge, refresh
 from brandcast.sources import tables
 
@@ -36,6 +38,18 @@ def test_merge_in_steps_equals_one_batch(spark, odd, tmp_path, what):
     assert rows_of(get(spark, store, table)) == rows_of(batch(log))
 
 
+def test_bodies_are_parsed_where_they_are_read(spark, odd):
+    rows = item_rows(EPISODES, tables.episode_responses(spark, odd), ("request_id", "attempt"))
+    assert "body" not in rows.columns and "Exchange" not in rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_final_rows_against_plain_python(spark):
+    rows = [("a", 1, 0), ("a", 2, None), ("a", 2, None), ("b", 1, 0), ("b", 1, 1), ("b", 1, 0), (None, None, 0)]
+    got = final_rows(spark.createDataFrame(rows, "k string, n long, item_index long"), ["k"], ["n"]).collect()
+    assert sorted(map(tuple, got), key=str) == sorted(
+        [("a", 2, None), ("b", 1, 0), ("b", 1, 1), (None, None, 0)], key=str)
+
+
 def write_log(spark, folder, bodies):
     rows = [(f"r{i}", 1, None, 200, b, None, "s", 50 * i) for i, b in enumerate(bodies)]
     spark.createDataFrame(rows, RESPONSES).write.parquet(f"{folder}/episode_responses.parquet")
