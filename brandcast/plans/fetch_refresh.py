@@ -26,9 +26,13 @@ from brandcast.sources import fetch
 
 SHOWS, EPISODE_TABLE = "show_versions", "episode_versions"
 SENDINGS = 2
+#: Seconds that a run waits to send a request again. When the API asks for more, the next run sends it.
+LONGEST_WAIT = 900
 
 #: Sends requests (request_id, attempt, url and their keys) with headers and a
-#: timeout; returns them with requested_at, http_status, body, transport_error.
+#: timeout; returns them with requested_at, http_status, body, transport_error
+#: and, where the API can ask to wait, retry_at. Requests to send again have the
+#: time until which they must be held back as not_before.
 Sender = Callable[[DataFrame, dict, float], DataFrame]
 
 
@@ -38,15 +42,21 @@ def fetch_answers(endpoint: Endpoint, requests: DataFrame, keys: list[str], log:
     """All answers to ``requests``, saved under ``log``, a folder of this run.
 
     ``keys`` tell requests apart. A request whose first answer is not ok is
-    sent once more; no other request is sent twice.
+    sent once more, after the time for which the answer asked to wait; no other
+    request is sent twice.
     """
     spark = requests.sparkSession
     todo = fetch.with_request_ids(requests, keys).repartition(*keys)
     for attempt in range(1, SENDINGS + 1):
         path = f"{log}/sending={attempt}"
         send(todo.withColumn("attempt", F.lit(attempt).cast("long")), headers, timeout).write.parquet(path)
-        failed = classify(endpoint, spark.read.parquet(path)).where("status <> 'ok'").select(*keys)
-        todo = todo.join(failed, keys, "left_semi")
+        failed = classify(endpoint, spark.read.parquet(path)).where("status <> 'ok'")
+        if "retry_at" in failed.columns:
+            wait = F.unix_timestamp("retry_at") - F.unix_timestamp("requested_at")
+            todo = todo.drop("not_before").join(failed.where(wait.isNull() | (wait <= LONGEST_WAIT)).select(
+                *keys, F.col("retry_at").alias("not_before")), keys)
+        else:
+            todo = todo.join(failed, keys, "left_semi")
     return spark.read.parquet(*[f"{log}/sending={n}" for n in range(1, SENDINGS + 1)])
 
 

@@ -9,7 +9,8 @@ partitions bounds how many requests are in flight at once.
 
 The transport is a plain function ``(url, headers, timeout) -> (status, body)``
 that raises on transport failure, so tests and other protocols can inject
-their own. Headers (and any token in them) never enter a column or a log.
+their own. A third value, if any, is the number of seconds for which the API
+asks not to be called again, as rate limits do. Headers (and any token in them) never enter a column or a log.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from email.utils import parsedate_to_datetime
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -29,13 +31,13 @@ from pyspark.sql.types import StructType
 from brandcast.session import ship_package
 from brandcast.streaming import snapshots
 
-Transport = Callable[[str, dict, float], tuple[int, str]]
+Transport = Callable[[str, dict, float], tuple]
 
 RESPONSE_SCHEMA = ("request_id string, attempt bigint, requested_at timestamp, "
                    "http_status bigint, body string, transport_error string, url string")
 
 ANSWER_TYPES = {"requested_at": pa.timestamp("us", tz="UTC"), "http_status": pa.int64(),
-                "body": pa.string(), "transport_error": pa.string()}
+                "body": pa.string(), "transport_error": pa.string(), "retry_at": pa.timestamp("us", tz="UTC")}
 
 DEFAULT_TIMEOUT = 5.0
 #: Requests that one task has under way at the same time.
@@ -50,14 +52,28 @@ def json_headers(token: str | None) -> dict[str, str]:
     return headers
 
 
-def http_get(url: str, headers: dict, timeout: float) -> tuple[int, str]:
+def seconds_to_wait(retry_after: str | None, now: dt.datetime | None = None) -> float | None:
+    """The value of a ``Retry-After`` header, a number of seconds or a date, in seconds."""
+    text = (retry_after or "").strip()
+    if text.isdecimal():
+        return float(text)
+    try:
+        until = parsedate_to_datetime(text)
+    except ValueError:
+        return None
+    until = until if until.tzinfo else until.replace(tzinfo=dt.timezone.utc)
+    return max(0.0, (until - (now or dt.datetime.now(dt.timezone.utc))).total_seconds())
+
+
+def http_get(url: str, headers: dict, timeout: float) -> tuple[int, str, float | None]:
     """GET with the standard library; HTTP error statuses still return their body."""
     request = urllib.request.Request(url, headers=headers, method="GET")
     try:
         with urllib.request.urlopen(request, timeout=timeout) as reply:
-            return reply.status, reply.read().decode("utf-8", errors="replace")
+            return reply.status, reply.read().decode("utf-8", errors="replace"), None
     except urllib.error.HTTPError as error:
-        return error.code, error.read().decode("utf-8", errors="replace")
+        return (error.code, error.read().decode("utf-8", errors="replace"),
+                seconds_to_wait(error.headers.get("Retry-After")))
 
 
 def _send_all(transport: Transport, headers: dict, timeout: float):
@@ -66,19 +82,26 @@ def _send_all(transport: Transport, headers: dict, timeout: float):
     A few requests are under way at once, and their answers are handed on
     before the next ones are sent, so that few bodies are held in memory.
     """
-    def answer(url: str) -> tuple:
-        sent_at = dt.datetime.now(dt.timezone.utc)
+    def answer(url: str, not_before: dt.datetime | None) -> tuple:
+        now = lambda: dt.datetime.now(dt.timezone.utc)
+        if not_before:
+            time.sleep(max(0.0, (not_before - now()).total_seconds()))
+        sent_at = now()
         try:
-            return (sent_at, *transport(url, headers, timeout), None)
+            status, body, *wait = transport(url, headers, timeout)
         except Exception as exc:
-            return sent_at, None, None, f"{type(exc).__name__}: {exc}"
+            return sent_at, None, None, f"{type(exc).__name__}: {exc}", None
+        retry_at = now() + dt.timedelta(seconds=wait[0]) if wait and wait[0] is not None else None
+        return sent_at, status, body, None, retry_at
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with ThreadPoolExecutor(REQUESTS_AT_ONCE) as pool:
             for batch in batches:
                 for at in range(0, batch.num_rows, REQUESTS_AT_ONCE):
                     part = batch.slice(at, REQUESTS_AT_ONCE)
-                    answers = zip(*pool.map(answer, part.column("url").to_pylist()))
+                    due = (part.column("not_before").to_pylist() if "not_before" in part.schema.names
+                           else [None] * part.num_rows)
+                    answers = zip(*pool.map(answer, part.column("url").to_pylist(), due))
                     yield pa.RecordBatch.from_arrays(
                         [*part.columns, *[pa.array(x, t) for x, t in zip(answers, ANSWER_TYPES.values())]],
                         [*part.schema.names, *ANSWER_TYPES])
@@ -88,11 +111,16 @@ def _send_all(transport: Transport, headers: dict, timeout: float):
 def send_requests(requests: DataFrame, headers: dict, timeout: float = DEFAULT_TIMEOUT,
                   transport: Transport | None = None) -> DataFrame:
     """``requests`` (with a ``url``) and what came back: requested_at,
-    http_status, body, transport_error. Nothing is sent before the result is
-    read, and everything is sent again when it is read again: write it first."""
+    http_status, body, transport_error, and retry_at when the API asked to wait.
+
+    A request with a ``not_before`` time is held back until then. Nothing is
+    sent before the result is read, and everything is sent again when it is read
+    again: write it first.
+    """
     ship_package(requests.sparkSession)
     schema = StructType(requests.schema.fields + StructType.fromDDL(
-        "requested_at timestamp, http_status bigint, body string, transport_error string").fields)
+        "requested_at timestamp, http_status bigint, body string, transport_error string, "
+        "retry_at timestamp").fields)
     return requests.mapInArrow(_send_all(transport or http_get, dict(headers), timeout), schema)
 
 

@@ -5,12 +5,21 @@ Terms, shows, episodes and errors are made up for the test.
 
 from __future__ import annotations
 
+import datetime as dt
+import io
 import json
+import os
+import time
+import urllib.error
+import urllib.request
+from collections import Counter
 from functools import partial
 
 import pytest
 
+from brandcast.functions.responses import SEARCH
 from brandcast.operators import mentions
+from brandcast.operators.responses import classify
 from brandcast.plans import catalog, fetch_refresh
 from brandcast.plans.refresh import MENTION_VIEW, RefreshRejected
 from brandcast.sources import fetch
@@ -43,6 +52,43 @@ def stub_api():
     return api, down
 
 
+def rate_limited(folder, wait):
+    """A transport that turns each URL away at first, and again when it is called before ``wait`` seconds are over."""
+    def api(url, headers, timeout):
+        seen = os.path.join(folder, url.rpartition("/")[2])
+        if not os.path.exists(seen) or time.time() < os.path.getmtime(seen) + wait:
+            open(seen, "w").close()
+            return 429, '{"error": {"status": 429, "message": "API rate limit exceeded"}}', wait
+        return 200, json.dumps({"shows": {"items": [{"id": "a", "name": "a", "description": "d", "total_episodes": 1}]}})
+
+    return api
+
+
+@pytest.mark.parametrize("wait, sendings", [
+    (3, {1: "api_error", 2: "ok"}), (fetch_refresh.LONGEST_WAIT + 5, {1: "api_error"})])
+def test_second_sending_waits_as_long_as_the_answer_asks(spark, tmp_path, wait, sendings):
+    requests = spark.createDataFrame([(n, f"http://made.up/{n}") for n in range(20)], "term_id long, url string")
+    (tmp_path / "seen").mkdir()
+    send = partial(fetch.send_requests, transport=rate_limited(str(tmp_path / "seen"), wait))
+    answers = fetch_refresh.fetch_answers(SEARCH, requests, ["term_id"], str(tmp_path / "log"), HEADERS, send)
+    got = classify(SEARCH, answers).collect()
+    assert Counter((r.term_id, r.attempt, r.status) for r in got) == Counter(
+        (n, attempt, status) for n in range(20) for attempt, status in sendings.items())
+
+
+def test_waiting_times_in_headers(monkeypatch):
+    now = dt.datetime(2022, 5, 1, 10, tzinfo=dt.timezone.utc)
+    values = {"30": 30, " 0 ": 0, "Sun, 01 May 2022 10:01:30 GMT": 90, "Sun, 01 May 2022 09:00:00 GMT": 0,
+              "soon": None, "-5": None, "": None, None: None}
+    assert {v: fetch.seconds_to_wait(v, now) for v in values} == values
+
+    def refuse(request, timeout):
+        raise urllib.error.HTTPError(request.full_url, 429, "slow down", {"Retry-After": "7"}, io.BytesIO(b"{}"))
+
+    monkeypatch.setattr(urllib.request, "urlopen", refuse)
+    assert fetch.http_get("http://made.up/", {}, 5) == (429, "{}", 7)
+
+
 def test_from_search_terms_to_the_mention_view(spark, tmp_path):
     terms = spark.createDataFrame([(1, "x", None), (2, "y", "BR"), (3, "lost", None)],
                                   "term_id long, term string, market string")
