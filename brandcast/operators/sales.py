@@ -283,20 +283,40 @@ def _row_digest(seed: str) -> Column:
     return F.xxhash64(*parts).cast("decimal(20,0)")
 
 
+def _differing(pairs: DataFrame, read_rows: DataFrame) -> DataFrame:
+    """The ``pairs`` (file_a, file_b) in which some row occurs more often in one
+    workbook than in the other."""
+    end = lambda name, sign: F.struct(F.col(name).alias("source_file"), F.lit(sign).alias("more"))
+    ends = pairs.select("file_a", "file_b", F.inline(F.array(end("file_a", 1), end("file_b", -1))))
+    return (read_rows.join(ends, "source_file").groupBy("file_a", "file_b", *SALES_COLUMNS)
+            .agg(F.sum("more").alias("more")).where("more <> 0").select("file_a", "file_b").distinct())
+
+
 def duplicate_workbooks(read_rows: DataFrame) -> DataFrame:
     """Pairs of workbooks whose rows are equal as multisets of the six cells.
 
-    Each workbook gets an order-free fingerprint: its row count and two sums of
-    independent 64-bit row digests. Workbooks are then paired on equal
-    fingerprints, which only true copies share (a false match needs a
-    128-bit collision). No workbook's rows are ever gathered in one place.
+    Candidates share an order-free fingerprint: the row count and two sums of
+    64-bit row digests. Each is compared with the first candidate of its
+    fingerprint by the counts of every distinct row. Those equal to it are
+    equal to each other. The rest, which only colliding digests leave over, is
+    compared pair by pair. No workbook's rows are ever gathered in one place.
     """
     prints = (read_rows.groupBy("source_file")
               .agg(F.count("*").alias("rows"),
                    F.sum(_row_digest("a")).alias("digest_a"),
                    F.sum(_row_digest("b")).alias("digest_b")))
-    left = prints.select(F.col("source_file").alias("file_a"), "rows", "digest_a", "digest_b")
-    right = prints.select(F.col("source_file").alias("file_b"), "rows", "digest_a", "digest_b")
-    return (left.join(right, ["rows", "digest_a", "digest_b"])
-            .where(F.col("file_a") < F.col("file_b"))
-            .select("file_a", "file_b", F.col("rows").cast("bigint").alias("rows")))
+    same_print = ["rows", "digest_a", "digest_b"]
+    first = prints.groupBy(*same_print).agg(F.min("source_file").alias("first"), F.count("*").alias("files"))
+    files = prints.join(first.where("files > 1"), same_print).select("source_file", "first", "rows")
+    differing = _differing(files.where("source_file <> first").select(
+        F.col("first").alias("file_a"), F.col("source_file").alias("file_b")), read_rows).select(
+            F.col("file_b").alias("source_file"))
+
+    def pairs(of: DataFrame) -> DataFrame:
+        left, right = (of.select("first", "rows", F.col("source_file").alias(name)) for name in ("file_a", "file_b"))
+        return left.join(right, ["first", "rows"]).where("file_a < file_b").select(
+            "file_a", "file_b", F.col("rows").cast("bigint").alias("rows"))
+
+    left_over = pairs(files.join(differing, "source_file", "left_semi"))
+    return pairs(files.join(differing, "source_file", "left_anti")).unionByName(
+        left_over.join(_differing(left_over, read_rows), ["file_a", "file_b"], "left_anti"))

@@ -9,13 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from brandcast.functions.responses import EPISODES
 from brandcast.operators import episodes as ep
 from brandcast.plans import refresh, sales_jobs
 from brandcast.sources import tables
 
-EPISODE_STORED = ["id", "name", "description", "release_date", "duration_ms", "language",
-                  "explicit", "type"]
-
 
 def sales_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Contract counts of the strict refresh; the table is replaced only if all are 0."""
@@ -49,7 +47,7 @@ def episodes_refresh_lenient(spark: SparkSession, folder: str) -> DataFrame:
 
 def episodes_csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """The episode table staged as CSV and read back with its types."""
-    table = ep.episodes_upsert(tables.episode_responses(spark, folder)).select(*EPISODE_STORED)
+    table = ep.episodes_upsert(tables.episode_responses(spark, folder)).select(*EPISODES.field_names)
     return refresh.stage_csv(table, refresh.default_stage_target(spark, "episodes_csv"))
 
 

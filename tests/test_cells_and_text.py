@@ -63,17 +63,17 @@ def test_url_encoding_matches_rfc3986(spark):
 
 # Descriptions made up for the test: accents, case, a decomposed accent, NULL.
 REGEX_CASES = [
-    ("Boticário", True, True), ("BOTICÁRIO", True, False), ("BOTICARIO", True, False),
-    ("boticarios", True, False), ("Boticàrio", False, False),
-    ("Botica\u0301rio", False, False), (None, False, False),
+    ("Floricário", True, True), ("FLORICÁRIO", True, False), ("FLORICARIO", True, False),
+    ("floricarios", True, False), ("Floricàrio", False, False),
+    ("Florica\u0301rio", False, False), (None, False, False),
 ]
 
 
 def test_mention_regex_ignores_case_with_unicode_folding(spark):
     df = spark.createDataFrame([(str(i), f"ep {i}", d) for i, (d, _, _) in enumerate(REGEX_CASES)],
                                "id string, name string, description string")
-    kept = {r.id for r in mentions.mention_view(df, "(boticário|boticario)").collect()}
-    exact = {r.id for r in mentions.exact_mentions(df, "Boticário").collect()}
+    kept = {r.id for r in mentions.mention_view(df, "(floricário|floricario)").collect()}
+    exact = {r.id for r in mentions.exact_mentions(df, "Floricário").collect()}
     for i, (_, in_view, in_exact) in enumerate(REGEX_CASES):
         assert (str(i) in kept) == in_view
         assert (str(i) in exact) == in_exact

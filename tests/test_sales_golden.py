@@ -13,6 +13,7 @@ import tempfile
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from brandcast.operators import identity, reports, sales
 from brandcast.plans import refresh
@@ -76,6 +77,20 @@ def test_discovery_and_reports(drop):
     assert pairs == {("drop/a.xlsx", "drop/a_copy.xlsx", 4)}
 
 
+@pytest.mark.parametrize("colliding", [False, True])
+def test_duplicate_workbooks_compare_rows_not_only_digests(spark, monkeypatch, colliding):
+    if colliding:
+        monkeypatch.setattr(sales, "_row_digest", lambda seed: F.lit(1).cast("decimal(20,0)"))
+    x, y, z = ("1", "A", "1", "L", "2020-01-01", "1"), ("1", "A", "1", "L", None, "1"), (None,) * 6
+    books = {"a": [x, x, y], "b": [x, y, y], "c": [y, x, x], "d": [x, y, y], "e": [y, y, x], "f": [x, y, z],
+             "g": [z, x, y], "h": [x, y], "i": [x, x, x], "j": [x, x]}
+    rows = [(name, n, *cells) for name, book in books.items() for n, cells in enumerate(book)]
+    got = sales.duplicate_workbooks(spark.createDataFrame(
+        rows, "source_file string, row_num long, " + ", ".join(f"{c} string" for c in sales.SALES_COLUMNS)))
+    assert sorted(map(tuple, got.collect())) == [
+        (a, b, len(books[a])) for a in books for b in books if a < b and Counter(books[a]) == Counter(books[b])]
+
+
 def test_quarantine_reasons(spark):
     # Bad cells made up for the test.
     bad = [("1", "", "1", "X", "2020-02-30", "3.7"), (None, "TOTAL GERAL", None, None, None, "9"),
