@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brandcast.session import shared_path
+from brandcast.session import scratch_path
 
 
 def _written(df: DataFrame, root: str, step: int) -> DataFrame:
@@ -39,7 +37,7 @@ def connected_components(links: DataFrame, left: str = "left", right: str = "rig
     scheme), so that passes grow with the logarithm of a chain's length. Only
     minima and joins are used: the links of a hub are never gathered.
     """
-    root = shared_path(links.sparkSession, "components", uuid.uuid4().hex)
+    root = scratch_path(links.sparkSession, "components", "links")
     pairs = links.select(F.col(left).alias("a"), F.col(right).alias("b")).where("a <> b").select(
         F.greatest("a", "b").alias("node"), F.least("a", "b").alias("near")).distinct()
     step = 0

@@ -11,6 +11,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -77,19 +78,43 @@ def shared_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_root(spark), "brandcast", *parts])
 
 
+_SCRATCH: ContextVar[list[str] | None] = ContextVar("scratch", default=None)
+
+
+def scratch_path(spark: SparkSession, *parts: str) -> str:
+    """A new path under the shared folder for intermediate data."""
+    path = shared_path(spark, *parts[:-1], f"{parts[-1]}-{uuid.uuid4().hex}")
+    if _SCRATCH.get() is not None:
+        _SCRATCH.get().append(path)
+    return path
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """Delete all intermediate data made in this block when it ends. Results
+    that are still to be computed from it must be written before."""
+    from brandcast.sources import storage
+
+    made: list[str] = []
+    outer = _SCRATCH.set(made)
+    try:
+        yield
+    finally:
+        _SCRATCH.reset(outer)
+        for path in made:
+            storage.remove(spark, path)
+
+
 @contextmanager
 def staged(df: DataFrame, name: str) -> Iterator[DataFrame]:
     """``df`` written once to the shared folder, for steps that read it several
     times. The files go when the block ends, so nothing read from them may be
     used later."""
-    from brandcast.sources import storage
-
-    spark, path = df.sparkSession, shared_path(df.sparkSession, "stage", f"{name}-{uuid.uuid4().hex}")
-    df.write.parquet(path)
-    try:
+    spark = df.sparkSession
+    with scratch(spark):
+        path = scratch_path(spark, "stage", name)
+        df.write.parquet(path)
         yield spark.read.schema(df.schema).parquet(path)
-    finally:
-        storage.remove(spark, path)
 
 
 _SHIPPED: set[str] = set()
