@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from brandcast.session import shared_path, ship_package
+from brandcast.session import scratch_path, ship_package
 
 
 def stored(df: DataFrame, name: str, codec: str = "zstd") -> DataFrame:
@@ -16,11 +16,25 @@ def stored(df: DataFrame, name: str, codec: str = "zstd") -> DataFrame:
     For results that several later steps read: they are computed once, and a
     lost executor does not lose them.
     """
-    path = shared_path(df.sparkSession, "llm", f"{name}-{uuid.uuid4().hex}")
+    path = scratch_path(df.sparkSession, "llm", name)
     df.write.option("compression", codec).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def keeping_columns(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows that ``step`` returns for doc_id and text, with all columns of ``docs``.
+
+    The others travel in one column of their own, so that their names cannot
+    clash with those that ``step`` adds.
+    """
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    if not others:
+        return step(docs).select(docs.columns)
+    quoted = lambda name: f"`{name.replace('`', '``')}`"
+    held = docs.select("doc_id", "text", F.struct(*map(quoted, others)).alias("_others"))
+    return step(held).select(*[F.col("_others")[c].alias(c) if c in others else F.col(c) for c in docs.columns])
+
+
 #: Rows that are sent to Python at once: with long texts, more would need too much memory.
 ROWS_TO_PYTHON = 1_000
 

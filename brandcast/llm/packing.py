@@ -29,6 +29,7 @@ PIECES = "doc_id long, start long, length long, ids binary, ids_crc32 long, doc_
 #: Words whose tokens a Python worker remembers.
 KNOWN_WORDS = 600_000
 DOCUMENTS_AT_ONCE = 1_000
+ROWS_PER_LANE = 1_000_000
 
 
 class WordTokenizer:
@@ -157,7 +158,8 @@ def plan_windows(counts: np.ndarray) -> np.ndarray:
         sequence += times
 
 
-def pack(docs: DataFrame, tokenizer_file: str | None = None, window: int = WINDOW) -> DataFrame:
+def pack(docs: DataFrame, tokenizer_file: str | None = None, window: int = WINDOW,
+         with_ids: bool = True) -> DataFrame:
     """All documents as pieces of sequences of at most ``window`` tokens.
 
     One row for each piece: doc_id, start (the document's tokens before it),
@@ -166,10 +168,13 @@ def pack(docs: DataFrame, tokenizer_file: str | None = None, window: int = WINDO
     of a sequence is for the reader to pad. ``tokenizer_file`` defaults to the
     word tokenizer in the folder that TOKENIZER_DIR names. A NULL or empty
     text has the end-of-document token only. Rows with NULL or repeated ids
-    are packed like any other; an empty table gives an empty result.
+    are packed like any other; an empty table gives an empty result. Other
+    columns are left out, and so is ids unless ``with_ids``.
     """
     path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    pieces = stored(tokenized_pieces(docs, path, window), "pieces")
+    pieces = tokenized_pieces(docs, path, window)
+    pieces = stored((pieces if with_ids else pieces.drop("ids")).withColumn(
+        "_piece", F.monotonically_increasing_id()), "pieces")
     counts = np.zeros(window + 1, np.int64)
     for row in pieces.groupBy("length").count().collect():  # at most one row for each length
         counts[row["length"]] = row["count"]
@@ -185,6 +190,11 @@ def pack(docs: DataFrame, tokenizer_file: str | None = None, window: int = WINDO
         turn, copy = np.divmod(number - run[:, 1], run[:, 2])
         return pd.DataFrame({"sequence_id": run[:, 3] + turn, "offset": run[:, 4] + copy * size})
 
-    numbered = number_rows(pieces, ["length"], ["doc_id", "start"], "_number")
-    return numbered.withColumn("_place", place("length", "_number")).select(
-        "doc_id", "start", "length", "ids", "ids_crc32", "doc_tokens", "_place.*")
+    # Pieces are numbered without their ids, and the most frequent length over as many tasks as it needs.
+    lanes = max(64, int(counts.max()) // ROWS_PER_LANE)
+    numbered = number_rows(pieces.drop("ids"), ["length"], ["_piece"], "_number", lanes)
+    placed = numbered.withColumn("_place", place("length", "_number"))
+    if with_ids:
+        placed = placed.join(pieces.select("_piece", "ids"), "_piece")
+    columns = ["doc_id", "start", "length", "ids", "ids_crc32", "doc_tokens"]
+    return placed.select(*[c for c in columns if with_ids or c != "ids"], "_place.*")

@@ -33,6 +33,8 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
 #: Documents that the model is fitted on, at most, and stretches of each.
 SAMPLE_ROWS, SAMPLE_STRETCHES = 1_500, 4
+#: Longer stretches than this are not learnt from.
+SAMPLE_LENGTH = 120
 #: Tokens of one entity, at most.
 ENTITY_TOKENS = 16
 #: Log-odds that a span needs over leaving its tokens out.
@@ -157,7 +159,7 @@ def fit(texts: list[str]) -> np.ndarray:
     for text in texts:
         gold = {(a, b): k for k, a, b in pattern_spans(text)}
         for m in list(STRETCH.finditer(text))[:SAMPLE_STRETCHES]:
-            if m.end() - m.start() <= 120:
+            if m.end() - m.start() <= SAMPLE_LENGTH:
                 cuts, spans, rows = candidates(text, *m.span())
                 if len(spans):
                     chosen = np.zeros((len(spans), len(KINDS)))
@@ -210,16 +212,21 @@ def model_spans(text: str, weights: np.ndarray) -> list[Span]:
 
 
 def train(docs: DataFrame, text: str = "text", sample_rows: int = SAMPLE_ROWS) -> np.ndarray:
-    """Fit on at most ``sample_rows`` documents that hold digits or an @.
+    """Fit on at most ``sample_rows`` different texts that hold digits or an @.
 
     The sample is the texts with the smallest hashes, so that a run can be
-    repeated; of each text, only its stretches with digits or an @ are used.
+    repeated. Their number says how small a hash must be, so that only about
+    twice the sample is looked at and sent on; of each text, only the first
+    ``SAMPLE_STRETCHES`` stretches with digits or an @ are used.
     """
-    held = docs.select(whole_text(text).alias("text")).where(F.col("text").rlike("[0-9]{2}|@"))
-    rows = (held.select(F.concat_ws("\n", F.slice(F.regexp_extract_all(
-                "text", F.lit(rf"\S{{0,20}}\x20?({STRETCH.pattern})\x20?\S{{0,20}}"), F.lit(0)), 1, 8)).alias("text"),
-                F.xxhash64("text").alias("order"))
-            .orderBy("order", "text").limit(sample_rows).collect())
+    held = docs.select(whole_text(text).alias("text")).where(F.col("text").rlike("[0-9]{2}|@")).select(
+        "text", F.xxhash64("text").alias("order"))
+    texts = held.agg(F.approx_count_distinct("order")).first()[0]
+    share = min(1.0, 2 * sample_rows / max(1, texts))
+    chosen = held.where(F.col("order").cast("double") <= (2 * share - 1) * 2.0**63).dropDuplicates(["order"])
+    stretches = F.regexp_extract_all("text", F.lit(rf"\S{{0,20}}\x20?({STRETCH.pattern})\x20?\S{{0,20}}"), F.lit(0))
+    rows = (chosen.select("order", F.concat_ws("\n", F.slice(stretches, 1, SAMPLE_STRETCHES)).alias("text"))
+            .orderBy("order").limit(sample_rows).collect())
     return fit([r.text for r in rows])
 
 

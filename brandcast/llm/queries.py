@@ -68,7 +68,7 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's pieces and their places in sequences of 4096 tokens."""
-    return packing.pack(read_table(spark, folder, "documents").select("doc_id", "text")).drop("ids")
+    return packing.pack(read_table(spark, folder, "documents").select("doc_id", "text"), with_ids=False)
 
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,7 +127,8 @@ def fingerprint_report(edited: DataFrame) -> DataFrame:
     following = marked.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("next")).dropDuplicates(
         ["next_id"])
     asked = F.col("doc_id") % 20 == 0
-    near = fingerprints.near_counts(marked, asked, NEAR_COPY_BITS)
+    # Written first, so that Spark can split the rows of a text with very many copies.
+    near = stored(fingerprints.near_counts(marked, asked, NEAR_COPY_BITS), "near-counts")
     own = F.col("fingerprint")
     return (marked.join(following, "next_id", "left").join(near, "fingerprint", "left")
             .select("doc_id", "n_chars", "edited_sha256", fingerprints.to_hex(own).alias("fingerprint"),

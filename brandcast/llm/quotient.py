@@ -20,12 +20,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brandcast.llm.common import ready_for_python, whole_text
+from brandcast.llm.common import keeping_columns, ready_for_python, stored, whole_text
 
 #: Fingerprints of one slice of the merged filter, on average.
 PER_SLICE = 1 << 21
-#: Leading bits that decide which texts are compared: a bitmap of 4 MB.
-ROUTE_BITS = 25
+#: Least and most leading bits that decide which texts are compared: bitmaps of 4 to 128 MB.
+ROUTE_BITS = 25, 30
 
 
 @dataclass
@@ -108,11 +108,16 @@ def _build(slice_bits: int):
     """A filter of each partition, cut into slices by the leading bits."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = CountingQuotientFilter.of(np.empty(0, np.uint64))
+        # Only filters of similar size are merged, so each fingerprint is copied few times.
+        filters = [CountingQuotientFilter.of(np.empty(0, np.uint64))]
         for batch in batches:
-            prints = batch.column(0).to_numpy(zero_copy_only=False).view(np.uint64)
-            seen = seen.merge(CountingQuotientFilter.of(prints))
-        prints, counts = seen.items()
+            filters.append(CountingQuotientFilter.of(
+                batch.column(0).to_numpy(zero_copy_only=False).view(np.uint64)))
+            while len(filters) > 1 and len(filters[-1].ends) >= len(filters[-2].ends) // 2:
+                filters.append(filters.pop().merge(filters.pop()))
+        while len(filters) > 1:
+            filters.append(filters.pop().merge(filters.pop()))
+        prints, counts = filters[0].items()
         slices = (prints >> np.uint64(64 - slice_bits)).astype(np.int64)
         cuts = np.flatnonzero(np.diff(slices)) + 1
         parts = list(zip(np.split(prints, cuts), np.split(counts, cuts))) if len(prints) else []
@@ -142,21 +147,24 @@ def repeated_prints(prints: DataFrame) -> DataFrame:
 def _may_repeat(prints: DataFrame):
     """A column function: whether a fingerprint may be a repeated one.
 
-    It tests a bitmap of the repeated fingerprints' leading bits. The bitmap
-    has the same size for any corpus; a false yes only costs a comparison.
+    It tests a bitmap of the repeated fingerprints' leading bits, which has 16
+    bits for each of them up to the largest size. A false yes only costs a
+    comparison.
     """
-    words = (repeated_prints(prints)
-             .select(F.shiftrightunsigned("print", 64 - ROUTE_BITS).alias("at"))
+    repeated = stored(repeated_prints(prints).select("print"), "repeated-prints")
+    least, most = ROUTE_BITS
+    route_bits = min(most, max(least, (16 * repeated.count()).bit_length()))
+    words = (repeated.select(F.shiftrightunsigned("print", 64 - route_bits).alias("at"))
              .groupBy(F.shiftright("at", 5).alias("word"))
              .agg(F.bit_or(F.expr("shiftleft(1L, cast(at & 31 as int))")).alias("bits")))
-    bitmap = np.zeros(1 << (ROUTE_BITS - 5), np.uint32)
+    bitmap = np.zeros(1 << (route_bits - 5), np.uint32)
     known = words.toPandas()
     bitmap[known["word"].to_numpy(np.int64)] = known["bits"].to_numpy(np.int64)
     sent = prints.sparkSession.sparkContext.broadcast(bitmap)
 
     @F.pandas_udf("boolean")
     def test(values: pd.Series) -> pd.Series:
-        at = values.to_numpy().view(np.uint64) >> np.uint64(64 - ROUTE_BITS)
+        at = values.to_numpy().view(np.uint64) >> np.uint64(64 - route_bits)
         word = sent.value[(at >> np.uint64(5)).astype(np.int64)]
         return pd.Series((word >> (at & np.uint64(31)).astype(np.uint32)) & 1 == 1)
 
@@ -195,9 +203,14 @@ def mark_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
 
 
 def without_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row for each text: that with the largest doc_id."""
-    marked = mark_copies(docs).where("kept")
-    alone = marked.where("group_size = 1")
-    text = whole_text()
-    first = marked.where("group_size > 1").withColumn("_whole", text).dropDuplicates(["_whole"])
-    return alone.unionByName(first.drop("_whole")).select(docs.columns)
+    """``docs`` with one row for each text: that with the largest doc_id.
+
+    NULL counts as the empty text. Of rows that share both, any one stays. All
+    columns of ``docs`` are kept, whatever their names.
+    """
+    def one_each(rows: DataFrame) -> DataFrame:
+        marked = mark_copies(rows).where("kept")
+        first = marked.where("group_size > 1").withColumn("_whole", whole_text()).dropDuplicates(["_whole"])
+        return marked.where("group_size = 1").unionByName(first.drop("_whole"))
+
+    return keeping_columns(docs, one_each)

@@ -195,7 +195,8 @@ def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
 def without_secrets(docs: DataFrame, mask: str = "[SECRET]") -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by ``mask``.
 
-    Overlapping secrets get one mask. ``n_chars`` follows the new text.
+    Overlapping secrets get one mask. ``n_chars`` follows the new text. A NULL
+    text stays NULL. All columns of ``docs`` are kept, whatever their names.
     """
     def cut(state: Column, s: Column) -> Column:
         gap = F.substring(F.col("text"), (state["at"] + 1).cast("int"),
@@ -204,13 +205,15 @@ def without_secrets(docs: DataFrame, mask: str = "[SECRET]") -> DataFrame:
             s["end"].alias("at"), F.concat(state["done"], gap, F.lit(mask)).alias("done"))).otherwise(
             F.struct(F.greatest(state["at"], s["end"]).alias("at"), state["done"].alias("done")))
 
-    found = find_secrets(docs)
+    own = {c: f"`{c.replace('`', '``')}`" for c in docs.columns}
+    found = find_secrets(docs.select("text", F.struct(*own.values()).alias("_row")))
     masked = F.aggregate("secrets", F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("done")), cut,
                          lambda s: F.concat(s["done"], F.substring(
                              F.col("text"), (s["at"] + 1).cast("int"), F.length("text"))))
     changed = F.size("secrets") > 0
     text = F.when(changed, masked).otherwise(F.col("text"))
-    out = found.withColumn("text", text)
-    if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.when(changed, F.length("text").cast("long")).otherwise(F.col("n_chars")))
-    return out.select(docs.columns)
+    kept = {c: F.col("_row")[c] for c in docs.columns} | {"text": F.col("text")}
+    if "n_chars" in kept:
+        kept["n_chars"] = F.when(F.col("_changed"), F.length("text").cast("long")).otherwise(kept["n_chars"])
+    return (found.select("_row", changed.alias("_changed"), text.alias("text"))
+            .select(*[value.alias(c) for c, value in kept.items()]))

@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brandcast.llm.common import ready_for_python, stored, whole_text
+from brandcast.llm.common import keeping_columns, ready_for_python, stored, whole_text
 from brandcast.operators.graph import connected_components
 
 SEED = 42
@@ -259,12 +259,13 @@ def one_of_each_group(docs: DataFrame, shingle_words: int = 4, max_distance: int
     """``docs`` without the near duplicates of a document with a smaller doc_id.
 
     Rows with a NULL doc_id stay, since nothing tells them apart. Of different
-    texts with the same doc_id, only those that are near duplicates go.
+    texts with the same doc_id, only those that are near duplicates go. A NULL
+    text counts as empty. All columns of ``docs`` are kept, whatever their names.
     """
     digest = F.sha2(whole_text().cast("binary"), 256)
     marked = stored(with_fingerprint(docs.select("doc_id", "text", digest.alias("_digest")), shingle_words)
                     .drop("text"), "fingerprints")
     dropped = (with_component(marked, max_distance).where("doc_id <> component_id")
                .select("doc_id", "_digest").distinct())
-    return (docs.withColumn("_digest", digest).join(dropped, ["doc_id", "_digest"], "left_anti")
-            .select(docs.columns))
+    return keeping_columns(docs, lambda rows: rows.withColumn("_digest", digest).join(
+        dropped, ["doc_id", "_digest"], "left_anti"))

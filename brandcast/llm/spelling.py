@@ -12,7 +12,6 @@ length of the longest word.
 from __future__ import annotations
 
 import re
-import uuid
 from collections import Counter
 from collections.abc import Iterator
 
@@ -21,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brandcast.llm.common import ready_for_python, stored, whole_text
-from brandcast.session import shared_path
+from brandcast.session import scratch_path
 from brandcast.sources import storage
 
 #: Different words that a task counts before it hands their counts on.
@@ -118,7 +117,7 @@ def near_words(words: DataFrame) -> DataFrame:
     repeated words count once.
     """
     spark = words.sparkSession
-    root = shared_path(spark, "llm", f"trie-{uuid.uuid4().hex}")
+    root = scratch_path(spark, "llm", "trie")
     start = words.toDF("word").where("word <> ''").distinct().select(
         "word", F.lit("").alias("node"), F.lit(False).alias("is_word"),
         F.lit(0).alias("position"), F.lit(0).alias("edits"))

@@ -174,5 +174,6 @@ def score(docs: DataFrame, models: list[LinearModel], categories: list[str]) ->
 
 
 def without_toxic(scored: DataFrame, columns: list[str]) -> DataFrame:
-    """The given columns of the scored documents that are not toxic."""
+    """The given columns of the scored documents that are not toxic. A text
+    without words, NULL included, is not toxic unless most such texts are."""
     return scored.where(F.col("toxic_probability") < REJECT_FROM).select(columns)

@@ -6,8 +6,10 @@ import random
 from collections import defaultdict
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
-from brandcast.llm.sharding import shard
+from brandcast.llm.sharding import place_groups, shard
 from rows import SCHEMA, documents
 
 
@@ -38,7 +40,30 @@ def test_equal_texts_stay_together_where_they_fit(spark):
     homes = defaultdict(set)
     for r in rows:
         homes[r.text].add(r.shard)
-    assert sum(len(h) > 1 for h in homes.values()) <= 3
+    assert all(len(h) == 1 for h in homes.values())
+
+
+def test_large_groups_that_fit_are_not_cut(spark):
+    random.seed(3)
+    texts = [f"{i} " * random.randrange(1, 60) for i in range(3000)]
+    for i in range(12):
+        texts += [f"group {i} " * 10] * random.randrange(20, 250)
+    rows = shard(documents(spark, texts), 5).collect()
+    sizes, homes, groups = sizes_of(rows, 5), defaultdict(set), defaultdict(int)
+    for r in rows:
+        homes[r.text].add(r.shard)
+        groups[r.text] += r.size
+    assert all(len(h) == 1 for t, h in homes.items() if groups[t] <= sum(sizes) / 5)
+    assert max(sizes) - min(sizes) <= 2 * 300 + 0.002 * sum(sizes) / 5
+
+
+@given(st.lists(st.integers(1, 100), max_size=12), st.integers(0, 300), st.integers(1, 6))
+def test_room_fills_the_shards_to_one_level(groups, rest, shards):
+    placed, room = place_groups(dict(enumerate(groups)), sum(groups) + rest, shards)
+    loads = [sum(groups[g] for g, i in placed.items() if i == k) for k in range(shards)]
+    assert len(placed) == len(groups) and sum(room) == pytest.approx(rest)
+    filled = [load + r for load, r in zip(loads, room)]
+    assert all(r == 0 or f == pytest.approx(min(filled)) for r, f in zip(room, filled))
 
 
 def test_odd_rows(spark):
