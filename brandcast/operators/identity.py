@@ -42,18 +42,51 @@ def brand_name_variants(sales: DataFrame) -> DataFrame:
             .where(F.size("names") >= 2))
 
 
-def brand_identity_clusters(sales: DataFrame) -> DataFrame:
-    """One row per brand id: its component's smallest id, all ids and all names.
+def labelled_pairs(pairs: DataFrame) -> DataFrame:
+    """``pairs`` (the_id, the_name) with the smallest id that each is linked to.
 
     Ids are linked through the names they share, directly or over other ids.
     Every id hangs on the smallest one of each of its names, so links stay as
     few as the pairs of id and name.
     """
-    pairs = sales.select(F.col("brand_id").alias("the_id"), F.col("brand").alias("the_name")).distinct()
     first = pairs.groupBy("the_name").agg(F.min("the_id").alias("first_id"))
     roots = connected_components(pairs.join(first, "the_name"), "the_id", "first_id")
-    labelled = (pairs.join(roots, pairs.the_id == roots.node, "left")
-                .select("the_id", "the_name", F.coalesce("component", "the_id").alias("label")))
+    return pairs.join(roots, pairs.the_id == roots.node, "left").select(
+        *pairs.columns, F.coalesce("component", "the_id").alias("label"))
+
+
+def _one_name_each(sales: DataFrame, id_column: str, name_column: str) -> DataFrame:
+    """For each id, the id and the name that stand for all it is linked to: the
+    smallest id, and the name of most rows (the first one in code-point order
+    where several have as many)."""
+    pairs = sales.groupBy(F.col(id_column).alias("the_id"), F.col(name_column).alias("the_name")).agg(
+        F.count("*").alias("rows"))
+    labelled = labelled_pairs(pairs)
+    names = (labelled.groupBy("label", "the_name").agg(F.sum("rows").alias("rows"))
+             .groupBy("label").agg(F.min(F.struct((-F.col("rows")).alias("rows"), "the_name")).alias("most")))
+    return labelled.select(F.col("the_id").alias(id_column), "label").distinct().join(names, "label").select(
+        id_column, F.col("label").alias(f"_{id_column}"), F.col("most.the_name").alias(f"_{name_column}"))
+
+
+def conformed_sales(sales: DataFrame) -> DataFrame:
+    """The sales table with one id and one name for each brand and product line.
+
+    Brands and lines are looked at independently. Sales that become equal count once.
+    """
+    columns, out = sales.columns, sales
+    for id_column, name_column in (("brand_id", "brand"), ("line_id", "line")):
+        out = (out.join(_one_name_each(sales, id_column, name_column), id_column).drop(id_column, name_column)
+               .withColumnsRenamed({f"_{id_column}": id_column, f"_{name_column}": name_column}))
+    return out.select(columns).distinct()
+
+
+def brand_identity_clusters(sales: DataFrame) -> DataFrame:
+    """One row per brand id: its component's smallest id, all ids and all names.
+
+    Ids are linked through the names they share, directly or over other ids.
+    """
+    labelled = labelled_pairs(
+        sales.select(F.col("brand_id").alias("the_id"), F.col("brand").alias("the_name")).distinct())
     members = (labelled.groupBy("label")
                .agg(F.array_sort(F.collect_set("the_id")).alias("ids"),
                     F.array_sort(F.collect_set("the_name")).alias("names")))

@@ -233,6 +233,40 @@ def units_forecast(sales: DataFrame, horizon: int = 6, min_months: int = 3) -> D
                     (F.col("intercept") + F.col("slope") * F.col("t")).alias("trend_units")))
 
 
+def forecast_backtest(sales: DataFrame, cutoffs: int = 12, horizon: int = 6, min_months: int = 3) -> DataFrame:
+    """The forecasts that past months would have got, beside what was sold.
+
+    Each of the last ``cutoffs`` calendar months is forecast with the months
+    after it, ``horizon`` in all, from earlier sales only, with the model of
+    :func:`units_forecast`. A brand with fewer than ``min_months`` months so far
+    gets their mean. ``last_year_units`` is what the same month brought a year before.
+    """
+    months = trend_months(sales).select("brand", "units", F.col("t").cast("int").alias("t"))
+    last = months.agg(F.max("t")).scalar()
+    known = (months.where(F.col("t") < last).withColumn("cutoff", F.explode(
+        F.sequence(F.greatest(F.col("t") + 1, last - cutoffs + 1), last))).withColumn("season", F.pmod("t", F.lit(12))))
+    enough = F.count("*") >= min_months
+    fit = known.groupBy("brand", "cutoff").agg(
+        F.when(enough, F.regr_slope("units", "t")).otherwise(F.lit(0.0)).alias("slope"),
+        F.when(enough, F.regr_intercept("units", "t")).otherwise(F.avg("units")).alias("start"), enough.alias("enough"))
+    trend = F.col("start") + F.col("slope") * F.col("t")
+    seasonal = (known.join(fit.where("enough"), ["brand", "cutoff"]).groupBy("brand", "cutoff", "season")
+                .agg(F.avg(F.col("units") - trend).alias("seasonal")))
+    ahead = fit.withColumn("t", F.explode(F.sequence("cutoff", F.least(F.col("cutoff") + horizon - 1, last))))
+    then = lambda name, shift: months.select("brand", (F.col("t") + shift).alias("t"), F.col("units").alias(name))
+    units = lambda name: F.coalesce(name, F.lit(0)).cast("bigint").alias(name)
+    first_day = F.make_date(F.floor(F.col("cutoff") / 12).cast("int") + EPOCH_YEAR, F.pmod("cutoff", F.lit(12)) + 1, F.lit(1))
+    return (ahead.withColumn("season", F.pmod("t", F.lit(12)))
+            .join(seasonal, ["brand", "cutoff", "season"], "left")
+            .join(then("last_year_units", 12), ["brand", "t"], "left")
+            .join(then("actual_units", 0), ["brand", "t"], "left")
+            .select("brand", first_day.alias("cutoff"),
+                    (F.floor(F.col("t") / 12) + EPOCH_YEAR).cast("bigint").alias("sale_year"),
+                    (F.col("season") + 1).cast("bigint").alias("sale_month"),
+                    (trend + F.coalesce("seasonal", F.lit(0.0))).alias("forecast_units"),
+                    units("last_year_units"), units("actual_units")))
+
+
 def approx_quantity_quantiles_by_brand(sales: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile of quantity per brand.
 

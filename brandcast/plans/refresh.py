@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from brandcast.functions import cells
 from brandcast.functions.responses import EPISODES, SEARCH, Endpoint
-from brandcast.operators import mentions, sales
+from brandcast.operators import identity, mentions, repair, sales
 from brandcast.operators.episodes import latest_version
 from brandcast.operators.responses import final_rows, item_rows
 from brandcast.plans import catalog
@@ -113,6 +113,40 @@ def publish_mentions(spark: SparkSession, database: str, table: str) -> None:
     catalog.publish_view(spark, database, MENTION_VIEW, mention_view_sql(_qualified(database, table)))
 
 
+def refresh_conformed_sales(table: DataFrame, database: str = "conformed_sales", name: str = SALES_TABLE,
+                            root: str | None = None) -> RefreshResult:
+    """Load ``table``, a sales table, with one id and name for each brand and
+    line, and publish the report views over it."""
+    spark = table.sparkSession
+    _restore_sales(spark, database, name, root)
+    location = catalog.replace_table(identity.conformed_sales(table), database, name, root)
+    publish_sales_views(spark, database, name)
+    return RefreshResult(None, loaded=True, location=location)
+
+
+def repair_quarantine(read_rows: DataFrame, database: str = "repaired_sales", table: str = SALES_TABLE,
+                      root: str | None = None) -> DataFrame:
+    """Load the sales table together with the quarantined rows that can be repaired.
+
+    The other rows stay in quarantine with their reasons. Returns the repaired
+    rows, which are also stored. All tables are written before any is switched.
+    """
+    spark = read_rows.sparkSession
+    _restore_sales(spark, database, table, root)
+    with staged(sales.sales_table(read_rows), "sales") as valid, staged(sales.quarantine(read_rows), "rejects") as held:
+        written = {f"{table}_repaired": catalog.write_version(
+            repair.repair_sales(held, valid), database, f"{table}_repaired", root)}
+        repaired = spark.read.parquet(written[f"{table}_repaired"])
+        written[f"{table}_quarantine"] = catalog.write_version(
+            held.join(repaired, ["source_file", "row_num"], "left_anti"), database, f"{table}_quarantine", root)
+        written[table] = catalog.write_version(
+            valid.unionByName(repaired.select(*sales.SALES_COLUMNS)).distinct(), database, table, root)
+    for name, location in written.items():
+        catalog.point_table(spark, database, name, location)
+    publish_sales_views(spark, database, table)
+    return repaired
+
+
 def merged_episodes_sql(table: str) -> str:
     """The episode table's columns of a stored table of episode versions."""
     is_date = f"release_date RLIKE {catalog.sql_string(cells.DATE_TEXT)}"

@@ -32,6 +32,16 @@ def workbook_folder_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(result.location)
 
 
+def conformed_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """The sales table with one id and one name for each brand and product line."""
+    return spark.read.parquet(refresh.refresh_conformed_sales(sales_jobs.sales_table(spark, folder)).location)
+
+
+def sales_quarantine_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantined rows that could be repaired and now are in the sales table."""
+    return refresh.repair_quarantine(sales_jobs.read_rows(spark, folder))
+
+
 def shows_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.refresh_shows(spark, folder, raise_on_violation=False).checks
 

@@ -173,3 +173,7 @@ def sales_report_revisions(spark: SparkSession, folder: str) -> DataFrame:
     """Each month's total after every hourly run that changed it."""
     valid = sales.valid_typed_rows(read_rows(spark, folder), keep=("source_file",))
     return reports.sales_report_revisions(valid, file_discovery(spark, folder))
+
+
+def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.forecast_backtest(sales_table(spark, folder))
