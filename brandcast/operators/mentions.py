@@ -13,10 +13,13 @@ every episode with every pattern row.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from brandcast.functions.spelling import WORD, fold, near_spellings
 from brandcast.functions.text import contains_match
+from brandcast.session import ship_package
 
 # The project's main brand pattern, matched ignoring case.
 MAIN_PATTERN = "(floricário|floricario)"
@@ -105,3 +108,29 @@ def brand_mentions_vs_sales(mentions_monthly: DataFrame, sales_monthly: DataFram
             .select("brand", "year", "month",
                     F.coalesce("mentions", F.lit(0)).cast("bigint").alias("mentions"),
                     F.coalesce("units", F.lit(0)).cast("bigint").alias("units")))
+
+
+def misspelled_mentions(episodes: DataFrame, patterns: DataFrame) -> DataFrame:
+    """Spellings of the patterns' brands that no active pattern of the brand matches.
+
+    A run of words counts when it equals the brand without regard to case and
+    accents, up to one inserted, deleted or replaced character. One row for each
+    brand and spelling, with the number of episodes that have it.
+    """
+    ship_package(episodes.sparkSession)
+    active = active_patterns(patterns)
+    brands = sorted({brand for _, brand, *_ in active if brand})
+    names = [[fold(word) for word in WORD.findall(brand)] for brand in brands]
+
+    @F.pandas_udf("array<struct<brand int, spelling string>>")
+    def spellings(texts: pd.Series) -> pd.Series:
+        return pd.Series([[{"brand": i, "spelling": run} for i, run in sorted(set(near_spellings(text, names)))]
+                          for text in texts])
+
+    found = (episodes.select("id", F.explode(spellings(F.coalesce("description", F.lit("")))).alias("found"))
+             .select("id", F.element_at(F.array(*map(F.lit, brands)).cast("array<string>"), F.col("found.brand") + 1)
+                     .alias("brand"), "found.spelling"))
+    known = F.lit(False)
+    for _, brand, pattern, ignore_case in active:
+        known |= (F.col("brand") == brand) & contains_match(F.col("spelling"), pattern, ignore_case)
+    return (found.groupBy("brand", "spelling").agg(F.count_distinct("id").alias("episodes")).where(~known))

@@ -9,7 +9,7 @@ sheets of the discovered workbooks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brandcast.functions import cells
@@ -71,6 +71,30 @@ def current_workbooks(versions: DataFrame) -> DataFrame:
             .where("NOT v.deleted").select("path", "v.version_id"))
 
 
+def sale_changes(versions: DataFrame, held: DataFrame) -> DataFrame:
+    """Every sale that enters or leaves the sales table, with the version that does it.
+
+    ``versions`` (path, changed_at, version_id) has each upload or deletion once.
+    ``held`` has the distinct typed sales of each version_id. A version takes
+    back what the one before it on the same path held. A sale is in the table
+    while at least one current workbook holds it.
+    """
+    order = ["changed_at", "version_id"]
+    follows = F.lead(F.struct(*order)).over(Window.partitionBy("path").orderBy(*order))
+    spans = versions.where(discovery_rule(F.col("path"))).select(*order, follows.alias("end"))
+    enters = F.struct(*order, F.lit(1).alias("copies"))
+    leaves = F.struct("end.changed_at", "end.version_id", F.lit(-1).alias("copies"))
+    steps = (held.join(spans, "version_id")
+             .select(*SALES_COLUMNS, F.explode(F.array(enters, F.when(F.col("end").isNotNull(), leaves))).alias("step"))
+             .where("step IS NOT NULL").select(*SALES_COLUMNS, "step.*")
+             .groupBy(*SALES_COLUMNS, *order).agg(F.sum("copies").alias("copies")))
+    after = F.sum("copies").over(Window.partitionBy(*SALES_COLUMNS).orderBy(*order))
+    return (steps.withColumn("after", after).withColumn("before", F.col("after") - F.col("copies"))
+            .where("(before > 0) <> (after > 0)")
+            .select("version_id", "changed_at", F.when(F.col("after") > 0, "added").otherwise("removed").alias("change"),
+                    *SALES_COLUMNS))
+
+
 def first_sheet_rows(files: DataFrame, rows: DataFrame, folder: str = DROP_FOLDER,
                      suffix: str = WORKBOOK_SUFFIX) -> DataFrame:
     """Rows of the first sheet of every discovered workbook, cells as read.

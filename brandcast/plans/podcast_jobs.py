@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from brandcast.functions import cells
 from brandcast.functions.responses import EPISODES, SEARCH
 from brandcast.operators import episodes as ep
-from brandcast.operators import mentions, reports, requests, responses
+from brandcast.operators import mentions, reports, requests, responses, search
 from brandcast.plans import merge, sales_jobs
 from brandcast.sources import tables
 from brandcast.streaming import snapshots
@@ -218,3 +218,13 @@ def mention_sales_lift(spark: SparkSession, folder: str) -> DataFrame:
     active = mentions.active_patterns(tables.mention_patterns(spark, folder))
     hits = mentions.match_patterns(episode_table(spark, folder), active, keep=("id", "release_date"))
     return reports.mention_sales_lift(hits, sales_jobs.sales_table(spark, folder))
+
+
+def episode_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The best stored episodes for every search term."""
+    return search.search_episodes(tables.search_terms(spark, folder), episode_table(spark, folder))
+
+
+def misspelled_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    """Spellings of watched brands that the mention patterns miss."""
+    return mentions.misspelled_mentions(episode_table(spark, folder), tables.mention_patterns(spark, folder))

@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from brandcast.functions.responses import EPISODES
 from brandcast.operators import episodes as ep
-from brandcast.plans import refresh, sales_jobs
+from brandcast.plans import change_feed, refresh, sales_jobs
+from brandcast.session import shared_path
 from brandcast.sources import tables
+from brandcast.streaming import snapshots
 
 
 def sales_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,6 +34,12 @@ def workbook_folder_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(result.location)
 
 
+def sales_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Every sale that entered or left the sales table, by workbook version."""
+    root = shared_path(spark, "feeds", "sales", snapshots.folder_tag(folder))
+    return change_feed.follow_changes(tables.workbook_versions(spark, folder), root)
+
+
 def conformed_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The sales table with one id and one name for each brand and product line."""
     return spark.read.parquet(refresh.refresh_conformed_sales(sales_jobs.sales_table(spark, folder)).location)

@@ -84,6 +84,17 @@ def read_log(spark: SparkSession, root: str, schema: str, before: int | None = N
     return spark.read.schema(schema).parquet(*paths)
 
 
+def next_batch(spark: SparkSession, root: str) -> int:
+    """The number after all complete parts of a log."""
+    _, paths = parts(spark, root)
+    return int(paths[-1].rpartition("=")[2]) + 1 if paths else 0
+
+
+def write_base(df: DataFrame, root: str, batch_id: int) -> None:
+    """Replace what a log holds up to and with ``batch_id`` by the rows of ``df``."""
+    df.write.mode("overwrite").parquet(f"{root}/base={batch_id:012d}")
+
+
 def fold_log(spark: SparkSession, root: str, schema: str, merge: Merge, before: int) -> bool:
     """Write a new base of all batches older than ``before``; whether it was due.
 
@@ -95,8 +106,7 @@ def fold_log(spark: SparkSession, root: str, schema: str, merge: Merge, before:
     later = [path for path in paths if "/batch=" in path]
     if len(later) < BATCHES_TO_FOLD:
         return False
-    newest = later[-1].rpartition("=")[2]
-    merge(spark.read.schema(schema).parquet(*paths)).write.mode("overwrite").parquet(f"{root}/base={newest}")
+    write_base(merge(spark.read.schema(schema).parquet(*paths)), root, int(later[-1].rpartition("=")[2]))
     return True
 
 
