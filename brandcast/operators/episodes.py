@@ -17,6 +17,7 @@ from brandcast.functions import cells
 from brandcast.functions.responses import EPISODES, SEARCH
 from brandcast.functions.text import normal_form, words
 from brandcast.operators.responses import classify, flatten_items
+from brandcast.session import written_once
 
 VERSION_ORDER = ["requested_at", "attempt", "request_id", "item_index"]
 EPISODE_FIELDS = EPISODES.field_names
@@ -103,7 +104,8 @@ def episode_change_history(episode_responses: DataFrame,
     """
     # A repeated log row repeats its items with the same ordering keys and
     # digest, so it never starts a version; only the join back can see it twice.
-    items = episode_items(episode_responses).where(F.col("id").isNotNull())
+    # Items are read several times, so the bodies are parsed into a table first.
+    items = written_once(episode_items(episode_responses).where(F.col("id").isNotNull()), "episode-items")
     compared = [f for f in EPISODE_FIELDS if f != "id"]
     digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in compared]),
                               {"ignoreNullFields": "false"}), 256)

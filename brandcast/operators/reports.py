@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brandcast.functions.clock import next_utc_hour
+from brandcast.session import written_once
 
 EPOCH_YEAR = 2017  # months of the trend line count from January of this year
 
@@ -195,7 +196,11 @@ def units_trend_by_brand(sales: DataFrame, min_months: int = 3) -> DataFrame:
 
     ``t`` is counted in months since January of EPOCH_YEAR.
     """
-    return (trend_months(sales).groupBy("brand")
+    return _trends(trend_months(sales), min_months)
+
+
+def _trends(months: DataFrame, min_months: int) -> DataFrame:
+    return (months.groupBy("brand")
             .agg(F.count("*").alias("months"), F.regr_slope("units", "t").alias("slope"),
                  F.regr_intercept("units", "t").alias("intercept"))
             .where(F.col("months") >= min_months))
@@ -209,8 +214,8 @@ def units_forecast(sales: DataFrame, horizon: int = 6, min_months: int = 3) -> D
     was never seen). Brands with fewer than ``min_months`` months get no
     forecast. Everything is aggregates and joins on the brand key.
     """
-    months = trend_months(sales)
-    fit = units_trend_by_brand(sales, min_months)
+    months = written_once(trend_months(sales), "brand-months")
+    fit = _trends(months, min_months)
     residual = (months.join(fit, "brand")
                 .withColumn("resid", F.col("units") - (F.col("intercept") + F.col("slope") * F.col("t")))
                 .groupBy("brand", "sale_month").agg(F.avg("resid").alias("seasonal")))
@@ -241,7 +246,8 @@ def forecast_backtest(sales: DataFrame, cutoffs: int = 12, horizon: int = 6, min
     :func:`units_forecast`. A brand with fewer than ``min_months`` months so far
     gets their mean. ``last_year_units`` is what the same month brought a year before.
     """
-    months = trend_months(sales).select("brand", "units", F.col("t").cast("int").alias("t"))
+    months = written_once(trend_months(sales).select("brand", "units", F.col("t").cast("int").alias("t")),
+                          "brand-months")
     last = months.agg(F.max("t")).scalar()
     known = (months.where(F.col("t") < last).withColumn("cutoff", F.explode(
         F.sequence(F.greatest(F.col("t") + 1, last - cutoffs + 1), last))).withColumn("season", F.pmod("t", F.lit(12))))

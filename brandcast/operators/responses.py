@@ -169,17 +169,19 @@ def response_log_duplicates(search_responses: DataFrame,
 
 def search_term_hits(terms: DataFrame, search_responses: DataFrame) -> DataFrame:
     """Per search term: requests, ok responses, distinct shows found, last success."""
-    statuses = narrow_status(SEARCH, search_responses, ("term_id", "requested_at"))
-    per_term = statuses.groupBy("term_id").agg(
-        F.count_distinct("request_id").alias("requests"),
-        F.count_if(F.col("status") == "ok").alias("ok_responses"),
-        F.max(F.when(F.col("status") == "ok", F.col("requested_at"))).alias("last_ok_at"))
-    # Distinct show ids are unaffected by repeated log rows: no deduplication.
-    shows = (flatten_items(SEARCH, classify(SEARCH, search_responses), keep=("term_id",))
-             .where(F.col("id").isNotNull())
-             .groupBy("term_id").agg(F.count_distinct("id").alias("shows_found")))
-    return (terms.select("term_id")
-            .join(per_term, "term_id", "left").join(shows, "term_id", "left")
+    # One pass: each response brings the ids of its shows. Repeated log rows collapse first.
+    ids = F.transform("items", lambda item: F.try_variant_get(item, "$.id", "string"))
+    found = (classify(SEARCH, search_responses)
+             .select("term_id", "request_id", "attempt", "requested_at", "status", ids.alias("ids"))
+             .dropDuplicates(RESPONSE_KEY))
+    per_term = (found.select("term_id", "request_id", "requested_at", "status",
+                             F.posexplode_outer("ids").alias("at", "id"))
+                .groupBy("term_id").agg(
+                    F.count_distinct("request_id").alias("requests"),
+                    F.count_if((F.col("status") == "ok") & (F.coalesce("at", F.lit(0)) == 0)).alias("ok_responses"),
+                    F.max(F.when(F.col("status") == "ok", F.col("requested_at"))).alias("last_ok_at"),
+                    F.count_distinct("id").alias("shows_found")))
+    return (terms.select("term_id").join(per_term, "term_id", "left")
             .select("term_id",
                     F.coalesce("requests", F.lit(0)).cast("bigint").alias("requests"),
                     F.coalesce("ok_responses", F.lit(0)).cast("bigint").alias("ok_responses"),

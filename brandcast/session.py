@@ -105,16 +105,25 @@ def scratch(spark: SparkSession) -> Iterator[None]:
             storage.remove(spark, path)
 
 
+def written_once(df: DataFrame, name: str, codec: str = "zstd") -> DataFrame:
+    """``df`` written to the shared folder and read back.
+
+    For results that several later steps read: they are computed once, and a
+    lost executor does not lose them. The files stay until an enclosing
+    ``scratch`` block ends.
+    """
+    path = scratch_path(df.sparkSession, "stage", name)
+    df.write.option("compression", codec).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 @contextmanager
 def staged(df: DataFrame, name: str) -> Iterator[DataFrame]:
     """``df`` written once to the shared folder, for steps that read it several
     times. The files go when the block ends, so nothing read from them may be
     used later."""
-    spark = df.sparkSession
-    with scratch(spark):
-        path = scratch_path(spark, "stage", name)
-        df.write.parquet(path)
-        yield spark.read.schema(df.schema).parquet(path)
+    with scratch(df.sparkSession):
+        yield written_once(df, name)
 
 
 _SHIPPED: set[str] = set()
