@@ -18,9 +18,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brandcast.llm.common import ready_for_python, stored
+from brandcast.llm.common import ready_for_python
 from brandcast.llm.simhash import forest
 from brandcast.operators.graph import connected_components
+from brandcast.session import written_once
 
 SIMILARITY = 0.95
 #: Share of pairs of exactly that similarity that meet in at least one table.
@@ -90,7 +91,7 @@ def _links(distinct: DataFrame, similarity: float) -> DataFrame:
     """(node, links, root) for vectors (node, vector, members) with close ones."""
     bits, tables = hash_plan(distinct.count(), similarity)
     schema = "node long, vector binary, members long, signatures array<int>"
-    signed = stored(distinct.mapInArrow(_sign(bits, tables), schema), "signatures")
+    signed = written_once(distinct.mapInArrow(_sign(bits, tables), schema), "signatures")
     bucket = ["dim", "table", "signature"]
     met = signed.select("*", F.length("vector").alias("dim"), F.posexplode("signatures").alias("table", "signature"))
     blocks = (met.groupBy(*bucket).count().where(F.col("count") > PER_BLOCK)
@@ -132,9 +133,9 @@ def near_duplicates(vectors: DataFrame, similarity: float = SIMILARITY, vec_id:
         F.col("vec_id").isNotNull() & F.exists("vector", lambda x: x != 0)
         & F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))), F.lit(False))
     good = rows.where(usable)
-    classes = stored(good.groupBy("vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("members")),
+    classes = written_once(good.groupBy("vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("members")),
                      "vectors")
-    found = stored(_links(classes.mapInArrow(_pack_vectors, "node long, vector binary, members long"),
+    found = written_once(_links(classes.mapInArrow(_pack_vectors, "node long, vector binary, members long"),
                           similarity), "links")
     roots = connected_components(found, "node", "root").withColumnRenamed("component", "top")
     links = found.groupBy("node").agg(F.sum("links").alias("links"))

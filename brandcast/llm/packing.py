@@ -21,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brandcast.llm.common import number_rows, ready_for_python, stored, whole_text
+from brandcast.llm.common import number_rows, ready_for_python, whole_text
+from brandcast.session import written_once
 
 WINDOW = 4096
 END_OF_DOCUMENT = 2
@@ -173,7 +174,7 @@ def pack(docs: DataFrame, tokenizer_file: str | None = None, window: int = WINDO
     """
     path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     pieces = tokenized_pieces(docs, path, window)
-    pieces = stored((pieces if with_ids else pieces.drop("ids")).withColumn(
+    pieces = written_once((pieces if with_ids else pieces.drop("ids")).withColumn(
         "_piece", F.monotonically_increasing_id()), "pieces")
     counts = np.zeros(window + 1, np.int64)
     for row in pieces.groupBy("length").count().collect():  # at most one row for each length

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from brandcast.llm import (
     bpe, embeddings, fingerprints, packing, pii, quotient, resampling, secrets, sharding, simhash, toxicity)
-from brandcast.llm.common import stored, whole_text
+from brandcast.llm.common import whole_text
+from brandcast.session import written_once
 from brandcast.sources.tables import read_table
 
 
@@ -119,7 +120,7 @@ def fingerprint_report(edited: DataFrame) -> DataFrame:
     ``near_next`` are the likeness to these two. For every 20th doc_id, n_near
     is the number of other documents whose fingerprints are those of near copies.
     """
-    marked = stored(edited.select(
+    marked = written_once(edited.select(
         "doc_id", "next_id", F.length(whole_text()).cast("long").alias("n_chars"),
         F.sha2(whole_text("edited").cast("binary"), 256).alias("edited_sha256"),
         fingerprints.fingerprint_of(edited).alias("fingerprint"),
@@ -128,7 +129,7 @@ def fingerprint_report(edited: DataFrame) -> DataFrame:
         ["next_id"])
     asked = F.col("doc_id") % 20 == 0
     # Written first, so that Spark can split the rows of a text with very many copies.
-    near = stored(fingerprints.near_counts(marked, asked, NEAR_COPY_BITS), "near-counts")
+    near = written_once(fingerprints.near_counts(marked, asked, NEAR_COPY_BITS), "near-counts")
     own = F.col("fingerprint")
     return (marked.join(following, "next_id", "left").join(near, "fingerprint", "left")
             .select("doc_id", "n_chars", "edited_sha256", fingerprints.to_hex(own).alias("fingerprint"),

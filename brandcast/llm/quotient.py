@@ -20,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brandcast.llm.common import keeping_columns, ready_for_python, stored, whole_text
+from brandcast.llm.common import keeping_columns, ready_for_python, whole_text
+from brandcast.session import written_once
 
 #: Fingerprints of one slice of the merged filter, on average.
 PER_SLICE = 1 << 21
@@ -151,7 +152,7 @@ def _may_repeat(prints: DataFrame):
     bits for each of them up to the largest size. A false yes only costs a
     comparison.
     """
-    repeated = stored(repeated_prints(prints).select("print"), "repeated-prints")
+    repeated = written_once(repeated_prints(prints).select("print"), "repeated-prints")
     least, most = ROUTE_BITS
     route_bits = min(most, max(least, (16 * repeated.count()).bit_length()))
     words = (repeated.select(F.shiftrightunsigned("print", 64 - route_bits).alias("at"))

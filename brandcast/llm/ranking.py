@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from brandcast.llm.common import ready_for_python, stored
+from brandcast.llm.common import ready_for_python
+from brandcast.session import written_once
 
 #: Keys that the driver sorts to find the splitters, at most.
 SAMPLES = 1 << 16
@@ -57,7 +58,7 @@ def add_ranks(df: DataFrame, order: list[str], name: str = "rank") -> DataFrame:
     spark = df.sparkSession
     ready_for_python(spark)
     keys = [f"_key{i}" for i in range(len(order) + 1)]
-    runs = stored(df.withColumns(
+    runs = written_once(df.withColumns(
         {k: F.coalesce(F.col(c).cast("long"), F.lit(SMALLEST)) for k, c in zip(keys, order)}
         | {keys[-1]: F.monotonically_increasing_id()}).sortWithinPartitions(*keys), "sorted-runs")
     rows = runs.count()

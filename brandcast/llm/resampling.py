@@ -20,8 +20,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brandcast.llm.common import ready_for_python, stored, whole_text
+from brandcast.llm.common import ready_for_python, whole_text
 from brandcast.llm.ranking import add_ranks
+from brandcast.session import written_once
 
 BUCKETS = 10_000
 #: Digits, letters in lower case and everything outside ASCII make up words.
@@ -101,7 +102,7 @@ def importance_ranks(docs: DataFrame, target: DataFrame, percent: int = 25, min_
     """
     if not 0 <= percent <= 100:
         raise ValueError("percent must be from 0 to 100")
-    scored = stored(docs.select("doc_id", _scorer(docs, target, buckets, seed).alias("s")).select("doc_id", "s.*"),
+    scored = written_once(docs.select("doc_id", _scorer(docs, target, buckets, seed).alias("s")).select("doc_id", "s.*"),
                     "scores")
     long_enough = F.col("n_words") >= min_words
     drawn = percent * scored.where(long_enough).count() // 100

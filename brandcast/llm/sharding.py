@@ -19,7 +19,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from brandcast.llm.common import number_rows, stored, whole_text
+from brandcast.llm.common import number_rows, whole_text
+from brandcast.session import written_once
 
 #: Candidate keys between two known keys are at most 2**PROBE_BITS in a pass.
 PROBE_BITS = 8
@@ -156,7 +157,7 @@ def shard(docs: DataFrame, shards: int = 40, doc_id: str = "doc_id", text: str =
         "size": (F.coalesce(F.octet_length(F.col(text)), F.lit(0)) + ROW_BYTES).cast("long"),
         "_group": F.shiftrightunsigned(F.xxhash64(whole_text(text)), 1),
         "_id": F.shiftrightunsigned(F.xxhash64(doc_id), 1)})
-    keys = stored(keyed.select("_group", "_id", "size"), "keys")
+    keys = written_once(keyed.select("_group", "_id", "size"), "keys")
     total, rows = keys.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count("*")).first()
     share, tolerance = total / shards, TOLERANCE * total / shards
     groups = keys.groupBy("_group").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows"))

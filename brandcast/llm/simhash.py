@@ -27,8 +27,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brandcast.llm.common import keeping_columns, ready_for_python, stored, whole_text
+from brandcast.llm.common import keeping_columns, ready_for_python, whole_text
 from brandcast.operators.graph import connected_components
+from brandcast.session import written_once
 
 SEED = 42
 HASHES_AT_ONCE = 1 << 16
@@ -250,7 +251,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int =
     their row; a component of NULL ids only has a NULL component_id. Other
     columns are ignored; an empty table gives an empty result.
     """
-    marked = stored(with_fingerprint(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")),
+    marked = written_once(with_fingerprint(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")),
                                      shingle_words).select("doc_id", "fingerprint"), "fingerprints")
     return with_component(marked, max_distance).select("doc_id", "fingerprint", "component_id")
 
@@ -263,7 +264,7 @@ def one_of_each_group(docs: DataFrame, shingle_words: int = 4, max_distance: int
     text counts as empty. All columns of ``docs`` are kept, whatever their names.
     """
     digest = F.sha2(whole_text().cast("binary"), 256)
-    marked = stored(with_fingerprint(docs.select("doc_id", "text", digest.alias("_digest")), shingle_words)
+    marked = written_once(with_fingerprint(docs.select("doc_id", "text", digest.alias("_digest")), shingle_words)
                     .drop("text"), "fingerprints")
     dropped = (with_component(marked, max_distance).where("doc_id <> component_id")
                .select("doc_id", "_digest").distinct())

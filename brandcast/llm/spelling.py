@@ -19,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brandcast.llm.common import ready_for_python, stored, whole_text
-from brandcast.session import scratch_path
+from brandcast.llm.common import ready_for_python, whole_text
+from brandcast.session import scratch_path, written_once
 from brandcast.sources import storage
 
 #: Different words that a task counts before it hands their counts on.
@@ -136,7 +136,7 @@ def near_words(words: DataFrame) -> DataFrame:
         return spark.createDataFrame([], "word string, near string")
     ends = spark.read.schema(STATE).parquet(*found).where(
         "edits = -1 OR (edits = 1 AND position = length(word) AND is_word)")
-    pairs = stored(ends.select(F.explode(F.array(
+    pairs = written_once(ends.select(F.explode(F.array(
         F.struct("word", F.col("node").alias("near")),
         F.struct(F.col("node").alias("word"), F.col("word").alias("near")))).alias("pair"))
         .select("pair.*"), "near-words")
@@ -149,13 +149,13 @@ def _roots(forms: DataFrame) -> DataFrame:
 
     Every pass doubles the number of forms that a word has followed.
     """
-    roots = stored(forms.select("word", F.col("form").alias("root")), "roots")
+    roots = written_once(forms.select("word", F.col("form").alias("root")), "roots")
     while True:
         onward = roots.select(F.col("word").alias("root"), F.col("root").alias("onward"))
         longer = roots.join(onward, "root", "left")
         if longer.where("onward IS NOT NULL").isEmpty():
             return roots
-        roots = stored(longer.select("word", F.coalesce("onward", "root").alias("root")), "roots")
+        roots = written_once(longer.select("word", F.coalesce("onward", "root").alias("root")), "roots")
 
 
 def spelling_variants(docs: DataFrame, text: str = "text", min_letters: int = 6, min_count: int = 5,
@@ -172,13 +172,13 @@ def spelling_variants(docs: DataFrame, text: str = "text", min_letters: int = 6,
     """
     if times < 2:
         raise ValueError("times must be at least 2: a form must be more frequent than its variants")
-    words = stored(word_counts(docs, text, letters)
+    words = written_once(word_counts(docs, text, letters)
                    .where((F.length("word") >= min_letters) & (F.col("n") >= min_count)), "words")
     near = near_words(words.select("word")).join(words.select(F.col("word").alias("near"), "n"), "near")
     best = near.groupBy("word").agg(F.count("*").alias("n_near"),
                                     F.min(F.struct((-F.col("n")).alias("rare"), "near")).alias("best"))
     is_form = -F.col("best.rare") >= times * F.col("n")
-    with_form = stored(words.join(best, "word", "left").select(
+    with_form = written_once(words.join(best, "word", "left").select(
         "word", "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"),
         F.when(is_form, F.col("best.near")).alias("form"),
         F.when(is_form, -F.col("best.rare")).alias("form_n")), "forms")
