@@ -8,6 +8,9 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
+import pytest
+
 from brandcast.llm import pii
 from rows import SCHEMA, documents
 
@@ -66,6 +69,27 @@ def test_model_finds_spans_that_patterns_miss(spark):
     assert hits >= 0.9 * len(run_on)
 
 
+def test_best_segmentation_against_all_of_them():
+    rng = np.random.default_rng(12)
+    width = len(pii.features("0", 0, 1))
+
+    def best(spans, scores, start):
+        """The highest sum over spans that do not overlap, from token ``start`` on."""
+        return max([0.0, *[s + best(spans, scores, j) for (i, j), s in zip(spans, scores) if i >= start and s > 0]])
+
+    for text in ["12 a4", "+1 (2) 3", "a@b.c1", "1.2.3.4", "x9-9 y8", "7 7 7 7"]:
+        for _ in range(20):
+            weights = rng.normal(0, 4, (len(pii.KINDS), width))
+            found, total = pii.model_spans(text, weights), 0.0
+            for m in pii.STRETCH.finditer(text):
+                _, spans, rows = pii.candidates(text, *m.span())
+                total += best(spans.tolist(), (rows @ weights.T - pii.MARGIN).max(axis=1).tolist(), 0)
+            own = [np.array(pii.features(text, a, b), float) @ weights[k] - pii.MARGIN for k, a, b in found]
+            assert sum(own) == pytest.approx(total)
+            ends = sorted((a, b) for _, a, b in found)
+            assert all(b <= c for (_, b), (c, _) in zip(ends, ends[1:]))
+
+
 def test_odd_rows(spark):
     assert pii.find_personal_data(documents(spark, [])).collect() == []
     docs = spark.createDataFrame([(None, "a@b.example", None, None, 1)] * 2, SCHEMA).selectExpr("*", "1 AS known")

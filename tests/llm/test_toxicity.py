@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pytest
+
 from brandcast.llm import toxicity
 
 # Made-up insults and filler for the test.
@@ -37,6 +40,24 @@ def test_held_out_accuracy(spark):
         assert right >= 0.98 * len(rows)
 
 
+def test_later_models_learn_from_predictions_for_unseen_documents(spark):
+    docs, labels = labelled_documents(spark, 240)
+    texts = [r.text for r in docs.orderBy("doc_id").collect()]
+    known = np.array([(r.junk, r.toxic) for r in labels.orderBy("doc_id").collect()], float)
+    models, folds = toxicity.fit_chain(texts, known, folds=3), 3
+    words = [toxicity.words_of(t) for t in texts]
+    sample, none = toxicity.Sample(words), np.zeros((len(texts), 0))
+    unseen = np.zeros((len(texts), 1))
+    for i in range(len(texts)):
+        others = np.array([j for j in range(len(texts)) if j % folds != i % folds])
+        if i < folds:
+            fold = toxicity.fit_linear(sample, others, none[others], known[others, 0])
+            for k in range(i, len(texts), folds):
+                unseen[k] = fold.log_odds(words[k], [])
+    second = toxicity.fit_linear(sample, np.arange(len(texts)), unseen, known[:, 1])
+    assert models[1].words == pytest.approx(second.words) and models[1].earlier == pytest.approx(second.earlier)
+
+
 def test_sample_bound_and_odd_rows(spark):
     docs, labels = labelled_documents(spark, 100)
     none = toxicity.train(docs.where("false"), labels, ["toxic"])
