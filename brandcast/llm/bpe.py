@@ -1,32 +1,28 @@
-"""Byte-level BPE: text to token ids and back.
+"""Byte-level BPE with built-in functions: text to token ids and back.
 
-Texts are split into words, and each distinct word's bytes are folded into
-tokens: the neighbours whose joined bytes have the lowest rank are merged until
-no joined pair has a rank. A Python worker folds a word once and remembers its
-ids. Decoding concatenates the bytes of the ids.
+Texts are split into words. Each distinct word is folded once: its bytes are an
+array of pieces, and higher-order functions join the neighbours whose bytes
+have the lowest rank until no joined pair has one. The ranks are a literal map,
+cut into buckets by hash, so that a look-up reads few entries. Words and their
+ids are then joined back to the texts. Decoding concatenates the ids' bytes.
 """
 
 from __future__ import annotations
 
 import base64
-import heapq
+import json
 import os
-from collections.abc import Iterator
+import zlib
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brandcast.llm.common import ready_for_python, whole_text
+from brandcast.llm.common import whole_text
+from brandcast.session import written_once
 
 #: How the rank files' vocabularies split a text into words.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Words whose ids a Python worker remembers.
-KNOWN_WORDS = 600_000
-DOCUMENTS_AT_ONCE = 500
+BUCKETS = 1 << 16
 
 
 def read_ranks(file: str) -> dict[bytes, int]:
@@ -35,105 +31,58 @@ def read_ranks(file: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def fold(word: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """The ids of one word. Of equal ranks, the leftmost pair is merged first."""
-    if word in ranks:
-        return [ranks[word]]
-    size = len(word)
-    after = list(range(1, size + 1))  # where the piece that begins here ends
-    before = list(range(-1, size))  # where the piece before it begins
-    current: dict[int, int] = {}  # rank of each piece joined with the next one
-    pairs: list[tuple[int, int]] = []
-
-    def look(start: int) -> None:
-        current.pop(start, None)
-        if start >= 0 and after[start] < size:
-            rank = ranks.get(word[start:after[after[start]]])
-            if rank is not None:
-                current[start] = rank
-                heapq.heappush(pairs, (rank, start))
-
-    for start in range(size - 1):
-        look(start)
-    while pairs:
-        rank, start = heapq.heappop(pairs)
-        if current.get(start) != rank:
-            continue
-        joined = after[start]
-        current.pop(joined, None)
-        after[start] = after[joined]
-        if after[start] < size:
-            before[after[start]] = start
-        look(start)
-        look(before[start])
-    ids, start = [], 0
-    while start < size:
-        ids.append(ranks[word[start:after[start]]])
-        start = after[start]
-    return ids
-
-
-class Encoder:
-    """Ids of whole texts as little-endian 32-bit numbers."""
-
-    def __init__(self, ranks: dict[bytes, int]):
-        self.ranks, self.known = ranks, {}
-        self.words = regex.compile(WORDS)
-
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
-        split = [self.words.findall(t) for t in texts]
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        for word in set().union(*split).difference(self.known):
-            self.known[word] = np.array(fold(word.encode("utf-8", "replace"), self.ranks), "<u4").tobytes()
-        for words in split:
-            yield b"".join(map(self.known.__getitem__, words))
-
-
-#: One encoder for each rank file and Python worker, with the words it knows.
-_ENCODERS: dict[str, Encoder] = {}
-
-
 def _rank_file(file: str | None) -> str:
     return file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
 
 
-def encode(docs: DataFrame, rank_file: str | None = None, text: str = "text") -> DataFrame:
-    """``docs`` with ``ids``: the text's token ids as little-endian 32-bit numbers.
-
-    ``rank_file`` defaults to the vocabulary for many languages in the folder
-    that TOKENIZER_DIR names. No string is a special token. A NULL or empty text has
-    no ids. A column of ``docs`` named ``ids`` is replaced.
-    """
-    ready_for_python(docs.sparkSession)
-    key = _rank_file(rank_file)
-    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(key))
-    docs = docs.drop("ids")
-    schema = docs.select("*", F.lit(b"").alias("ids")).schema
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _ENCODERS.setdefault(key, Encoder(ranks.value))
-        for batch in batches:
-            for at in range(0, batch.num_rows, DOCUMENTS_AT_ONCE):
-                part = batch.slice(at, DOCUMENTS_AT_ONCE)
-                texts = [t or "" for t in part.column(text).to_pylist()]
-                ids = pa.array(list(encoder.encode(texts)), pa.binary())
-                yield pa.RecordBatch.from_arrays([*part.columns, ids], [*part.schema.names, "ids"])
-
-    return docs.mapInArrow(run, schema)
+def rank_map(ranks: dict[bytes, int]) -> Column:
+    """The ranks by the pieces' hexadecimal digits, in buckets; a literal once the plan is optimised."""
+    buckets: list[dict[str, int]] = [{} for _ in range(BUCKETS)]
+    for token, rank in ranks.items():
+        name = token.hex().upper()
+        buckets[zlib.crc32(name.encode()) % BUCKETS][name] = rank
+    return F.from_json(F.lit(json.dumps(buckets)), "array<map<string,int>>")
 
 
-def decode(encoded: DataFrame, rank_file: str | None = None) -> DataFrame:
-    """``encoded`` with ``decoded``: the bytes that its ``ids`` stand for.
+def fold(word: Column, ranks: Column) -> Column:
+    """The ids of a word. Of equal ranks, the leftmost pair is joined first."""
+    let = lambda value, use: F.element_at(F.transform(F.array(value), use), 1)
+    rank = lambda piece: F.try_element_at(F.get(ranks, (F.crc32(piece.cast("binary")) % BUCKETS).cast("int")), piece)
+    pieces = F.regexp_extract_all(F.hex(word.cast("binary")), F.lit("(..)"), F.lit(1))
+
+    def join(state: Column, _: Column) -> Column:
+        def at(k: Column) -> Column:
+            return F.concat(F.slice(state, F.lit(1), k - 1),
+                            F.array(F.concat(F.element_at(state, k), F.element_at(state, k + 1))),
+                            F.slice(state, k + 2, F.size(state)))
 
-    NULL ids give NULL. A column named ``decoded`` is replaced.
-    """
-    pieces = [token for token, _ in sorted(read_ranks(_rank_file(rank_file)).items(), key=lambda x: x[1])]
-    sent = encoded.sparkSession.sparkContext.broadcast(pieces)
+        pairs = F.zip_with(F.slice(state, F.lit(1), F.size(state) - 1), F.slice(state, F.lit(2), F.size(state)),
+                           lambda a, b: F.concat(a, b))
+        return let(F.transform(pairs, rank), lambda known: F.when(F.array_min(known).isNull(), state).otherwise(
+            let(F.array_position(known, F.array_min(known)).cast("int"), at)))
 
-    @F.pandas_udf("binary")
-    def join(ids: pd.Series) -> pd.Series:
-        piece = sent.value.__getitem__
-        return ids.map(lambda x: b"".join(map(piece, np.frombuffer(x, "<u4").tolist())), na_action="ignore")
+    return F.transform(F.aggregate(F.sequence(F.lit(1), F.size(pieces)), pieces, join), rank)
 
-    return encoded.withColumn("decoded", join("ids"))
+
+def encode(docs: DataFrame, rank_file: str | None = None, text: str = "text") -> DataFrame:
+    """``docs`` with ``ids``: the text's token ids as little-endian 32-bit numbers."""
+    ranks = rank_map(read_ranks(_rank_file(rank_file)))
+    keyed = docs.drop("ids").withColumn("_row", F.monotonically_increasing_id())
+    words = keyed.select("_row", F.posexplode(F.regexp_extract_all(
+        whole_text(text), F.lit("(?U)" + WORDS), F.lit(0))).alias("at", "word"))
+    little = lambda i: F.concat(*[F.substring(F.lpad(F.hex(i), 8, "0"), k, 2) for k in (7, 5, 3, 1)])
+    vocabulary = written_once(words.select("word").distinct().select(
+        "word", F.array_join(F.transform(fold(F.col("word"), ranks), little), "").alias("ids")), "vocabulary")
+    found = (words.join(vocabulary, "word").groupBy("_row")
+             .agg(F.array_sort(F.collect_list(F.struct("at", "ids"))).alias("ids"))
+             .select("_row", F.unhex(F.array_join(F.col("ids.ids"), "")).alias("ids")))
+    return keyed.join(found, "_row", "left").drop("_row").withColumn("ids", F.coalesce("ids", F.lit(b"")))
+
+
+def decode(encoded: DataFrame, rank_file: str | None = None) -> DataFrame:
+    """``encoded`` with ``decoded``: the bytes that its ``ids`` stand for."""
+    pieces = [token.hex() for token, _ in sorted(read_ranks(_rank_file(rank_file)).items(), key=lambda x: x[1])]
+    known = F.from_json(F.lit(json.dumps(pieces)), "array<string>")
+    numbers = F.regexp_extract_all(F.hex("ids"), F.lit("(........)"), F.lit(1))
+    number = lambda d: F.conv(F.concat(*[F.substring(d, k, 2) for k in (7, 5, 3, 1)]), 16, 10).cast("int")
+    return encoded.withColumn("decoded", F.unhex(F.array_join(F.transform(numbers, lambda d: F.get(known, number(d))), "")))
