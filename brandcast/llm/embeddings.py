@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from brandcast.llm.common import ready_for_python
 from brandcast.llm.simhash import forest
@@ -39,7 +40,7 @@ def hash_plan(count: int, similarity: float, recall: float = RECALL) -> tuple[in
     return bits, math.ceil(math.log(1 - recall) / math.log(1 - meet))
 
 
-def _sign(bits: int, tables: int):
+def _sign(bits: int, tables: int, number: np.dtype):
     """Add the signatures in all tables; vectors of one length share hyperplanes."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -48,7 +49,7 @@ def _sign(bits: int, tables: int):
         for batch in batches:
             signatures = []
             for vector in batch.column("vector").to_pylist():
-                x = np.frombuffer(vector)
+                x = np.frombuffer(vector, number).astype(np.float64)
                 if len(x) not in planes:
                     planes[len(x)] = np.random.default_rng([SEED, len(x)]).standard_normal(
                         (tables * bits, len(x)))
@@ -87,11 +88,12 @@ def compare(table: int, blocks: np.ndarray, vectors: np.ndarray, signatures: np.
     return links, root
 
 
-def _links(distinct: DataFrame, similarity: float) -> DataFrame:
-    """(node, links, root) for vectors (node, vector, members) with close ones."""
+def _links(distinct: DataFrame, similarity: float, number: np.dtype) -> DataFrame:
+    """(node, links, root) for vectors (node, vector, members) with close ones.
+    ``number`` is the type of the packed vectors' components."""
     bits, tables = hash_plan(distinct.count(), similarity)
     schema = "node long, vector binary, members long, signatures array<int>"
-    signed = written_once(distinct.mapInArrow(_sign(bits, tables), schema), "signatures")
+    signed = written_once(distinct.mapInArrow(_sign(bits, tables, number), schema), "signatures")
     bucket = ["dim", "table", "signature"]
     met = signed.select("*", F.length("vector").alias("dim"), F.posexplode("signatures").alias("table", "signature"))
     blocks = (met.groupBy(*bucket).count().where(F.col("count") > PER_BLOCK)
@@ -104,8 +106,8 @@ def _links(distinct: DataFrame, similarity: float) -> DataFrame:
 
     def group(rows: pa.Table) -> pa.Table:
         column = lambda name: rows.column(name).to_numpy()
-        node, dim = column("node"), rows.column("dim")[0].as_py() // 8
-        vectors = np.frombuffer(b"".join(rows.column("vector").to_pylist())).reshape(-1, dim)
+        node, dim = column("node"), rows.column("dim")[0].as_py() // number.itemsize
+        vectors = np.frombuffer(b"".join(rows.column("vector").to_pylist()), number).astype(np.float64).reshape(-1, dim)
         signatures = rows.column("signatures").combine_chunks().flatten().to_numpy().reshape(len(node), -1)
         links, root = compare(rows.column("table")[0].as_py(), column("block"), vectors, signatures,
                               column("members"), similarity)
@@ -135,8 +137,11 @@ def near_duplicates(vectors: DataFrame, similarity: float = SIMILARITY, vec_id:
     good = rows.where(usable)
     classes = written_once(good.groupBy("vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("members")),
                      "vectors")
-    found = written_once(_links(classes.mapInArrow(_pack_vectors, "node long, vector binary, members long"),
-                          similarity), "links")
+    # Vectors travel in the precision in which they are stored; cosines are always in double precision.
+    single = vectors.select(embedding).schema[0].dataType.elementType == FloatType()
+    number = np.dtype(np.float32 if single else np.float64)
+    found = written_once(_links(classes.mapInArrow(_pack_vectors(number), "node long, vector binary, members long"),
+                                similarity, number), "links")
     roots = connected_components(found, "node", "root").withColumnRenamed("component", "top")
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     known = (classes.join(links, "node", "left").join(roots, "node", "left")
@@ -148,10 +153,14 @@ def near_duplicates(vectors: DataFrame, similarity: float = SIMILARITY, vec_id:
     return linked.unionByName(alone).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
-def _pack_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Vectors as the bytes of their doubles, which are cheap to move."""
-    for batch in batches:
-        packed = [np.array(v, np.float64).tobytes() for v in batch.column("vector").to_pylist()]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("node"), pa.array(packed, pa.binary()), batch.column("members")],
-            ["node", "vector", "members"])
+def _pack_vectors(number: np.dtype):
+    """Vectors as the bytes of their components, which are cheap to move."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            packed = [np.array(v, number).tobytes() for v in batch.column("vector").to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("node"), pa.array(packed, pa.binary()), batch.column("members")],
+                ["node", "vector", "members"])
+
+    return pack

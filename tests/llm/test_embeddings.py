@@ -17,8 +17,8 @@ def brute_force(vectors):
     return near.sum(axis=1), components(range(len(x)), np.argwhere(near).tolist())
 
 
-@pytest.mark.parametrize("block", [2_000, 25])
-def test_links_and_groups(spark, monkeypatch, block):
+@pytest.mark.parametrize("block, number", [(2_000, "float"), (25, "float"), (2_000, "double")])
+def test_links_and_groups(spark, monkeypatch, block, number):
     monkeypatch.setattr(embeddings, "PER_BLOCK", block)
     monkeypatch.setattr(embeddings, "PER_SIGNATURE", 20)
     rng = np.random.default_rng(1)
@@ -27,7 +27,7 @@ def test_links_and_groups(spark, monkeypatch, block):
     dense = lone[50] + 0.1 * rng.standard_normal((120, 32))
     x = np.concatenate([lone, close, dense, lone[:1].repeat(100, axis=0), 3 * lone[:5]]).astype(np.float32)
     rng.shuffle(x)
-    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>")
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], f"vec_id long, embedding array<{number}>")
     rows = embeddings.near_duplicates(df).collect()
     links, lowest = brute_force(x)
     assert sorted(r.vec_id for r in rows) == list(range(len(x)))
