@@ -96,8 +96,10 @@ def _links(distinct: DataFrame, similarity: float, number: np.dtype) -> DataFram
     signed = written_once(distinct.mapInArrow(_sign(bits, tables, number), schema), "signatures")
     bucket = ["dim", "table", "signature"]
     met = signed.select("*", F.length("vector").alias("dim"), F.posexplode("signatures").alias("table", "signature"))
-    blocks = (met.groupBy(*bucket).count().where(F.col("count") > PER_BLOCK)
-              .withColumn("blocks", F.ceil(F.col("count") / PER_BLOCK)).drop("count"))
+    # Written first, so that Spark knows how few they are and sends them to the vectors. Sorting the vectors by
+    # signature for the join would leave all blocks of a signature in one task.
+    blocks = written_once(met.groupBy(*bucket).count().where(F.col("count") > PER_BLOCK)
+                          .withColumn("blocks", F.ceil(F.col("count") / PER_BLOCK)).drop("count"), "blocks")
     block = F.pmod(F.xxhash64("node"), F.coalesce("blocks", F.lit(1))).cast("int")
     other = F.sequence(F.lit(0), (F.coalesce("blocks", F.lit(1)) - 1).cast("int"))
     pairs = (met.join(blocks, bucket, "left").withColumn("block", block)
