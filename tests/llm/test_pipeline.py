@@ -6,6 +6,7 @@ Texts, insults and keys are made up for the test.
 from __future__ import annotations
 
 import random
+import uuid
 
 import pytest
 
@@ -63,12 +64,13 @@ def test_a_failed_run_goes_on_after_its_last_stage(spark, folder, monkeypatch):
         return name, run
 
     monkeypatch.setattr(corpus_pipeline, "STAGES", [stage("ab"), stage("abc"), stage("abcde", broken=True)])
+    name = f"resumed-{uuid.uuid4().hex}"
     with pytest.raises(RuntimeError):
-        corpus_pipeline.run(spark, folder, "resumed")
-    root = shared_path(spark, "corpus", "resumed")
+        corpus_pipeline.run(spark, folder, name)
+    root = shared_path(spark, "corpus", name)
     monkeypatch.setattr(corpus_pipeline, "STAGES", [stage("ab"), stage("abc"), stage("abcde")])
     for _ in range(2):
-        got = corpus_pipeline.run(spark, folder, "resumed").collect()
+        got = corpus_pipeline.run(spark, folder, name).collect()
         assert {r.doc_id for r in got} == {0, 30, 60, 90, 120}
     assert calls == ["ab", "abc", "abcde", "abcde"]
     assert "2-abcde" in storage.list_children(spark, root)
@@ -76,6 +78,7 @@ def test_a_failed_run_goes_on_after_its_last_stage(spark, folder, monkeypatch):
 
 def test_intermediate_data_goes_when_the_run_ends(spark, folder):
     before = {kind: storage.list_children(spark, shared_path(spark, kind)) for kind in ("llm", "components", "stage")}
-    assert corpus_pipeline.run(spark, folder, "whole").count() > 90
-    assert storage.list_children(spark, shared_path(spark, "corpus", "whole")) == ["4-packing"]
+    name = f"whole-{uuid.uuid4().hex}"
+    assert corpus_pipeline.run(spark, folder, name).count() > 90
+    assert storage.list_children(spark, shared_path(spark, "corpus", name)) == ["4-packing"]
     assert before == {kind: storage.list_children(spark, shared_path(spark, kind)) for kind in before}
