@@ -52,12 +52,11 @@ def repair_sales(quarantine: DataFrame, table: DataFrame) -> DataFrame:
             F.min(F.struct((-F.col("n")).alias("n"), name_column))[name_column].alias("_name"))
         ids = (pairs.groupBy(F.col(name_column).alias("_named")).agg(
             F.min(id_column).alias("_only"), F.count("*").alias("_ids")).where("_ids = 1").drop("_ids"))
+        filled = lambda column, value: F.when(cells.is_missing(F.col(column)), value).otherwise(F.col(column))
         rows = (rows.join(names, cells.parse_integer(F.col(id_column)) == F.col("_id"), "left")
                 .join(ids, F.col(name_column) == F.col("_named"), "left")
-                .withColumns({
-                    name_column: F.when(cells.is_missing(F.col(name_column)), F.col("_name")).otherwise(F.col(name_column)),
-                    id_column: F.when(cells.is_missing(F.col(id_column)), F.col("_only").cast("string"))
-                    .otherwise(F.col(id_column))})
+                .withColumns({name_column: filled(name_column, F.col("_name")),
+                              id_column: filled(id_column, F.col("_only").cast("string"))})
                 .drop("_id", "_name", "_named", "_only"))
     return sales.valid_typed_rows(rows, keep=("source_file", "row_num", "reasons")).select(
         "source_file", "row_num", *sales.SALES_COLUMNS, F.col("reasons").alias("repaired"))
