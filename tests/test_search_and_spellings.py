@@ -54,6 +54,22 @@ def test_search(spark):
         assert {(r.term_id, r.episode_id): (r.rank, r.score) for r in got} == ranked(terms, episodes, top)
 
 
+def test_search_in_small_blocks(spark, monkeypatch):
+    monkeypatch.setattr(search, "EPISODES_AT_ONCE", 3)
+    monkeypatch.setattr(search, "QUERIES_AT_ONCE", 2)
+    episodes = [(f"e{i}", "dados " * (i % 4), "café " * (i % 3) + "fim " * (i % 2) + "x") for i in range(24)]
+    terms = [(1, "dados"), (2, "café dados"), (3, "fim x"), (4, "x"), (5, "nada"), (6, "fim dados café")]
+    frames = (spark.createDataFrame(terms, "term_id long, term string"),
+              spark.createDataFrame(episodes, "id string, name string, description string"))
+    got = search.search_episodes(*frames, top=2).collect()
+    assert {(r.term_id, r.episode_id): (r.rank, r.score) for r in got} == ranked(terms, episodes, 2)
+    assert search.search_episodes(frames[0], frames[1].where("false")).collect() == []
+    assert search.search_episodes(frames[0].where("false"), frames[1]).collect() == []
+    # Rows that share an id, or have none, are found as one episode.
+    ids = spark.createDataFrame([("a", "x"), ("a", "x y"), (None, "x")], "id string, name string").selectExpr("*", "null description")
+    assert {r.episode_id for r in search.search_episodes(frames[0], ids).collect()} == {"a", None}
+
+
 def test_search_over_the_input(spark, sf0001):
     episodes = ep.episodes_upsert(tables.episode_responses(spark, sf0001)).select("id", "name", "description").collect()
     terms = tables.search_terms(spark, sf0001).select("term_id", "term").collect()
