@@ -157,6 +157,16 @@ def valid_typed_rows(read_rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFr
     return flagged.where(row_is_valid(flagged)).select(*keep, *typed_cells())
 
 
+def distinct_rows(rows: DataFrame) -> DataFrame:
+    """Every different row once.
+
+    Rows are dealt out by all their columns before repeats are dropped. Sales
+    compress so well that a task reads millions of them; dropping repeats while
+    reading would hold them all in its memory and find few.
+    """
+    return rows.repartition(*rows.columns).distinct()
+
+
 def sales_table(read_rows: DataFrame) -> DataFrame:
     """One row per distinct valid typed six-tuple (the sales table).
 
@@ -164,7 +174,7 @@ def sales_table(read_rows: DataFrame) -> DataFrame:
     typing. One hash exchange on all six columns; a hot brand spreads because
     the whole tuple is the key.
     """
-    return valid_typed_rows(read_rows).distinct()
+    return distinct_rows(valid_typed_rows(read_rows))
 
 
 def quarantine(read_rows: DataFrame) -> DataFrame:
@@ -232,7 +242,7 @@ def contract_violations_by_file(read_rows: DataFrame) -> DataFrame:
 
 def distinct_raw_rows(read_rows: DataFrame) -> DataFrame:
     """Distinct six-cell combinations before typing; NULL equals NULL."""
-    return read_rows.select(*SALES_COLUMNS).distinct()
+    return distinct_rows(read_rows.select(*SALES_COLUMNS))
 
 
 def row_counts(files: DataFrame, read_rows: DataFrame, folder: str = DROP_FOLDER,
