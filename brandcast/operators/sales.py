@@ -301,9 +301,12 @@ def late_workbooks(files: DataFrame, read_rows: DataFrame, grace_days: int = 31,
 
 
 def duplicate_sales_rows(read_rows: DataFrame) -> DataFrame:
-    """Typed six-tuples occurring in two or more valid read rows."""
+    """Typed six-tuples occurring in two or more valid read rows.
+
+    Rows are dealt out by the tuple first, as in ``distinct_rows``.
+    """
     return (valid_typed_rows(read_rows, keep=("source_file",))
-            .groupBy(*SALES_COLUMNS)
+            .repartition(*SALES_COLUMNS).groupBy(*SALES_COLUMNS)
             .agg(F.count("*").alias("occurrences"),
                  F.count_distinct("source_file").alias("workbooks"))
             .where(F.col("occurrences") >= 2))

@@ -21,8 +21,13 @@ def aggregates_before_moving(df, capsys) -> bool:
     return "Aggregate" in plan[plan.rindex("Exchange"):]
 
 
-@pytest.mark.parametrize("job, rows", [(sales.distinct_raw_rows, 3), (sales.sales_table, 1)])
+@pytest.mark.parametrize("job, rows", [(sales.distinct_raw_rows, 3), (sales.sales_table, 1), (sales.duplicate_sales_rows, 1)])
 def test_repeats_are_dropped_after_dealing_out(spark, capsys, job, rows):
     got = job(spark.createDataFrame(READ, CELLS))
     assert not aggregates_before_moving(got, capsys)
     assert got.count() == rows
+
+
+def test_counts_of_repeated_sales(spark):
+    (row,) = sales.duplicate_sales_rows(spark.createDataFrame(READ, CELLS)).collect()
+    assert (row.occurrences, row.workbooks) == (3, 2)
