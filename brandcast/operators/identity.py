@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from brandcast.functions.text import fold_case_and_space
 from brandcast.operators.graph import connected_components
+from brandcast.operators.sales import distinct_rows
+from brandcast.session import written_once
 
 
 def id_name_conflicts(sales: DataFrame, id_column: str, name_column: str) -> DataFrame:
@@ -58,14 +60,15 @@ def labelled_pairs(pairs: DataFrame) -> DataFrame:
 def _one_name_each(sales: DataFrame, id_column: str, name_column: str) -> DataFrame:
     """For each id, the id and the name that stand for all it is linked to: the
     smallest id, and the name of most rows (the first one in code-point order
-    where several have as many)."""
-    pairs = sales.groupBy(F.col(id_column).alias("the_id"), F.col(name_column).alias("the_name")).agg(
-        F.count("*").alias("rows"))
+    where several have as many). Both tables are written, so that sales are
+    counted once and a short list of names is joined without moving them."""
+    pairs = written_once(sales.groupBy(F.col(id_column).alias("the_id"), F.col(name_column).alias("the_name")).agg(
+        F.count("*").alias("rows")), "name-pairs")
     labelled = labelled_pairs(pairs)
     names = (labelled.groupBy("label", "the_name").agg(F.sum("rows").alias("rows"))
              .groupBy("label").agg(F.min(F.struct((-F.col("rows")).alias("rows"), "the_name")).alias("most")))
-    return labelled.select(F.col("the_id").alias(id_column), "label").distinct().join(names, "label").select(
-        id_column, F.col("label").alias(f"_{id_column}"), F.col("most.the_name").alias(f"_{name_column}"))
+    return written_once(labelled.select(F.col("the_id").alias(id_column), "label").distinct().join(names, "label").select(
+        id_column, F.col("label").alias(f"_{id_column}"), F.col("most.the_name").alias(f"_{name_column}")), "names")
 
 
 def conformed_sales(sales: DataFrame) -> DataFrame:
@@ -77,7 +80,7 @@ def conformed_sales(sales: DataFrame) -> DataFrame:
     for id_column, name_column in (("brand_id", "brand"), ("line_id", "line")):
         out = (out.join(_one_name_each(sales, id_column, name_column), id_column).drop(id_column, name_column)
                .withColumnsRenamed({f"_{id_column}": id_column, f"_{name_column}": name_column}))
-    return out.select(columns).distinct()
+    return distinct_rows(out.select(columns))
 
 
 def brand_identity_clusters(sales: DataFrame) -> DataFrame:

@@ -119,7 +119,8 @@ def refresh_conformed_sales(table: DataFrame, database: str = "conformed_sales",
     line, and publish the report views over it."""
     spark = table.sparkSession
     _restore_sales(spark, database, name, root)
-    location = catalog.replace_table(identity.conformed_sales(table), database, name, root)
+    with staged(table, "sales") as rows:
+        location = catalog.replace_table(identity.conformed_sales(rows), database, name, root)
     publish_sales_views(spark, database, name)
     return RefreshResult(None, loaded=True, location=location)
 

@@ -42,6 +42,14 @@ def test_conformed_sales(spark):
     assert identity.conformed_sales(spark.createDataFrame([], SALES)).collect() == []
 
 
+def test_conforming_deals_sales_out_by_all_columns(spark, capsys):
+    """A few lines must not decide how many tasks drop the repeats."""
+    rows = [sale(line_id=k % 2, line=f"L{k % 2}", quantity=k) for k in range(20)]
+    identity.conformed_sales(spark.createDataFrame(rows, SALES)).explain()
+    plan = capsys.readouterr().out
+    assert "Join" in plan and "SortMergeJoin" not in plan
+
+
 def test_conformed_table_over_the_input(spark, sf001, tmp_path):
     table = sales_jobs.sales_table(spark, sf001)
     loaded = refresh.refresh_conformed_sales(table, "conformed_test", root=str(tmp_path))
