@@ -32,7 +32,7 @@ def append_batch(files: DataFrame, batch_id: int, root: str, folder: str) -> Non
     statistics skip the row groups of most others.
     """
     spark = files.sparkSession
-    snapshots.fold_log(spark, f"{root}/table", TABLE_SCHEMA, DataFrame.distinct, batch_id)
+    snapshots.fold_log(spark, f"{root}/table", TABLE_SCHEMA, sales.distinct_rows, batch_id)
     snapshots.fold_log(spark, f"{root}/quarantine", QUARANTINE_SCHEMA, snapshots.all_rows, batch_id)
     rows = tables.sheet_rows(spark, folder)
     span = sales.file_discovery(files).agg(F.min("path").alias("low"), F.max("path").alias("high")).first()
@@ -45,7 +45,7 @@ def append_batch(files: DataFrame, batch_id: int, root: str, folder: str) -> Non
 
 def current_table(spark: SparkSession, root: str) -> DataFrame:
     """Distinct rows of every complete batch folder; partial folders are never read."""
-    return snapshots.read_log(spark, f"{root}/table", TABLE_SCHEMA).distinct()
+    return sales.distinct_rows(snapshots.read_log(spark, f"{root}/table", TABLE_SCHEMA))
 
 
 def quarantined(spark: SparkSession, root: str) -> DataFrame:

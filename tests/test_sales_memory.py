@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from brandcast.operators import sales
+from brandcast.streaming import sales_files, snapshots
+from rows_of_sales import SALES, sale
 
 CELLS = "source_file string, row_num bigint, brand_id string, brand string, line_id string, line string, " \
         "sale_date string, quantity string"
@@ -31,3 +33,12 @@ def test_repeats_are_dropped_after_dealing_out(spark, capsys, job, rows):
 def test_counts_of_repeated_sales(spark):
     (row,) = sales.duplicate_sales_rows(spark.createDataFrame(READ, CELLS)).collect()
     assert (row.occurrences, row.workbooks) == (3, 2)
+
+
+def test_streamed_table(spark, capsys, tmp_path):
+    rows = spark.createDataFrame([sale(quantity=1), sale(quantity=1), sale(quantity=2)], SALES)
+    for batch in (0, 1):
+        snapshots.write_batch_log(rows, f"{tmp_path}/table", batch)
+    got = sales_files.current_table(spark, str(tmp_path))
+    assert not aggregates_before_moving(got, capsys)
+    assert got.count() == 2
